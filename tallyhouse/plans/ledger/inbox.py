@@ -26,7 +26,7 @@ ENTRY_COLUMNS = ("arquivo", "linha", *rules.LEDGER_HEADERS.values())
 
 def _inbox_files(workspace: Workspace, inbox: str | None) -> DataFrame:
     if inbox is None:
-        return workbooks.read_archive(workspace.read("planilhas"))
+        return workspace.read("planilhas")
     return workbooks.read_inbox(workspace.spark, str(inbox))
 
 
@@ -88,7 +88,9 @@ def stage_workbooks(files: DataFrame, staging: Table, report: Table) -> DataFram
     )
     problems = {outcome: count for outcome, count in seen.get.items() if count}
     file_count = problems.pop("rows", 0)
-    if problems:
+    if not file_count:
+        log.warning("the inbox is empty")
+    elif problems:
         log.warning("of %d files, these cannot load: %s; see %s", file_count, problems, report.path)
     return staged
 

@@ -102,7 +102,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.summary and self.partition_by:
-            rows = rows.repartition(shuffle_width(self.spark), *self.partition_by)
+            rows = rows.repartition(shuffle_width(self.spark), F.xxhash64(*self.partition_by))
         writer = rows.write.format("parquet").option("path", self.path).mode(mode)
         return writer.partitionBy(*self.partition_by)
 

@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BYTES_PER_TASK = 8 << 20
+BYTES_PER_TASK = 4 << 20
+TASKS_PER_CORE = 16
 ROWS_PER_BATCH = 10_000
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -88,30 +89,12 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
     return names.select("arquivo", content.alias("conteudo"))
 
 
-def _task_count(files: DataFrame) -> int:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(cores, stored_bytes(files) // BYTES_PER_TASK)
-
-
 def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Every file directly in a folder, as ``arquivo`` (its name) and ``conteudo`` (its bytes)."""
     storage.require(spark, folder, "the inbox")
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = named_files(listed, folder)
-    overlooked = overlooked_files(spark, folder)
-    if overlooked is not None:
-        files = files.union(overlooked)
-    elif storage.first_file(spark, folder) is None:
-        log.warning("there are no files in %s", folder)
-    return files.coalesce(_task_count(listed))
-
-
-def read_archive(table: DataFrame) -> DataFrame:
-    """The files archived in a table, spread over all cores even if it has few row groups."""
-    files = table.select("arquivo", "conteudo")
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    few_splits = stored_bytes(table) < cores * (128 << 20)
-    return files.repartition(_task_count(table), "arquivo") if few_splits else files
+    files, overlooked = named_files(listed, folder), overlooked_files(spark, folder)
+    return files if overlooked is None else files.union(overlooked)
 
 
 def decode(files: DataFrame) -> DataFrame:
@@ -121,8 +104,13 @@ def decode(files: DataFrame) -> DataFrame:
     to the cell's text or null. Each file also gives one summary row, with a null ``linha``, the
     headers as the keys of ``cells``, its ``bytes``, its ``data_rows`` and any ``error``. A file
     that fails anywhere gives only that row.
+
+    Decoding a byte costs far more than moving it, so the files are first dealt out evenly.
     """
-    return files.select("arquivo", "conteudo").mapInArrow(_decode_batches, _SHEET_ROWS)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(stored_bytes(files) // BYTES_PER_TASK, cores * TASKS_PER_CORE))
+    dealt = files.select("arquivo", "conteudo").repartition(tasks, "arquivo")
+    return dealt.mapInArrow(_decode_batches, _SHEET_ROWS)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.session import setting
 from tallyhouse.sources import storage
 from tallyhouse.sources.schemas import SCHEMAS, ddl, stored_names
 from tallyhouse.sources.tables import VersionedTable
@@ -37,12 +38,15 @@ def drain(
     stream: DataFrame, workspace: Workspace, name: str, take: Callable[[DataFrame, int], object]
 ) -> None:
     """Call ``take(rows, delivery)`` for every delivery that is waiting, in order."""
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", f"{workspace.warehouse}/checkpoints/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    # Spark would list a delivery with one task per file. A query keeps the settings it starts with.
+    cores = workspace.spark.sparkContext.defaultParallelism
+    with setting(workspace.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        query = writer.start()
     query.awaitTermination()
 
 
