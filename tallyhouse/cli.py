@@ -13,16 +13,19 @@ from tallyhouse.errors import WarehouseError
 from tallyhouse.jobs import JOBS, Job
 from tallyhouse.periods import Day, as_day
 from tallyhouse.session import build_session
+from tallyhouse.sources.jdbc import Database
 
 log = logging.getLogger(__name__)
 
-# Parameter annotation -> how the option is parsed. Other parameters are for Python callers only.
+# Parameter annotation -> how the option is parsed.
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     str: {},
     str | None: {},
+    Database | str: {"metavar": "NAME"},
+    Database | str | None: {"metavar": "NAME"},
     Day: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Day | None: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Sequence[Day]: {"type": as_day, "metavar": "yyyy-MM-dd", "nargs": "+"},
@@ -31,15 +34,15 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("source", help="folder of the source tables, unless the job says otherwise")
+    command.add_argument("source", help="folder of the source tables, unless described above")
     command.add_argument(
         "--warehouse",
         required=parameters["warehouse"].default is inspect.Parameter.empty,
         help="folder to write to; without it the job makes a trial run",
     )
-    command.add_argument("--output", help="new Parquet folder for the result, in place of a preview")
+    command.add_argument("--output", help="new Parquet folder for the result; else a preview shows")
     for name, parameter in parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_KINDS:
+        if parameter.kind is parameter.KEYWORD_ONLY:
             required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",

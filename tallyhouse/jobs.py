@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import refresh
+from tallyhouse.plans import databases, refresh
 from tallyhouse.plans.crm import customers, facts, revenue, snapshots
-from tallyhouse.plans.dimensions import bridge, calendar, members
+from tallyhouse.plans.dimensions import bridge, calendar, chart, members
 from tallyhouse.plans.forecasting import contract_base, series, smoothing, training, trend
 from tallyhouse.plans.ledger import dumps, fact, inbox, layers, upkeep
 from tallyhouse.plans.quality import crm as crm_audits
@@ -38,7 +38,6 @@ JOBS: dict[str, Job] = {
         layers.ledger_clean,
         layers.ledger_classify,
         fact.ledger_fact_load,
-        fact.fact_database_append,
         upkeep.ledger_entry_upsert,
         upkeep.ledger_period_reload,
         upkeep.delivery_view_refresh,
@@ -46,14 +45,18 @@ JOBS: dict[str, Job] = {
         customers.customer_status_pivot,
         customers.customer_standardize,
         revenue.revenue_extract,
-        revenue.crm_database_extract,
         facts.customer_fact_load,
         facts.customer_fact_backfill,
         facts.revenue_fact_load,
         facts.revenue_fact_backfill,
         snapshots.latest_snapshot_read,
         snapshots.contract_status_history,
+        databases.crm_database_extract,
+        databases.crm_database_mirror,
+        databases.fact_database_append,
+        databases.crm_facts_database_append,
         calendar.calendar_dimension,
+        chart.chart_workbook_import,
         members.label_dimension_upsert,
         members.geography_dimension_upsert,
         bridge.bridge_history_rebuild,
@@ -65,11 +68,13 @@ JOBS: dict[str, Job] = {
         ledger_audits.ledger_repeated_entries,
         ledger_audits.ledger_late_entries,
         ledger_audits.ledger_amount_outliers,
+        ledger_audits.missing_accruals,
         masterdata_audits.lookup_key_uniqueness,
         masterdata_audits.chart_conflict_impact,
         masterdata_audits.city_alias_suggestions,
         masterdata_audits.bridge_validity_check,
         crm_audits.crm_orphan_check,
+        crm_audits.customer_key_conflicts,
         crm_audits.status_domain_check,
         crm_audits.unmapped_keys_top,
         crm_audits.customer_stage_audit,
@@ -90,6 +95,7 @@ JOBS: dict[str, Job] = {
         billing.contracted_vs_billed,
         customer_base.active_base_monthly,
         customer_base.status_transitions,
+        customer_base.contract_cohort_retention,
         customer_base.recurring_value_movement,
         customer_base.city_unit_economics,
         estimates.approx_billed_customers,

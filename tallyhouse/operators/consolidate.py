@@ -32,7 +32,8 @@ def _cells(decoded: DataFrame) -> DataFrame:
 def describe_columns(decoded: DataFrame) -> DataFrame:
     """Per ``header``: its ``inferred_type``, the ``workbooks`` that have it, its ``filled`` cells.
 
-    One cell that is not a number, in any file, keeps the whole column text.
+    One cell that is not a number, in any file, keeps the whole column text. ``row_count`` is the
+    number of stacked rows.
     """
     cell = F.col("cell")
     is_number = is_plain_number(cell)
@@ -46,6 +47,7 @@ def describe_columns(decoded: DataFrame) -> DataFrame:
             F.count_if(F.isnull("linha")).alias("workbooks"),
             F.count(cell).alias("filled"),
         )
+        .withColumn("row_count", decoded.agg(F.count("linha")).scalar())
     )
 
 
@@ -67,7 +69,7 @@ def consolidate(decoded: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def distinct_values(decoded: DataFrame, columns: DataFrame) -> DataFrame:
-    """Add each column's number of ``distinct_values`` after conversion; needs its ``row_count``."""
+    """Add each column's number of ``distinct_values`` after conversion."""
     cell, kind = F.col("cell"), F.col("inferred_type")
     value = (
         F.when(kind == "bigint", _converted(cell, "bigint").cast("string"))

@@ -35,7 +35,7 @@ def contains(members: Column, id_column: str) -> Column:
 
 
 def distinct_in_block(id_column: str) -> Column:
-    """Aggregate, for groups within one block: the number of distinct ids; null if there are none."""
+    """Aggregate, for groups within one block: the number of distinct ids; null for none."""
     return F.bit_count(F.bit_or(bit_of(id_column)))
 
 

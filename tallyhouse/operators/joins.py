@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.tables import shuffle_width
-
 # Session setting for the largest stored size that is broadcast; -1 never broadcasts.
 MAX_BYTES_SETTING = "spark.tallyhouse.broadcast.maxBytes"
 MAX_BROADCAST_BYTES = 64 << 20
@@ -16,6 +14,8 @@ UNCOUNTED_BYTES = 1 << 20
 
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
+# Several salts per shuffle partition even out the collisions of hashing them.
+SALTS_PER_PARTITION = 4
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -78,7 +78,7 @@ def _salt_hot_keys(
     frequent = sampled.groupBy("key").count().orderBy(F.desc("count")).take(HOT_KEYS)
     is_hot = fingerprint.isin([row.key for row in frequent])
 
-    salts = 4 * shuffle_width(rows.sparkSession)
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.storage import materialize
 
 
@@ -82,7 +83,7 @@ def middle_values(histogram: DataFrame, group: Sequence[str], value: str) -> Dat
     """Each group's ``size`` and its two middle values ``low`` and ``high``, equal if size is odd.
 
     ``histogram`` holds whole values with their ``count``. Only the one or two slices that hold
-    the middle ranks are ever sorted.
+    the middle ranks are ever shuffled and sorted.
     """
     keyed = _with_slice_key(histogram.withColumn("slice", magnitude_slice(F.col(value))), group)
     size, before = F.col("total_count"), F.col("_before_count")
@@ -90,7 +91,8 @@ def middle_values(histogram: DataFrame, group: Sequence[str], value: str) -> Dat
         (before * 2 <= size) & ((before + F.col("_own_count")) * 2 >= size)
     )
     through = before + F.sum("count").over(Window.partitionBy("_slice_key").orderBy(value))
-    ranked = keyed.join(middle, "_slice_key").withColumn("_twice_rank", through * 2)
+    near = lookup_join(keyed, materialize(middle), "_slice_key", "inner")
+    ranked = near.withColumn("_twice_rank", through * 2)
     return ranked.groupBy(*group).agg(
         F.max(size).alias("size"),
         F.min(F.when(F.col("_twice_rank") >= size, F.col(value))).alias("low"),

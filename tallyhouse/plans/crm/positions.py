@@ -4,6 +4,7 @@ A position is all packages of a contract on one day that have a known status. It
 first of theirs in ``rules.STATUSES``, and its value the sum of their prices.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -45,6 +46,11 @@ class SnapshotCalendar:
         return [step for step in pairwise(self.closing_days) if months_between(*step) == 1]
 
 
+def on_days(packages: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The packages of some snapshot days. Being literals, the days prune files and row groups."""
+    return packages.where(F.col("dataposicao").isin(sorted(set(days))))
+
+
 def status_rank(status: str) -> Column:
     """The place of a known status in ``rules.STATUSES``."""
     return (F.array_position(F.lit(list(rules.STATUSES)), F.col(status)) - 1).cast("int")
@@ -69,7 +75,7 @@ def position_packages(packages: DataFrame) -> DataFrame:
 def active_positions(packages: DataFrame, days: list[date]) -> DataFrame:
     """The ``valor`` of every active position on the given days, with the day's month ``mes``."""
     return (
-        position_packages(packages.where(F.col("dataposicao").isin(days)))
+        position_packages(on_days(packages, days))
         .groupBy("idcontrato", "dataposicao")
         .agg(F.min("rank").alias("rank"), total("valorpacotedesconto").alias("valor"))
         .where(is_active(F.col("rank")))
@@ -78,7 +84,7 @@ def active_positions(packages: DataFrame, days: list[date]) -> DataFrame:
 
 
 def position_sets(packages: DataFrame) -> DataFrame:
-    """Per day and block of contract ids, ``by_status``: the id set of each status, in rank order."""
+    """Per day and block of contract ids, ``by_status``: each status's id set, in rank order."""
     ranks = range(len(rules.STATUSES))
     bits = position_packages(packages).withColumn("bit", idsets.bit_of("idcontrato"))
     seen = bits.groupBy("dataposicao", idsets.block_of("idcontrato")).agg(
@@ -111,10 +117,9 @@ def status_moves(packages: DataFrame, steps: list[tuple[date, date]]) -> DataFra
     Whole blocks of contracts are compared at once, so no contract is ever shuffled alone.
     """
     sides = [(day, *step, day == step[1]) for step in steps for day in step]
-    roles = literal_table(
-        packages.sparkSession, sides, "dataposicao date, previous_day date, data date, later boolean"
-    )
-    needed = packages.where(F.col("dataposicao").isin([side[0] for side in sides]))
+    schema = "dataposicao date, previous_day date, data date, later boolean"
+    roles = literal_table(packages.sparkSession, sides, schema)
+    needed = on_days(packages, (day for step in steps for day in step))
     paired = (
         lookup_join(position_sets(needed), roles, "dataposicao", "inner")
         .groupBy("previous_day", "data", "block")

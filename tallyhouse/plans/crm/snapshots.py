@@ -81,7 +81,8 @@ def status_history(packages: DataFrame) -> DataFrame:
     contract = Window.partitionBy("block", "rank", "idcontrato").orderBy("snapshot")
     here = F.struct("snapshot", "vigente_ate")
     ends_here = idsets.contains(F.col("ends"), "idcontrato")
-    runs = changes.withColumn("last", F.when(ends_here, here).otherwise(F.lead(here).over(contract)))
+    last = F.when(ends_here, here).otherwise(F.lead(here).over(contract))
+    runs = changes.withColumn("last", last)
     return runs.where(idsets.contains(F.col("starts"), "idcontrato")).select(
         "idcontrato",
         F.col("dataposicao").alias("vigente_de"),

@@ -9,7 +9,7 @@ from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.crm.links import contract_cities
-from tallyhouse.plans.crm.positions import SnapshotCalendar, status_moves, status_sets
+from tallyhouse.plans.crm.positions import SnapshotCalendar, on_days, status_moves, status_sets
 from tallyhouse.workspace import Workspace
 
 GONE = "gone"
@@ -53,10 +53,10 @@ def contract_base_projection(
         "rank int, months_ahead int, situacao string, probability double",
     )
 
-    latest = status_sets(packages.where(F.col("dataposicao").isin(list(calendar.days[-1:]))))
+    latest = status_sets(on_days(packages, calendar.days[-1:]))
     positions = idsets.unpack(latest, F.col("members"), "idcontrato")
     cities = contract_cities(workspace.read("contratos"))
-    present = lookup_join(positions, cities, "idcontrato").groupBy("cidade", "rank").count()
+    present = positions.join(cities, "idcontrato", "left").groupBy("cidade", "rank").count()
     return (
         lookup_join(present, outlook, "rank", "inner")
         .groupBy("cidade", "months_ahead", "situacao")

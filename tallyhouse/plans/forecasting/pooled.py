@@ -61,11 +61,10 @@ def pool_shapes(series: DataFrame, months: int) -> DataFrame:
     mean = F.col("mean")
     noise = sum_over("flat", lambda value, index: (value - F.get("by_month", index % YEAR)) ** 2)
     signal = sum_over("flat", lambda _, index: (F.get("by_month", index % YEAR) - mean) ** 2)
-    trust = 1 - F.try_divide(noise / (months - YEAR), signal / (YEAR - 1))
-    pools = compute_once(pools, trust=trust)
+    noise_share = F.try_divide(noise / (months - YEAR), signal / (YEAR - 1))
+    pools, trust = compute_once(pools, trust=1 - noise_share), F.col("trust")
     season = F.transform(
-        "by_month",
-        lambda value: F.when(F.col("trust") > 0, 1 + (value / mean - 1) * F.col("trust")).otherwise(1),
+        "by_month", lambda value: F.when(trust > 0, 1 + (value / mean - 1) * trust).otherwise(1)
     )
     return pools.select("pool", "growth", season.alias("season"))
 
@@ -73,7 +72,8 @@ def pool_shapes(series: DataFrame, months: int) -> DataFrame:
 def _level(months: int) -> Column:
     def discounted(values: str) -> Column:
         seen = F.slice(values, 1, months)
-        return F.aggregate(seen, F.lit(0.0), lambda so_far, value: so_far * F.col("discount") + value)
+        discount = F.col("discount")
+        return F.aggregate(seen, F.lit(0.0), lambda so_far, value: so_far * discount + value)
 
     return F.coalesce(F.try_divide(discounted("history"), discounted("shape")), F.lit(0.0))
 
@@ -95,7 +95,7 @@ def _best_discount(shaped: DataFrame, months: int) -> float:
 
 
 def fit(series: DataFrame, keys: Sequence[str], pool: Column, months: int) -> DataFrame:
-    """Learn from the first ``months`` values only. The model has one row per series begun by then."""
+    """Learn from the first ``months`` values only: one model row per series begun by then."""
     begun = series.where(F.col("since") < months).withColumn("pool", pool)
     shapes = materialize(pool_shapes(begun, months))
     shape = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), _shape_at)

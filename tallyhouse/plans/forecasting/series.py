@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.dates import month_number
-from tallyhouse.functions.money import TOTAL, or_zero
+from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.columns import compute_once
 from tallyhouse.periods import Day, as_month, months_between
 from tallyhouse.plans.ledger.entries import booked_entries
@@ -91,7 +91,7 @@ def statement_features(
     month = F.add_months(F.lit(rules.CALENDAR_START), index)
     january = F.greatest(index - F.month(month) + 1, F.lit(0))
     this_year = F.slice("values", january + 1, index - january + 1)
-    ytd = F.aggregate(this_year, or_zero(F.lit(0)), lambda so_far, more: (so_far + more).cast(TOTAL))
+    ytd = F.aggregate(this_year, or_zero(F.lit(0)), lambda so_far, more: or_zero(so_far + more))
     features = points.select(
         *keys,
         month.alias("mes"),

@@ -22,6 +22,7 @@ from tallyhouse.workspace import Workspace
 log = logging.getLogger(__name__)
 
 ENTRY_COLUMNS = ("arquivo", "linha", *rules.LEDGER_HEADERS.values())
+LOGGED_FILES = 20
 
 
 def _inbox_files(workspace: Workspace, inbox: str | None) -> DataFrame:
@@ -31,7 +32,7 @@ def _inbox_files(workspace: Workspace, inbox: str | None) -> DataFrame:
 
 
 def sheet_entries(decoded: DataFrame) -> DataFrame:
-    """The data rows as ledger entries; ``complete`` tells if their file has the required columns."""
+    """The data rows as entries; ``complete`` tells if their file has the required columns."""
     cells = [
         F.col("cells")[header].alias(column) for header, column in rules.LEDGER_HEADERS.items()
     ]
@@ -71,27 +72,27 @@ def file_outcomes(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _report_outcomes(decoded: DataFrame, report: Table) -> None:
+    is_skipped = ~F.col("outcome").isin("ok", "no_rows")
+    outcomes, seen = observed(file_outcomes(decoded), skipped=F.count_if(is_skipped))
+    stored, counts = report.replace(outcomes), seen.get
+    if not counts["rows"]:
+        log.warning("the inbox is empty")
+    if counts["skipped"]:
+        log.warning("%(skipped)d of %(rows)d files cannot be loaded, among them:", counts)
+        for file in stored.where(is_skipped).orderBy("arquivo").take(LOGGED_FILES):
+            log.warning("%s: %s (%s)", file.arquivo, file.outcome, file.message)
+        log.warning("all of them are listed in %s", report.path)
+
+
 def stage_workbooks(files: DataFrame, staging: Table, report: Table) -> DataFrame:
     """Decode files once, store their rows and each file's outcome, and return the stored rows."""
     decoded = materialize(workbooks.decode(files))
-    outcomes, seen = observed(
-        file_outcomes(decoded),
-        **{
-            outcome: F.count_if(F.col("outcome") == outcome)
-            for outcome in ("unsupported", "ignored", "unreadable", "missing_columns")
-        },
-    )
     staged, _ = concurrently(
         files.sparkSession,
         lambda: staging.replace(sheet_entries(decoded)),
-        lambda: report.replace(outcomes),
+        lambda: _report_outcomes(decoded, report),
     )
-    problems = {outcome: count for outcome, count in seen.get.items() if count}
-    file_count = problems.pop("rows", 0)
-    if not file_count:
-        log.warning("the inbox is empty")
-    elif problems:
-        log.warning("of %d files, these cannot load: %s; see %s", file_count, problems, report.path)
     return staged
 
 
@@ -143,9 +144,7 @@ def workbook_consolidate(
     workspace = Workspace(spark, source, warehouse)
     decoded = materialize(workbooks.decode(_inbox_files(workspace, inbox)))
     columns = materialize(describe_columns(decoded))
-    stacked, seen = observed(consolidate(decoded, columns))
-    workspace.table("processed/planilhas_consolidadas").replace(stacked)
-    described = columns.withColumn("row_count", F.lit(seen.get["rows"]).cast("bigint"))
-    return distinct_values(decoded, described).select(
+    workspace.table("processed/planilhas_consolidadas").replace(consolidate(decoded, columns))
+    return distinct_values(decoded, columns).select(
         "header", "inferred_type", "workbooks", "row_count", "filled", "distinct_values"
     )

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
@@ -18,15 +18,15 @@ from tallyhouse.operators.checks import observed, tally
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import before
 from tallyhouse.periods import Day, add_months, as_day, as_month, months_between
-from tallyhouse.plans.ledger.entries import booked, is_booked, resolve, typed
+from tallyhouse.plans.ledger.entries import booked, booked_entries, is_booked, resolve, typed
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import Journal, Table, VersionedTable
 from tallyhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_LATEST_FIRST = ("recebido_em", "arquivo", "linha")
-_DOCUMENT_VALUES = (*_LATEST_FIRST, "conta", "data", "valor")
+# The first three decide which entry of a document is the latest.
+_DOCUMENT_VALUES = ("recebido_em", "arquivo", "linha", "conta", "data", "valor")
 
 
 def merge_documents(entries: DataFrame, core: VersionedTable) -> DataFrame:
@@ -85,14 +85,14 @@ def ledger_entry_upsert(
 
 
 def _stored_entries(entries: DataFrame) -> DataFrame:
-    """Booked entries by month. Rebalancing gathers small months and splits large ones."""
-    return booked(entries).drop("data_lancamento", "total_re")
+    """Booked entries, rebalanced so that small months are gathered and large ones split."""
+    return booked(entries).drop("data_lancamento", "total_re").hint("rebalance", "mes")
 
 
 def reload_months(entries: DataFrame, table: Table, months: Sequence[date]) -> None:
     """Replace whole months of a stored entry table; a month without entries becomes empty."""
     chosen = _stored_entries(entries).where(F.col("mes").isin(list(months)))
-    rows, written = observed(chosen.hint("rebalance", "mes"), months=F.collect_set("mes"))
+    rows, written = observed(chosen, months=F.collect_set("mes"))
     table.replace_partitions(rows)
     emptied = set(months).difference(written.get["months"])
     table.empty_partitions(rows.schema, [(month,) for month in emptied])
@@ -120,7 +120,7 @@ def ledger_period_reload(
 
     seed = _stored_entries(entries.where(before("recebido_em", as_day(seed_before))))
     if not table.has_files():
-        table.replace_partitions(seed.hint("rebalance", "mes"))
+        table.replace_partitions(seed)
     earlier = table.read(seed.schema).groupBy("mes").agg(F.count("*").alias("entries_before"))
     earlier = materialize(earlier)
     for _ in range(passes):
@@ -144,8 +144,17 @@ def _view_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def _since(moment: str | None) -> Column:
-    return F.lit(True) if moment is None else ~before("recebido_em", datetime.fromisoformat(moment))
+def _advance(progress: Journal, latest: datetime | None) -> None:
+    if latest is not None:
+        progress.record("progress", received_before=latest + timedelta(microseconds=1))
+
+
+def build_view(entries: DataFrame, view: Table, progress: Journal) -> None:
+    """Build the view from booked entries, and record up to which arrival it is current."""
+    entries, seen = observed(entries, latest=F.max("recebido_em"))
+    view.replace_partitions(_view_rows(entries))
+    if view.has_files():
+        _advance(progress, seen.get["latest"])
 
 
 def refresh_view(entries: DataFrame, view: Table, progress: Journal) -> list[date]:
@@ -154,12 +163,14 @@ def refresh_view(entries: DataFrame, view: Table, progress: Journal) -> list[dat
     Arrival times must only move forward. The progress record follows the write, so a refresh
     that is cut short is simply repeated.
     """
-    record = progress.get("progress") or {}
-    arrivals = entries.where(_since(record.get("received_before")))
+    arrivals, record = entries, progress.get("progress")
+    if record:
+        seen_before = datetime.fromisoformat(record["received_before"])
+        arrivals = entries.where(~before("recebido_em", seen_before))
     months, latest = arrivals.agg(F.collect_set("mes"), F.max("recebido_em")).first()
     if months:
         view.replace_partitions(_view_rows(entries.where(F.col("mes").isin(months))))
-        progress.record("progress", received_before=latest + timedelta(microseconds=1))
+    _advance(progress, latest)
     log.info("refreshed %d months of %s", len(months), view.path)
     return sorted(months)
 
@@ -178,9 +189,10 @@ def delivery_view_refresh(
     workspace = Workspace(spark, source, warehouse)
     view = workspace.table("delivery/dre_mensal", "mes", summary=True)
     progress = workspace.journal("dre_mensal")
-    entries = booked(resolve(workspace.read("lancamentos"), workspace, "natureza", "item"))
+    classified = booked_entries(workspace, "natureza", "item")
+    entries = classified.select(*_VIEW_KEYS, "valor", "recebido_em")
     if progress.get("progress") is None:
-        refresh_view(entries.where(before("recebido_em", as_day(seed_before))), view, progress)
+        build_view(entries.where(before("recebido_em", as_day(seed_before))), view, progress)
 
     schema = _view_rows(entries).schema
     earlier = materialize(view.read(schema).selectExpr(*_VIEW_KEYS, "valor AS valor_before"))

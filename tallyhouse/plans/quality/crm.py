@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.text import folded
 from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import link_integrity, tally
@@ -19,10 +19,12 @@ from tallyhouse.plans.crm.links import (
     PLACE_IDS,
     PLACE_NAMES,
     STATUS,
+    billable,
     customer_rows,
     with_places,
     with_regions,
 )
+from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 # Link -> child table, its referring columns, parent table, its key columns.
@@ -57,6 +59,40 @@ def crm_orphan_check(spark: SparkSession, source: str, warehouse: str | None = N
     )
 
 
+def customer_key_conflicts(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """List the customers that the CRM holds more than once, and the revenue that this overstates.
+
+    Revenue counts a billable invoice once per customer row, and with ``mixed_types`` under both
+    taxpayer types. Fixing the largest ``overstated`` first closes most of that gap.
+    """
+    workspace = Workspace(spark, source, warehouse)
+    repeated = materialize(
+        customer_rows(workspace.read("clientes"))
+        .dropna(subset=CUSTOMER_KEY)
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            F.count("*").alias("customer_rows"),
+            F.count_if(F.col("tipo_documento") == rules.COMPANY).alias("companies"),
+        )
+        .where("customer_rows > 1")
+    )
+    invoices = billable(workspace.read("docreceber"))
+    rows, billed = F.sum("customer_rows"), total("valordocumento")
+    return (
+        stack([repeated, lookup_join(invoices, repeated, CUSTOMER_KEY, "left_semi")])
+        .groupBy(*CUSTOMER_KEY)
+        .agg(
+            rows.alias("customer_rows"),
+            F.sum("companies").between(1, rows - 1).alias("mixed_types"),
+            F.count("id").alias("invoices"),
+            billed.alias("billed"),
+            (billed * (rows - 1)).cast(TOTAL).alias("overstated"),
+        )
+    )
+
+
 def status_domain_check(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -117,8 +153,7 @@ def customer_stage_audit(
     """Trace, per snapshot day, the rows that enter and are removed at each customer stage."""
     workspace = Workspace(spark, source, warehouse)
     packages = workspace.read("pacotesdiarios").where("dataposicao IS NOT NULL")
-    profiles = customers.contract_profiles(workspace)
-    linked = customers.package_totals(packages, profiles, workspace.read("contratos"))
+    linked = customers.package_totals(packages, materialize(customers.contract_profiles(workspace)))
     group = ("dataposicao", *PLACE_IDS, "tipo_documento", *PLACE_NAMES)
     is_extracted = F.col("kept") > 0
     by_group = (

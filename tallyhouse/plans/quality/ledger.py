@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import rules
 from tallyhouse.functions.dates import month_number, month_start
-from tallyhouse.functions.money import TOTAL, ratio, to_cents, total
+from tallyhouse.functions.money import TOTAL, prorate, ratio, to_cents, total
 from tallyhouse.functions.text import tidy
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import middle_values
-from tallyhouse.plans.ledger.entries import booked_entries
+from tallyhouse.periods import Day, add_months, as_month
+from tallyhouse.plans.ledger.entries import booked, booked_entries, resolve
 from tallyhouse.plans.ledger.fact import keyed_entries, unmatched_values, violations
+from tallyhouse.session import concurrently
 from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
@@ -94,11 +97,21 @@ def ledger_repeated_entries(
 ) -> DataFrame:
     """Find booked entries that were sent more than once, and the ``excess`` that they add.
 
-    Copies agree in document, account, city, day and amount, however these were spelt.
+    Copies agree in document, account, city, day and amount, however these were spelt. A first
+    pass over document hashes alone sets aside the great majority, whose document occurs once.
     """
+    workspace, fingerprint = Workspace(spark, source, warehouse), F.xxhash64(tidy("documento"))
+    documents = workspace.read("lancamentos").groupBy(fingerprint.alias("fingerprint")).count()
+    shared, entries = concurrently(
+        spark,
+        lambda: materialize(documents.where("count > 1").drop("count")),
+        lambda: resolve(workspace.read("lancamentos"), workspace, "conta", "city_name"),
+    )
+    marked = entries.withColumn("fingerprint", fingerprint)
+
     identity = ("documento", "conta", "city_name", "data", "valor")
     by_workbook = (
-        booked_entries(Workspace(spark, source, warehouse), "conta", "city_name")
+        booked(lookup_join(marked, shared, "fingerprint", "left_semi"))
         .withColumn("documento", tidy("documento"))
         .where("documento != ''")
         .groupBy(*identity, "arquivo")
@@ -143,6 +156,37 @@ def ledger_late_entries(
     )
 
 
+def missing_accruals(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    month: Day = rules.CLOSING_DAY,
+    lookback: int = 6,
+    min_months: int = 3,
+) -> DataFrame:
+    """Find accounts that a region books regularly, but has not booked in the month being closed.
+
+    Regular means in ``min_months`` of the ``lookback`` months before. The ``suggested`` accrual
+    is the mean of those months.
+    """
+    month = as_month(month)
+    months_booked = F.count("*")
+    return (
+        booked_entries(Workspace(spark, source, warehouse), "conta", "id_regional")
+        .where(F.col("mes").between(add_months(month, -lookback), month))
+        .groupBy("conta", "id_regional", "mes")
+        .agg(F.sum("valor").alias("valor"))
+        .groupBy("conta", "id_regional")
+        .agg(
+            months_booked.alias("months_booked"),
+            F.max("mes").alias("last_month"),
+            prorate(total("valor"), F.lit(1), months_booked).alias("suggested"),
+        )
+        .where((F.col("months_booked") >= min_months) & (F.col("last_month") < month))
+    )
+
+
 def amount_outliers(entries: DataFrame, threshold: int, min_entries: int) -> DataFrame:
     """Entries further than ``threshold`` median deviations from their account's median.
 

@@ -72,7 +72,7 @@ def _refresh_ledger(workspace: Workspace, run: RunLog) -> None:
 
     def merge() -> int:
         prepared = workspace.table(_staging("fato_dre")).read()
-        judged = ledger.with_verdict(prepared, ledger.judge_workbooks(prepared, workspace))
+        judged = ledger.judge_workbooks(prepared, workspace)
         ledger.merge_workbooks(judged, ledger.fact_table(workspace))
         return judged.where("loaded").count()
 

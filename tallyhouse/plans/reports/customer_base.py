@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.money import ratio, total
+from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import tally
 from tallyhouse.operators.columns import literal_table, stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.crm.customers import customer_base
 from tallyhouse.plans.crm.links import contract_cities
-from tallyhouse.plans.crm.positions import SnapshotCalendar, active_positions, status_moves
+from tallyhouse.plans.crm.positions import (
+    SnapshotCalendar,
+    active_positions,
+    is_active,
+    on_days,
+    status_moves,
+    status_sets,
+)
 from tallyhouse.plans.ledger.entries import booked_entries
 from tallyhouse.plans.masterdata import with_warehouse_id
 from tallyhouse.plans.reports.billing import city_billing
@@ -67,6 +75,46 @@ def status_transitions(spark: SparkSession, source: str, warehouse: str | None =
     return moves.withColumn("from_share", share)
 
 
+def contract_cohort_retention(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
+    """Follow the contracts that first closed a month as active: how many are active later on.
+
+    The first ``cohort`` holds the whole base that existed when the snapshots began.
+    """
+    packages = Workspace(spark, source, warehouse).read("pacotesdiarios")
+    closing_days = SnapshotCalendar.of(packages).closing_days
+    active = (
+        status_sets(on_days(packages, closing_days))
+        .where(is_active(F.col("rank")))
+        .groupBy("block", month_start("dataposicao").alias("mes"))
+        .agg(F.bit_or("members").alias("members"))
+    )
+    earlier = Window.partitionBy("block").orderBy("mes").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.bit_or("members").over(earlier), F.lit(0))
+    newcomers = idsets.without(F.col("members"), known).alias("members")
+    cohorts = active.select("block", F.col("mes").alias("cohort"), newcomers).where("members != 0")
+    shared = idsets.overlaps(active, cohorts)
+    counted = shared.groupBy("cohort", "mes").agg(F.sum("shared").alias("contracts"))
+
+    by_month = F.map_from_entries(F.collect_list(F.struct("mes", "contracts")))
+    months = F.lit([day.replace(day=1) for day in closing_days]).cast("array<date>")
+    still_active = F.coalesce(F.try_element_at("by_month", "mes"), F.lit(0))
+    return (
+        counted.groupBy("cohort")
+        .agg(by_month.alias("by_month"))
+        .withColumn("mes", F.explode(months))
+        .where("mes >= cohort")
+        .select(
+            "cohort",
+            "mes",
+            (month_number("mes") - month_number("cohort")).alias("months_on"),
+            still_active.alias("active"),
+            ratio(still_active, F.try_element_at("by_month", "cohort")).alias("retention"),
+        )
+    )
+
+
 def recurring_value_movement(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -88,7 +136,7 @@ def recurring_value_movement(
     )
     change = F.col("valor") - F.col("earlier")
     closed = (
-        lookup_join(followed, contract_cities(workspace.read("contratos")), "idcontrato")
+        followed.join(contract_cities(workspace.read("contratos")), "idcontrato", "left")
         .groupBy("mes", "cidade")
         .agg(
             total("valor", F.isnull("earlier")).alias("gained"),
@@ -126,7 +174,7 @@ def city_unit_economics(
         lambda: SnapshotCalendar.of(packages),
         lambda: booked_entries(workspace, "natureza", "id_cidade"),
     )
-    closing = customer_base(packages.where(F.col("dataposicao").isin(calendar.closing_days)), workspace)
+    closing = customer_base(on_days(packages, calendar.closing_days), workspace)
     base = with_warehouse_id(closing, workspace.read("dim_membros"), "cidade")
     sides = [
         base.select(month_start("data").alias("mes"), "id_cidade", "total_clientes_ativos"),

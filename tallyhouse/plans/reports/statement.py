@@ -70,14 +70,17 @@ def regional_statement(spark: SparkSession, source: str, warehouse: str | None =
 
     The margin is the result over net revenue. Entries without a region form a null region.
     """
-    nature = F.col("natureza")
+    by_nature = [
+        total("valor", F.col("natureza") == nature).alias(column)
+        for nature, column in NATURE_COLUMNS.items()
+    ]
     monthly = (
         booked_entries(Workspace(spark, source, warehouse), "natureza", "id_regional")
         .groupBy("mes", "id_regional", "natureza")
         .agg(F.sum("valor").alias("valor"))
         .groupBy("mes", "id_regional")
         .agg(
-            *[total("valor", nature == name).alias(column) for name, column in NATURE_COLUMNS.items()],
+            *by_nature,
             total("valor", ~is_listed("natureza", NATURE_COLUMNS)).alias("outros"),
             total("valor").alias("resultado"),
         )
@@ -101,9 +104,11 @@ def region_restatement(spark: SparkSession, source: str, warehouse: str | None =
     workspace = Workspace(spark, source, warehouse)
     entries = booked_entries(workspace, "id_cidade", "id_regional").where("id_cidade IS NOT NULL")
     spans = region_spans(workspace.read("dim_regional_cidade"))
+    today = entries.withColumnRenamed("id_regional", "region_now")
+    placed = join_as_of(today, spans, "id_cidade", "data")
     return (
-        join_as_of(entries.withColumnRenamed("id_regional", "region_now"), spans, "id_cidade", "data")
-        .groupBy(F.year("data").alias("ano"), F.col("id_regional").alias("region_then"), "region_now")
+        placed.withColumnRenamed("id_regional", "region_then")
+        .groupBy(F.year("data").alias("ano"), "region_then", "region_now")
         .agg(
             F.count("*").alias("entries"),
             F.count_distinct("id_cidade").alias("cities"),

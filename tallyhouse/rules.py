@@ -39,6 +39,14 @@ LEDGER_HEADERS = {
 # Headers without which a workbook cannot be loaded.
 REQUIRED_HEADERS = ("CONTA", "CIDADE APÓS RATEIO", "DATA", "TOTAL RE")
 
+# Header in the chart of accounts' workbook -> column of the chart.
+CHART_HEADERS = {
+    "CONTA": "conta",
+    "ITEM DA DRE": "item_da_dre",
+    "DETALHES DO ITEM DA DRE": "detalhes_do_item_da_dre",
+    "NATUREZA": "natureza",
+}
+
 # Folded ledger spelling -> folded name of the city that it stands for.
 CITY_ALIASES = {
     "BETIM REGIONAL": "BETIM",

@@ -58,6 +58,8 @@ def read_dump(
         ddl(schema),
         multiLine=True,
         enforceSchema=False,
+        # Left unset, this is the NUL character, which the parser then drops from quoted text.
+        charToEscapeQuoteEscaping='"',
         columnNameOfCorruptRecord=MALFORMED,
     )
     return records.select(*columns, MALFORMED)

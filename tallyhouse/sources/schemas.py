@@ -121,5 +121,4 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     declared = SCHEMAS[table]
     stored = dict(zip(stored_names(spark, path, table), declared.values()))
     rows = spark.read.schema(ddl(stored)).parquet(path)
-    renamed = {found: name for found, name in zip(stored, declared) if found != name}
-    return rows.withColumnsRenamed(renamed) if renamed else rows
+    return rows.selectExpr(*[f"`{found}` AS {name}" for found, name in zip(stored, declared)])

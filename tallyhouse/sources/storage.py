@@ -82,9 +82,10 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     reader = readers.open(spark._jsc.hadoopConfiguration(), _locate(spark, file)[1])
     try:
-        stored = [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+        schema = reader.getFileMetaData().getSchema()
     finally:
         reader.close()
+    stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
     return stored + partition_columns(path, file)
 
 

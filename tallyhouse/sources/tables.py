@@ -14,11 +14,6 @@ from tallyhouse.operators.columns import no_rows
 from tallyhouse.sources import storage
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder, optionally partitioned.
@@ -78,6 +73,7 @@ class Table:
 
     def replace_partition(self, rows: DataFrame, value: object) -> DataFrame:
         """Replace one partition, even by no rows, and return it as stored."""
+        self.check_layout()
         column = self.partition_by[0]
         stored = self.partition(value).replace(rows.drop(column))
         return stored.withColumn(column, F.lit(value)).select(rows.columns)
@@ -102,7 +98,8 @@ class Table:
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.summary and self.partition_by:
-            rows = rows.repartition(shuffle_width(self.spark), F.xxhash64(*self.partition_by))
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, F.xxhash64(*self.partition_by))
         writer = rows.write.format("parquet").option("path", self.path).mode(mode)
         return writer.partitionBy(*self.partition_by)
 

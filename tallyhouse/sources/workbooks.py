@@ -67,7 +67,7 @@ def named_files(binary_files: DataFrame, folder: str) -> DataFrame:
 
 
 def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The files that Spark's file sources pass over: empty ones and those named ``_*`` or ``.*``."""
+    """The files that Spark's file sources pass over: empty ones, ``_*`` and ``.*``."""
     files, path = storage.arrow_file_system(spark, folder)
     overlooked = [
         (file.base_name, file.size)
@@ -97,6 +97,13 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return files if overlooked is None else files.union(overlooked)
 
 
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """A single file, in the shape of :func:`read_inbox`."""
+    storage.require(spark, path, "the workbook")
+    file = spark.read.format("binaryFile").load(path)
+    return file.selectExpr("path AS arquivo", "content AS conteudo")
+
+
 def decode(files: DataFrame) -> DataFrame:
     """Decode the first sheet of each ``.xlsx`` file, whose row 1 is the header.
 

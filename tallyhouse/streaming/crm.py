@@ -128,7 +128,10 @@ def merge_contract_state(state: DataFrame, packages: DataFrame) -> DataFrame:
         F.col("valorpacotedesconto").alias("valor"),
         F.when(is_active(F.col("rank")), day).alias("last_active_day"),
     )
-    span = [F.min("first_day").alias("first_day"), F.max("last_active_day").alias("last_active_day")]
+    span = [
+        F.min("first_day").alias("first_day"),
+        F.max("last_active_day").alias("last_active_day"),
+    ]
     return (
         stack([state.withColumn("rank", status_rank("situacao")), arrived])
         .groupBy("idcontrato", "last_day")

@@ -16,6 +16,8 @@ from tallyhouse.sources.schemas import SCHEMAS, ddl, stored_names
 from tallyhouse.sources.tables import VersionedTable
 from tallyhouse.workspace import Workspace
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch(spark: SparkSession, inbox: str, files_per_delivery: int | None) -> DataStreamReader:
     """A reader of a folder's new files, however old their timestamps are."""
@@ -45,7 +47,7 @@ def drain(
     )
     # Spark would list a delivery with one task per file. A query keeps the settings it starts with.
     cores = workspace.spark.sparkContext.defaultParallelism
-    with setting(workspace.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+    with setting(workspace.spark, _LISTING_TASKS, cores):
         query = writer.start()
     query.awaitTermination()
 

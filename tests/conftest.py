@@ -6,6 +6,13 @@ import pytest
 from tallyhouse.session import build_session
 from tests import samples
 
+# Tuned for hundreds of tiny jobs, which never repay the optimising compiler.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,9 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tiny tables never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            " -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -48,7 +53,8 @@ def awkward_source(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(samples.COMPANY, []))
+    no_rows = dict.fromkeys(samples.COMPANY, [])
+    return samples.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture

@@ -30,7 +30,8 @@ PERSON_ID, COMPANY_ID = "000.000.001-00", "00.000.002/0001-00"
 def write_table(path: Path, table: str, rows: list[tuple]) -> None:
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -59,7 +60,8 @@ def package(day="2025-12-31", contract=1, status=ACTIVE, price="10") -> tuple:
 
 
 def invoice(number, day="2025-12-10", amount="100", *, city=100, customer=1, flags=(None, 0)):
-    return number, city, customer, day and date.fromisoformat(day), amount and Decimal(amount), *flags
+    billed_on = day and date.fromisoformat(day)
+    return number, city, customer, billed_on, amount and Decimal(amount), *flags
 
 
 # A small company whose master data is complete, except that the warehouse does not know the
@@ -113,7 +115,7 @@ def awkward_company(seed: int = 7) -> dict[str, list[tuple]]:
         return pick(*map(Decimal, ("0", "0.01", "10", "10", "19.90", "-35.55", "250")))
 
     cities = ["Itaúna", "Taubaté", "Unaí", "Sapucaí-Mirim", "Caxambu", "Pará", "PARA", "Ubá", None]
-    spellings = [*cities, " ITAÚNA regional", "são  paulo", "Sapucai Mirim", "Congonhal"]
+    spellings = [*cities, " ITAU\u0301NA\u00a0regional", "são  paulo", "Sapucai Mirim", "Congonhal"]
     spellings += ["Itauma", "Una", "U", "", "Lugar Nenhum"]
     accounts = ["3.1 Fibra", "3.1 fibra", "4.1 ICMS", "5.1 Postes", "5083004", "6.1 Folha", ""]
     natures = ["Receita", "receita ", "Dedução", "Custo", "Despesa", "Financeiro"]
@@ -138,11 +140,12 @@ def awkward_company(seed: int = 7) -> dict[str, list[tuple]]:
             written = pick(*[written] * 12, "2025-03-04", "2025-02-31", "2025-3-4", "2052-01-09")
             amount = pick(*[amount] * 12, "0", "-90000", "1,5", "1e3", "", "1000000000000")
             account, city = pick(*accounts, "9.9 Nova"), pick(*spellings)
-        arrival = datetime.combine(when, datetime.min.time()) + timedelta(pick(-40, 20, 200, null=0))
+        arrival = datetime(when.year, when.month, when.day) + timedelta(pick(-40, 20, 200, null=0))
         workbook_name = f"w{number % 40}.xlsx" if number % 3 else "hot.xlsx"
         document = pick("D-1", " D-1", "d-1", " ", f"D-{number // 4}")
         remark = pick('a;"b"\r\nc', "", " ", null=0.5)
-        return workbook_name, number, arrival, document, account, city, written, amount, remark, None
+        cells = document, account, city, written, amount, remark, None
+        return workbook_name, number, arrival, *cells
 
     entries = [ledger_row(number) for number in range(900)]
     resent = [(f"again{row[1] % 3}.xlsx", *row[1:]) for row in dice.sample(entries, 80)]
@@ -160,7 +163,10 @@ def awkward_company(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "lancamentos": list({row[:2]: row for row in entries + resent}.values()),
         "plano_contas": [
-            *[(n, pick(*accounts), pick(*items), pick(*details), pick(*natures)) for n in range(20)],
+            *[
+                (row, pick(*accounts), pick(*items), pick(*details), pick(*natures))
+                for row in range(20)
+            ],
             (20, " 3.1 Fibra", "Internet", "Fibra", "Receita"),
             (21, "5083004", "Rede", "Outros", "Custo"),
             (22, "4.1 ICMS", "Pessoal", None, "Dedução"),

@@ -61,7 +61,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in actual.schema.names if name not in doubles]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
         for name in doubles:
             pair = found[name], wanted[name]
             if None not in pair and math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-7):

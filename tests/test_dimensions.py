@@ -1,12 +1,20 @@
 """Dimension merges. New ids are free, so the rest of each row is compared with plain SQL."""
 
 from collections import Counter
+from datetime import date
 
+import pytest
+
+from tallyhouse import rules
+from tallyhouse.errors import SchemaError, ValidationError
 from tallyhouse.plans.dimensions.bridge import bridge_history_rebuild, bridge_version_merge
 from tallyhouse.plans.dimensions.calendar import calendar_dimension
+from tallyhouse.plans.dimensions.chart import chart_workbook_import
 from tallyhouse.plans.dimensions.members import geography_dimension_upsert, label_dimension_upsert
-from tests.samples import entry
+from tallyhouse.plans.ledger.layers import ledger_classify
+from tests.samples import COMPANY, entry
 from tests.support import ask, bag, rows
+from tests.workbook_builder import workbook
 
 MERGED_LABELS = """
 SELECT dimensao, label, id_membro FROM members WHERE dimensao NOT IN ('cidade', 'regional')
@@ -36,7 +44,8 @@ MERGED_BRIDGE = """
 WITH assigned AS (
     SELECT city.id AS id_cidade, region.id AS id_regional
     FROM (
-        SELECT c.id, min(r.id) AS region_id FROM cidade c JOIN regional r ON codigo_regional = codigo
+        SELECT c.id, min(r.id) AS region_id
+        FROM cidade c JOIN regional r ON codigo_regional = codigo
         GROUP BY ALL HAVING count(*) = 1
     ) crm
     JOIN warehouse_ids city ON city.dimensao = 'cidade' AND city.id_crm = crm.id
@@ -90,7 +99,43 @@ def test_bridge_merge(spark, data_dir, warehouse):
     assert bag(merged.drop("id_regcid", "vigente_de")) == Counter(ask(source, MERGED_BRIDGE))
     assert merged.where("outcome = 'opened' AND vigente_de != '2026-01-01'").count() == 0
     [(highest,)] = ask(source, "SELECT max(id_regcid) FROM dim_regional_cidade")
-    assert_ids_are_stable(bridge_version_merge, spark, source, warehouse, merged, "id_regcid", highest)
+    assert_ids_are_stable(
+        bridge_version_merge, spark, source, warehouse, merged, "id_regcid", highest
+    )
+
+
+def test_bridge_merge_closes_both_current_rows_and_skips_an_ambiguous_region(spark, source):
+    start, eve = date(2022, 1, 1), date(2025, 12, 31)
+    folder = source(
+        regional=[*COMPANY["regional"], (3, 20, "VALE AGAIN")],
+        dim_regional_cidade=[
+            (1, 21, 11, None, start, None, True),
+            (2, 21, 11, None, None, None, True),
+            (3, 21, 12, None, start, None, None),
+            (4, 22, 11, None, start, None, True),
+            (5, None, 11, None, start, None, True),
+        ],
+    )
+    assert rows(bridge_version_merge(spark, folder).drop("id_regcid")) == [
+        (1, 21, 11, start, eve, False, "closed"),
+        (2, 21, 11, None, eve, False, "closed"),
+        (3, 21, 12, start, None, None, "kept"),
+        (4, 22, 11, start, None, True, "kept"),
+        (5, None, 11, start, None, True, "kept"),
+        (None, 21, 11, date(2026, 1, 1), None, True, "opened"),
+    ]
+
+
+def test_imported_chart_is_used_and_a_bad_one_is_refused(spark, source, warehouse, tmp_path):
+    folder, file, header = source(), tmp_path / "chart.xlsx", list(rules.CHART_HEADERS)
+    file.write_bytes(workbook(header, ["3.1 Fibra", "Old"], ["3.1  Fibra", "New", None, "Receita"]))
+    chart_workbook_import(spark, folder, warehouse, workbook=file)
+    for content, error in [(workbook(header[:2]), SchemaError), (b"", ValidationError)]:
+        file.write_bytes(content)
+        with pytest.raises(error):
+            chart_workbook_import(spark, folder, warehouse, workbook=file)
+    classified = ledger_classify(spark, folder, warehouse)
+    assert rows(classified, "item", "detalhe", "natureza") == [("New", "", "Receita")]
 
 
 def test_label_and_geography_merges_share_one_range_of_ids(spark, source, warehouse):

@@ -12,11 +12,17 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tallyhouse.errors import MissingInputError, SchemaError, ValidationError
 from tallyhouse.operators.columns import literal_table
-from tallyhouse.plans.crm.revenue import crm_database_extract
+from tallyhouse.plans.crm.facts import customer_fact_load, revenue_fact_load
+from tallyhouse.plans.databases import (
+    SPLIT_COLUMNS,
+    crm_database_extract,
+    crm_database_mirror,
+    crm_facts_database_append,
+)
 from tallyhouse.plans.ledger.dumps import DUMP_COLUMNS, erp_dump_load
 from tallyhouse.sources import delimited, jdbc
 from tallyhouse.workspace import Workspace
-from tests.samples import invoice
+from tests.samples import COMPANY, invoice, package, write_tables
 from tests.support import bag, rows
 
 
@@ -72,7 +78,7 @@ def test_every_dump_header_must_hold_the_required_columns(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    with jdbc.embedded_database(spark) as embedded:
+    with jdbc.embedded(spark) as embedded:
         yield embedded
 
 
@@ -98,6 +104,26 @@ def test_extract_fetches_one_month_and_replaces_the_last_extract(
     assert crm_database_extract(session, "crm", warehouse, day="2020-01-01").count() == 0
 
 
+def test_from_the_crm_database_to_the_relational_facts(
+    spark, source, warehouse, database, tmp_path
+):
+    packages = [package(), package(contract=2), package(contract=None), package("2025-12-30")]
+    crm = Workspace(spark, source(pacotesdiarios=packages))
+    for table in SPLIT_COLUMNS:
+        crm.read(table).write.jdbc(database.url, table)
+
+    mirror = write_tables(tmp_path / "mirror", {"dim_membros": COMPANY["dim_membros"]})
+    copied = dict(crm_database_mirror(spark, database, mirror, connections=2).collect())
+    assert (copied["pacotesdiarios"], copied["docreceber"], copied["clientes"]) == (3, 1, 3)
+
+    customer_fact_load(spark, mirror, warehouse)
+    revenue_fact_load(spark, mirror, warehouse)
+    sent = crm_facts_database_append(spark, mirror, warehouse, database=database, with_revenue=True)
+    assert rows(sent) == [("fato_clientes", 2), ("fato_receita_doc", 1)]
+    arrived = spark.read.jdbc(database.url, "fato_receita_doc")
+    assert rows(arrived) == [(20251201, 11, 21, "CPF", 1, 100)]
+
+
 def test_a_stray_key_does_not_unbalance_the_connections(spark, database):
     spark.range(1).union(spark.range(100_000, 102_000)).write.jdbc(database.url, "numbers")
     fetched = jdbc.read_parallel(spark, database, "numbers", "1 = 1", "id", connections=4)

@@ -40,7 +40,8 @@ def test_many_customers_are_estimated_closely_whatever_their_invoices(spark):
             "0 AS boletoequipamento",
             "0 AS reparcelamento",
         )
-        return rows(estimates.customers_by_grain(estimates.customer_sketches(invoices)).drop("invoices"))
+        sketches = estimates.customer_sketches(invoices)
+        return rows(estimates.customers_by_grain(sketches).drop("invoices"))
 
     exact = {"city_month": 10_000, "city_year": 30_000, "all_month": 20_000, "all_year": 60_000}
     once = estimate(1)

@@ -31,7 +31,8 @@ def stored(spark, warehouse, table, *columns):
 
 def test_contract_with_two_statuses_counts_under_both(spark, source, warehouse):
     packages = [package(), package(price="20"), package(status=PAUSED, price="5")]
-    packages += [package(contract=2, status="Em Análise"), package(contract=99), package("2025-12-30")]
+    packages += [package(contract=2, status="Em Análise"), package(contract=99)]
+    packages += [package("2025-12-30")]
     facts.customer_fact_load(spark, source(pacotesdiarios=packages), warehouse, day="2025-12-31")
     counts = ("ano", "id_tempo", "id_cidade", "qtde_contratos", "total_clientes_ativos")
     assert stored(spark, warehouse, "fato_clientes", *counts) == [
@@ -64,7 +65,8 @@ def test_load_checks_its_day_and_target_before_writing(spark, source, warehouse)
 def test_repeated_customer_repeats_the_amount_but_not_the_count(spark, source, warehouse):
     days = ["2025-11-30", "2025-12-01", "2025-12-31", "2026-01-01"]
     invoices = [invoice(number, day) for number, day in enumerate(days)]
-    invoices += [invoice(5, flags=(1, 0)), invoice(6, customer=9), invoice(7, city=200, amount=None)]
+    invoices += [invoice(5, flags=(1, 0)), invoice(6, customer=9)]
+    invoices += [invoice(7, city=200, amount=None)]
     folder = source(docreceber=invoices, clientes=COMPANY["clientes"] * 2)
     facts.revenue_fact_load(spark, folder, warehouse, day="2025-12-15")
     measures = ("id_tempo", "tipo_documento", "qtd_docs", "valor_total")
@@ -92,7 +94,8 @@ def test_period_filters_reach_the_scan(spark, source):
     plan = physical_plan(revenue.extract(invoices, workspace))
     assert "LessThan(d_datafaturamento,2026-01-01)" in plan
     packages = workspace.read("pacotesdiarios").where(F.col("dataposicao") == date(2025, 12, 31))
-    assert "EqualTo(dataposicao,2025-12-31)" in physical_plan(customers.extract(packages, workspace))
+    plan = physical_plan(customers.extract(packages, workspace))
+    assert "EqualTo(dataposicao,2025-12-31)" in plan
 
 
 def test_refused_day_stops_no_other_and_loads_once_its_city_is_known(spark, source, warehouse):
@@ -111,7 +114,7 @@ def test_refused_day_stops_no_other_and_loads_once_its_city_is_known(spark, sour
     assert len(stored(spark, warehouse, "fato_clientes")) == 4
 
 
-def test_backfill_stopped_before_recording_does_not_duplicate(spark, source, warehouse, monkeypatch):
+def test_backfill_stopped_midway_does_not_duplicate(spark, source, warehouse, monkeypatch):
     folder = source(docreceber=[invoice(1, "2025-11-05"), invoice(2), invoice(3, "2052-01-01")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "append", lambda *_: 1 / 0)
@@ -160,7 +163,8 @@ def test_refresh_resumes_after_a_stop_and_is_repeatable(spark, source, warehouse
 def test_refresh_replaces_a_corrected_workbook_and_keeps_the_others(spark, source, warehouse):
     entries = [entry("other"), entry("corrected", 2, day="2023-01-01"), entry("corrected", 3)]
     refresh.warehouse_refresh(spark, source(lancamentos=entries), warehouse)
-    refresh.warehouse_refresh(spark, source(lancamentos=[entry("corrected", amount="7")]), warehouse)
+    corrected = source(lancamentos=[entry("corrected", amount="7")])
+    refresh.warehouse_refresh(spark, corrected, warehouse)
     assert stored(spark, warehouse, "fato_dre", "arquivo", "ano", "valor") == [
         ("corrected", 2025, 7),
         ("other", 2025, 10),

@@ -15,7 +15,9 @@ from tallyhouse.plans.forecasting.smoothing import statement_smoothing_forecast
 from tallyhouse.plans.forecasting.trend import statement_trend_forecast
 from tests.support import ask, rows
 
-CITY_SERIES = "SELECT id_item, id_cidade, list(valor::DOUBLE ORDER BY t) FROM city_series GROUP BY ALL"
+CITY_SERIES = """
+SELECT id_item, id_cidade, list(valor::DOUBLE ORDER BY t) FROM city_series GROUP BY ALL
+"""
 REGION_MONTHS = "SELECT id_item, id_regional, mes, sum(valor) FROM booked GROUP BY ALL"
 MONTHLY_MOVES = """
 SELECT a.situacao, coalesce(b.situacao, 'gone') FROM monthly_steps s
@@ -57,7 +59,9 @@ def test_smoothing_follows_the_recursion_and_can_be_resumed(spark, awkward_sourc
     assert by_key(statement_smoothing_forecast(spark, awkward_source)) == pytest.approx(expected)
 
     statement_smoothing_forecast(spark, awkward_source, warehouse, cutoff="2024-02-01")
-    resumed = statement_smoothing_forecast(spark, awkward_source, warehouse, resume_from="2024-02-01")
+    resumed = statement_smoothing_forecast(
+        spark, awkward_source, warehouse, resume_from="2024-02-01"
+    )
     assert by_key(resumed) == pytest.approx(expected)
 
 

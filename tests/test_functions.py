@@ -25,10 +25,10 @@ def check(spark):
 
 
 def test_three_strengths_of_matching(check):
-    spelt = "\t São  Tomé \n"
-    check(text.tidy, {spelt: "São Tomé", None: "", "a​b": "a​b"})
+    spelt = "\t São\u00a0 Tomé\u2003\n"
+    check(text.tidy, {spelt: "São Tomé", None: "", "a\u200bb": "a\u200bb"})
     check(text.label, {spelt: "SÃO TOMÉ", None: ""})
-    check(text.folded, {spelt: "SAO TOME", "São-João": "SAO-JOAO", None: ""})
+    check(text.folded, {spelt: "SAO TOME", "Sa\u0303o-João": "SAO-JOAO", None: ""})
 
 
 def test_accents_are_stripped_by_full_compatibility_decomposition(check):

@@ -111,7 +111,8 @@ def test_view_refresh_rewrites_only_touched_months(spark, source, warehouse):
 
     late = source(lancamentos=[*entries, entry("b", 2, day="2025-02-11", received="2025-09-01")])
     refreshed = upkeep.delivery_view_refresh(spark, late, warehouse)
-    assert rows(refreshed, "valor", "valor_before", "refreshed") == [(10, 10, False), (20, 10, True)]
+    changes = rows(refreshed, "valor", "valor_before", "refreshed")
+    assert changes == [(10, 10, False), (20, 10, True)]
     assert data_files(f"{view}/mes=2025-01-01") == january
 
     everything = data_files(view)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 from functools import cache
 from itertools import accumulate
+from statistics import median_high, median_low
 
 import pytest
 from pyspark.errors import PySparkException
@@ -48,7 +49,8 @@ def test_validation_names_the_broken_rules(spark):
 def test_salted_lookup_equals_a_plain_join(spark, how):
     session = without_broadcasts(spark)
     facts = session.range(0, 6000, 1, 8).selectExpr("if(id % 3 = 0, 1, nullif(id % 50, 7)) AS key")
-    lookup = literal_table(session, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, v string")
+    values = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    lookup = literal_table(session, values, "key int, v string")
     assert bag(joins.lookup_join(facts, lookup, "key", how)) == bag(facts.join(lookup, "key", how))
 
 
@@ -83,7 +85,9 @@ def test_id_sets_round_trip_and_intersect(spark, dice):
 def test_running_totals_equal_one_sorted_pass(spark, dice, slicing):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    data = [(dice.choice(["a", None]), dice.choice([5, dice.randint(-99, 99)]), n) for n in range(400)]
+    data = [
+        (dice.choice(["a", None]), dice.choice([5, dice.randint(-99, 99)]), n) for n in range(400)
+    ]
     table = literal_table(session, data, "g string, v bigint, n int")
     if slicing == "range":
         sliced = running.with_range_slices(table, ["g", "v", "n"])
@@ -103,7 +107,7 @@ def test_middle_values_are_exact(spark, dice):
     pairs = [(group, value) for group, values in groups.items() for value in values]
     histogram = literal_table(spark, pairs, "g int, v bigint").groupBy("g", "v").count()
     expected = [
-        (group, len(values), sorted(values)[(len(values) - 1) // 2], sorted(values)[len(values) // 2])
+        (group, len(values), median_low(values), median_high(values))
         for group, values in groups.items()
     ]
     assert rows(running.middle_values(histogram, ["g"], "v")) == expected
@@ -135,7 +139,8 @@ def test_edit_distance_join_misses_no_pair(spark, dice, limit):
 
 def test_as_of_join_picks_the_latest_of_overlapping_versions(spark, dice):
     days = [date(2024, 1, 1) + timedelta(days=n) for n in range(15)]
-    versions = [(n, n % 4, dice.choice([*days, None]), dice.choice([*days, None])) for n in range(40)]
+    ends = [*days, None]
+    versions = [(n, n % 4, dice.choice(ends), dice.choice(ends)) for n in range(40)]
     schema = "version int, key int, vigente_de date, vigente_ate date"
     spans = history.validity_spans(literal_table(spark, versions, schema), "key", "version")
     probes = [(key, day) for key in range(5) for day in days]

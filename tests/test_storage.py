@@ -41,13 +41,14 @@ def test_dimension_keys_may_have_alternative_names(spark, source):
 def test_source_table_may_be_partitioned(spark, source, tmp_path):
     packages = Workspace(spark, source()).read("pacotesdiarios")
     packages.write.partitionBy("dataposicao").parquet(f"{tmp_path}/pacotesdiarios.parquet")
-    assert rows(Workspace(spark, tmp_path).read("pacotesdiarios"), *packages.columns) == rows(packages)
+    assert rows(Workspace(spark, tmp_path).read("pacotesdiarios")) == rows(packages)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     scratch = storage.materialize(spark.range(3))
     assert rows(scratch) == [(0,), (1,), (2,)]
-    assert all(storage.shared_folder(spark).removeprefix("file:") in f for f in scratch.inputFiles())
+    shared = storage.shared_folder(spark).removeprefix("file:")
+    assert all(shared in file for file in scratch.inputFiles())
 
 
 def test_append_doubles_a_period_and_replace_does_not(spark, warehouse):

@@ -46,7 +46,8 @@ def stop_after(monkeypatch):
             original(*arguments, **options)
             raise InterruptedError("stopped by the test")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stops = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(owner, method, call_and_stop)
             job()
 
@@ -57,7 +58,9 @@ def test_each_ledger_file_is_staged_once(spark, source, warehouse, inbox, delive
     folder = source()
 
     def run():
-        return ledger.stream_ledger_load(spark, folder, warehouse, inbox=inbox, files_per_delivery=1)
+        return ledger.stream_ledger_load(
+            spark, folder, warehouse, inbox=inbox, files_per_delivery=1
+        )
 
     assert run().count() == 0
     deliver("lancamentos", entry("a", 2), entry("a", 3, city="Caxambu"))
@@ -129,10 +132,12 @@ def test_position_in_pieces_adds_up_and_older_days_never_win(
     spark, source, warehouse, inbox, deliver
 ):
     deliver("pacotesdiarios", package("2025-06-30", status=PAUSED))
-    deliver("pacotesdiarios", package("2025-01-31", price="99"), package(None), package(contract=None))
+    unplaced = [package(None), package(contract=None)]
+    deliver("pacotesdiarios", package("2025-01-31", price="99"), *unplaced)
     deliver("pacotesdiarios", package("2025-06-30", status=CANCELLED), package("2025-03-31"))
     state = crm.stream_contract_state(spark, source(), warehouse, inbox=inbox, files_per_delivery=1)
-    assert rows(state) == [(1, date(2025, 1, 31), date(2025, 6, 30), CANCELLED, 20, date(2025, 3, 31))]
+    first, last, last_active = date(2025, 1, 31), date(2025, 6, 30), date(2025, 3, 31)
+    assert rows(state) == [(1, first, last, CANCELLED, 20, last_active)]
 
 
 def test_budget_alert_is_raised_once_and_outlasts_a_reversal(
