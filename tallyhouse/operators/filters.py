@@ -20,10 +20,25 @@ def between_days(column: str, first: date | None, last: date | None) -> Column:
     return condition
 
 
-def in_month(column: str, day: Day) -> Column:
-    """Rows from the first of the month of ``day`` up to, but not including, the next month."""
-    first = as_month(day)
-    return (F.col(column) >= first) & (F.col(column) < add_months(first, 1))
+def among_days(column: str, days: Iterable[date]) -> Column:
+    """Rows on one of the given days.
+
+    The days are written as SQL, because Python dates with a mistyped year such as 0205 do not
+    survive the trip to the JVM.
+    """
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
+def in_months(column: str, days: Iterable[Day]) -> Column:
+    """Rows in the months of the given days, each up to but not including the next month."""
+    months = set(map(as_month, days))
+    following = {add_months(month, 1) for month in months}
+    ranges = [
+        f"`{column}` >= DATE '{first}' AND `{column}` < DATE '{end}'"
+        for first, end in zip(sorted(months - following), sorted(following - months))
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def before(column: str, moment: date | datetime) -> Column:

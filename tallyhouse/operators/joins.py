@@ -31,6 +31,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit and (size <= UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """The lookup, marked for broadcast if it fits. For joins to rows that have no hot keys."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,7 +45,7 @@ def lookup_join(
     where: Column | None = None,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup that has few rows per key: broadcast if it fits, salted if not.
+    """Join rows with hot keys to a lookup of few rows per key: broadcast if it fits, else salted.
 
     ``how`` is left, inner, left_semi or left_anti, and ``where`` is a further condition for a
     match. The size check applies to ``sized_like`` if given: a stored table that bounds the

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.taxpayer import tax_digits, taxpayer_type
 from tallyhouse.functions.text import contains_any
 from tallyhouse.operators.filters import flag_is_clear
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.workspace import Workspace
 
 STATUS = "descricaosituacaocontrato"
@@ -68,11 +68,12 @@ def contract_cities(contracts: DataFrame) -> DataFrame:
 
 
 def with_places(rows: DataFrame, workspace: Workspace, how: str) -> DataFrame:
-    """Follow ``codigodacidade`` to every matching CRM city, and on to its regions."""
+    """Follow aggregated rows from ``codigodacidade`` to every matching CRM city and region."""
     cities = workspace.read("cidade").selectExpr(
         "codigodacidade", "id AS id_cidade_crm", "nomedacidade AS cidade", "codigo_regional"
     )
-    return with_regions(lookup_join(rows, cities, "codigodacidade", how), workspace, how)
+    in_cities = rows.join(broadcast_if_small(cities), "codigodacidade", how)
+    return with_regions(in_cities, workspace, how)
 
 
 def with_regions(rows: DataFrame, workspace: Workspace, how: str) -> DataFrame:
@@ -80,4 +81,4 @@ def with_regions(rows: DataFrame, workspace: Workspace, how: str) -> DataFrame:
     regions = workspace.read("regional").selectExpr(
         "codigo AS codigo_regional", "id AS id_regional_crm", "descricao AS regional"
     )
-    return lookup_join(rows, regions, "codigo_regional", how)
+    return rows.join(broadcast_if_small(regions), "codigo_regional", how)

@@ -18,7 +18,8 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import literal_table
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.filters import among_days
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.periods import months_between
 from tallyhouse.plans.crm.links import STATUS
 
@@ -48,7 +49,7 @@ class SnapshotCalendar:
 
 def on_days(packages: DataFrame, days: Iterable[date]) -> DataFrame:
     """The packages of some snapshot days. Being literals, the days prune files and row groups."""
-    return packages.where(F.col("dataposicao").isin(sorted(set(days))))
+    return packages.where(among_days("dataposicao", days))
 
 
 def status_rank(status: str) -> Column:
@@ -72,7 +73,7 @@ def position_packages(packages: DataFrame) -> DataFrame:
     return known.where(F.col(STATUS).isin(*rules.STATUSES)).withColumn("rank", status_rank(STATUS))
 
 
-def active_positions(packages: DataFrame, days: list[date]) -> DataFrame:
+def active_positions(packages: DataFrame, days: Iterable[date]) -> DataFrame:
     """The ``valor`` of every active position on the given days, with the day's month ``mes``."""
     return (
         position_packages(on_days(packages, days))
@@ -121,7 +122,8 @@ def status_moves(packages: DataFrame, steps: list[tuple[date, date]]) -> DataFra
     roles = literal_table(packages.sparkSession, sides, schema)
     needed = on_days(packages, (day for step in steps for day in step))
     paired = (
-        lookup_join(position_sets(needed), roles, "dataposicao", "inner")
+        position_sets(needed)
+        .join(broadcast_if_small(roles), "dataposicao")
         .groupBy("previous_day", "data", "block")
         .agg(
             F.expr("max(if(later, NULL, by_status)) AS earlier_sets"),

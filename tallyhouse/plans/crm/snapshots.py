@@ -10,7 +10,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import tally
 from tallyhouse.operators.columns import literal_table, stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.periods import Day, as_day
 from tallyhouse.plans.crm.links import STATUS
 from tallyhouse.plans.crm.positions import SnapshotCalendar, status_name, status_sets
@@ -67,7 +67,7 @@ def status_history(packages: DataFrame) -> DataFrame:
         zip_longest(days, range(len(days)), valid_until),
         "dataposicao date, snapshot bigint, vigente_ate date",
     )
-    sets = lookup_join(status_sets(packages), calendar, "dataposicao", "inner")
+    sets = status_sets(packages).join(broadcast_if_small(calendar), "dataposicao")
 
     block = Window.partitionBy("block", "rank").orderBy("snapshot")
     edges = {}

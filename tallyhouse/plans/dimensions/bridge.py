@@ -9,7 +9,7 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import day_key
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.history import build_history, join_as_of
-from tallyhouse.operators.joins import lookup_join, unambiguous
+from tallyhouse.operators.joins import unambiguous
 from tallyhouse.operators.merge import with_new_ids
 from tallyhouse.periods import Day, as_day
 from tallyhouse.plans import masterdata
@@ -46,9 +46,9 @@ def crm_assignments(workspace: Workspace) -> DataFrame:
 def merge_versions(bridge: DataFrame, assignments: DataFrame, effective: date) -> DataFrame:
     """Open a version for each assignment that is not already current, closing the city's others."""
     key = ["id_cidade", "id_regional"]
-    changes = lookup_join(assignments, masterdata.current_regions(bridge), key, "left_anti")
+    changes = assignments.join(masterdata.current_regions(bridge), key, "left_anti")
     closes = F.col("flag_atual") & F.col("changes")
-    marked = lookup_join(bridge, changes.selectExpr("id_cidade", "true AS changes"), "id_cidade")
+    marked = bridge.join(changes.selectExpr("id_cidade", "true AS changes"), "id_cidade", "left")
     old = marked.withColumns(
         {
             "previous_id": F.col("id_regcid"),

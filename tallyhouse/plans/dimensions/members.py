@@ -9,27 +9,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded, label, tidy
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.glossary import spellings
 from tallyhouse.operators.merge import with_new_ids
-from tallyhouse.plans.ledger.entries import account, spellings
-from tallyhouse.plans.masterdata import LABEL_DIMENSIONS, PLACE_DIMENSIONS, chart_lookup, members_of
+from tallyhouse.plans.ledger.entries import account
+from tallyhouse.plans.masterdata import LABEL_DIMENSIONS, PLACE_DIMENSIONS, classified, members_of
 from tallyhouse.workspace import Workspace
 
 
 def labels_in_use(entries: DataFrame, chart: DataFrame) -> DataFrame:
     """Each distinct non-empty label that entries have, as ``dimensao`` and ``nome``."""
     accounts = spellings(entries, "conta").select(account("spelling").alias("conta"))
-    classified = lookup_join(accounts, chart_lookup(chart), "conta")
-    labels = classified.withColumn("conta", label("conta")).unpivot(
-        [], list(LABEL_DIMENSIONS), "dimensao", "nome"
-    )
+    labelled = classified(accounts, chart).withColumn("conta", label("conta"))
+    labels = labelled.unpivot([], list(LABEL_DIMENSIONS), "dimensao", "nome")
     return labels.where("nome != ''").distinct()
 
 
 def merge_labels(members: DataFrame, labels: DataFrame) -> DataFrame:
     """All members with their ``previous_id``, plus a new one for each label that none has."""
     known = members.select("dimensao", label("nome").alias("nome"))
-    missing = lookup_join(labels, known, ["dimensao", "nome"], "left_anti")
+    missing = labels.join(known, ["dimensao", "nome"], "left_anti")
     added = with_new_ids(missing, ["dimensao", "nome"], members, "id_membro")
     return stack([members.withColumn("previous_id", F.col("id_membro")), added])
 
@@ -63,7 +61,7 @@ def merge_places(members: DataFrame, places: DataFrame) -> DataFrame:
     """All members, renamed where the CRM's name really differs, plus the places not yet known."""
     key = ["dimensao", "id_crm"]
     differs = (F.col("crm_name") != "") & (folded("crm_name") != folded("nome"))
-    compared = lookup_join(members, places, key).withColumn("renamed", differs)
+    compared = members.join(places, key, "left").withColumn("renamed", differs)
     existing = compared.selectExpr(
         "id_membro",
         "dimensao",
@@ -72,7 +70,7 @@ def merge_places(members: DataFrame, places: DataFrame) -> DataFrame:
         "id_membro AS previous_id",
         "if(renamed, 'updated', 'kept') AS outcome",
     )
-    missing = lookup_join(places, members.select(key), key, "left_anti").selectExpr(
+    missing = places.join(members.select(key), key, "left_anti").selectExpr(
         *key, "crm_name AS nome", "'inserted' AS outcome"
     )
     return stack([existing, with_new_ids(missing, key, members, "id_membro")])

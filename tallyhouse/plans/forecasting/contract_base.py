@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import literal_table
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.crm.links import contract_cities
 from tallyhouse.plans.crm.positions import SnapshotCalendar, on_days, status_moves, status_sets
 from tallyhouse.workspace import Workspace
@@ -58,7 +58,7 @@ def contract_base_projection(
     cities = contract_cities(workspace.read("contratos"))
     present = positions.join(cities, "idcontrato", "left").groupBy("cidade", "rank").count()
     return (
-        lookup_join(present, outlook, "rank", "inner")
+        present.join(broadcast_if_small(outlook), "rank")
         .groupBy("cidade", "months_ahead", "situacao")
         .agg(F.sum(F.col("count") * F.col("probability")).alias("expected"))
     )

@@ -94,9 +94,9 @@ def _best_discount(shaped: DataFrame, months: int) -> float:
     return ranked[0].discount if ranked else DISCOUNTS[0]
 
 
-def fit(series: DataFrame, keys: Sequence[str], pool: Column, months: int) -> DataFrame:
+def fit(series: DataFrame, keys: Sequence[str], pool: str, months: int) -> DataFrame:
     """Learn from the first ``months`` values only: one model row per series begun by then."""
-    begun = series.where(F.col("since") < months).withColumn("pool", pool)
+    begun = series.where(F.col("since") < months).withColumn("pool", F.col(pool))
     shapes = materialize(pool_shapes(begun, months))
     shape = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), _shape_at)
     shaped = lookup_join(begun, shapes.withColumn("shape", shape), "pool", "inner")

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.dates import month_number
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, year_to_date
 from tallyhouse.operators.columns import compute_once
 from tallyhouse.periods import Day, as_month, months_between
 from tallyhouse.plans.ledger.entries import booked_entries
@@ -83,22 +83,17 @@ def statement_features(
     No feature depends on a later month.
     """
     workspace, keys = Workspace(spark, source, warehouse), ("id_item", "id_cidade")
-    points = ledger_series(workspace, keys, as_month(cutoff)).select(
-        *keys, "values", F.posexplode("values").alias("index", "valor")
+    points = (
+        ledger_series(workspace, keys, as_month(cutoff))
+        .select(*keys, F.posexplode("values").alias("index", "valor"))
+        .select(*keys, F.add_months(F.lit(rules.CALENDAR_START), "index").alias("mes"), "valor")
     )
-    index = F.col("index")
-    lag_1, lag_2, lag_12 = (F.get("values", index - months) for months in (1, 2, YEAR))
-    month = F.add_months(F.lit(rules.CALENDAR_START), index)
-    january = F.greatest(index - F.month(month) + 1, F.lit(0))
-    this_year = F.slice("values", january + 1, index - january + 1)
-    ytd = F.aggregate(this_year, or_zero(F.lit(0)), lambda so_far, more: or_zero(so_far + more))
-    features = points.select(
-        *keys,
-        month.alias("mes"),
-        "valor",
-        lag_1.alias("lag_1"),
-        lag_12.alias("lag_12"),
-        ((F.col("valor") + lag_1 + lag_2).cast("double") / 3).alias("mean_3"),
-        ytd.alias("ytd"),
-    )
-    return workspace.table("features/dre").replace(features)
+    in_time = Window.partitionBy(*keys).orderBy("mes")
+    lag_1, lag_2, lag_12 = (F.lag("valor", months).over(in_time) for months in (1, 2, YEAR))
+    features = {
+        "lag_1": lag_1,
+        "lag_12": lag_12,
+        "mean_3": (F.col("valor") + lag_1 + lag_2).cast("double") / 3,
+        "ytd": year_to_date("valor", *keys),
+    }
+    return workspace.table("features/dre").replace(points.withColumns(features))

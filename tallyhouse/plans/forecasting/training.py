@@ -52,14 +52,13 @@ class Forecaster:
 
     name: str
     keys: tuple[str, ...]
-    pooled_by: str | None
+    pooled_by: str
     first_month: date
     baseline: Callable[[Column, int], Column]
 
     def train(self, series: DataFrame, cutoff: date, workspace: Workspace) -> None:
         """Fit a version on the months up to the cutoff, and store it beside the earlier ones."""
-        pool = F.col(self.pooled_by) if self.pooled_by else F.lit(0)
-        model = pooled.fit(series, self.keys, pool, self._months(cutoff))
+        model = pooled.fit(series, self.keys, self.pooled_by, self._months(cutoff))
         workspace.table(f"models/{self.name}", "cutoff").partition(cutoff).replace(model)
 
     def score(
@@ -175,7 +174,8 @@ def city_revenue_forecast(
     """
     cutoff, workspace = as_month(cutoff), Workspace(spark, source, warehouse)
     first, last = add_months(cutoff, 1 - history_months), add_months(cutoff, horizon)
-    cities = Forecaster("city_revenue", ("codigodacidade",), None, first, mean_of_last_year)
+    cities = Forecaster("city_revenue", ("codigodacidade",), "pool", first, mean_of_last_year)
     invoices = billable(workspace.read("docreceber").where(F.col("d_datafaturamento") >= first))
-    series = materialize(monthly_series(invoices, cities.keys, "valordocumento", first, last))
+    billed = monthly_series(invoices, cities.keys, "valordocumento", first, last)
+    series = materialize(billed.withColumn("pool", F.lit("all cities")))
     return cities.retrain(series, cutoff, horizon, workspace)

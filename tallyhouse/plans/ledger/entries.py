@@ -1,7 +1,6 @@
 """What the text cells of a ledger entry mean: its day, amount, account, city and their keys."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +9,20 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import in_calendar, month_start, parse_day
 from tallyhouse.functions.money import parse_amount
-from tallyhouse.functions.text import drop_float_suffix, folded, or_empty, replace_aliases, tidy
+from tallyhouse.functions.text import drop_float_suffix, folded, replace_aliases, tidy
 from tallyhouse.operators.columns import compute_once
+from tallyhouse.operators.glossary import Glossary
 from tallyhouse.operators.joins import lookup_join, unambiguous
 from tallyhouse.plans import masterdata
 from tallyhouse.session import concurrently
-from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
+ACCOUNT_ATTRIBUTES = (
+    *masterdata.LABEL_DIMENSIONS,
+    *(f"id_{dimension}" for dimension in masterdata.LABEL_DIMENSIONS),
+)
+CITY_ATTRIBUTES = ("city_name", "id_cidade", "id_regcid", "id_regional")
+
 
 def account(cell: str) -> Column:
     """The account that a cell names. Case matters."""
@@ -60,100 +65,39 @@ def resolve(entries: DataFrame, workspace: Workspace, *attributes: str) -> DataF
     Of the account: ``conta``, the labels ``natureza``, ``item`` and ``detalhe``, and ``id_item``,
     ``id_natureza``, ``id_detalhe`` and ``id_conta``. Of the city: ``city_name``, ``id_cidade``,
     ``id_regcid`` and ``id_regional``.
-
-    A ledger spells its few accounts and cities in a few thousand ways. Each spelling is cleaned
-    and looked up once, which leaves one hash lookup per cell for the entries themselves.
     """
-    wanted = {cell: cell.among(attributes) for cell in _CELLS if cell.among(attributes)}
-    unknown = set(attributes).difference(*wanted.values())
+    unknown = set(attributes).difference(ACCOUNT_ATTRIBUTES, CITY_ATTRIBUTES)
     if unknown:
         raise ValueError(f"ledger entries have no attributes {sorted(unknown)}")
-    builds = [partial(cell.glossary, entries, workspace, names) for cell, names in wanted.items()]
-    for cell, glossary in zip(wanted, concurrently(workspace.spark, *builds)):
-        entries = apply_glossary(entries, cell.column, glossary)
+    builds = []
+    for column, describe, offered in (
+        ("conta", _describe_accounts, ACCOUNT_ATTRIBUTES),
+        ("cidade_apos_rateio", _describe_cities, CITY_ATTRIBUTES),
+    ):
+        if wanted := [name for name in attributes if name in offered]:
+            lookups = partial(describe, workspace=workspace, wanted=wanted)
+            builds.append(partial(Glossary, entries, column, lookups, wanted))
+    for glossary in concurrently(workspace.spark, *builds):
+        entries = glossary.apply(entries)
     return entries
 
 
-def spellings(entries: DataFrame, column: str) -> DataFrame:
-    """Each distinct ``spelling`` in a column; null counts as ""."""
-    return entries.select(or_empty(column).alias("spelling")).distinct()
-
-
-def apply_glossary(entries: DataFrame, column: str, glossary: DataFrame) -> DataFrame:
-    """Replace a column by what a glossary of all its spellings says about it."""
-    spelt = entries.withColumn("spelling", or_empty(column)).drop(column)
-    return lookup_join(spelt, glossary, "spelling").drop("spelling")
-
-
-Step = Callable[[DataFrame, Workspace], DataFrame]
-
-
-def _name_account(known: DataFrame, workspace: Workspace) -> DataFrame:
-    return known.withColumn("conta", account("spelling"))
-
-
-def _classify(known: DataFrame, workspace: Workspace) -> DataFrame:
-    return lookup_join(known, masterdata.chart_lookup(workspace.read("plano_contas")), "conta")
-
-
-def _find_member(dimension: str) -> Step:
-    def step(known: DataFrame, workspace: Workspace) -> DataFrame:
-        return masterdata.with_member_id(known, workspace.read("dim_membros"), dimension)
-
-    return step
-
-
-def _name_city(known: DataFrame, workspace: Workspace) -> DataFrame:
-    return known.withColumn("city_name", city_name("spelling"))
-
-
-def _find_city(known: DataFrame, workspace: Workspace) -> DataFrame:
-    cities = masterdata.city_names(workspace.read("dim_membros"))
-    return lookup_join(known, unambiguous(cities, "city_name"), "city_name")
-
-
-def _find_region(known: DataFrame, workspace: Workspace) -> DataFrame:
-    regions = masterdata.current_regions(workspace.read("dim_regional_cidade"))
-    return lookup_join(known, regions, "id_cidade")
-
-
-@dataclass(frozen=True)
-class _Cell:
-    """A text column, and the successive steps that each work out more attributes from it."""
-
-    column: str
-    steps: tuple[tuple[Step, tuple[str, ...]], ...]
-
-    def among(self, attributes: Sequence[str]) -> list[str]:
-        return [name for _, added in self.steps for name in added if name in attributes]
-
-    def glossary(self, entries: DataFrame, workspace: Workspace, wanted: list[str]) -> DataFrame:
-        known = spellings(entries, self.column)
-        for step, added in self.steps:
-            known = step(known, workspace)
-            if wanted[-1] in added:
-                break
-        return materialize(known.select("spelling", *wanted))
-
-
-_CELLS = (
-    _Cell(
-        "conta",
-        (
-            (_name_account, ("conta",)),
-            (_classify, ("natureza", "item", "detalhe")),
-            (_find_member("item"), ("id_item",)),
-            (_find_member("natureza"), ("id_natureza",)),
-            (_find_member("detalhe"), ("id_detalhe",)),
-            (_find_member("conta"), ("id_conta",)),
-        ),
-    ),
-    _Cell(
-        "cidade_apos_rateio",
-        (
-            (_name_city, ("city_name",)),
-            (_find_city, ("id_cidade",)),
-            (_find_region, ("id_regcid", "id_regional")),
-        ),
-    ),
-)
+def _describe_accounts(rows: DataFrame, workspace: Workspace, wanted: Collection[str]) -> DataFrame:
+    rows = rows.withColumn("conta", account("spelling"))
+    if set(wanted) - {"conta", "id_conta"}:
+        rows = masterdata.classified(rows, workspace.read("plano_contas"))
+    for dimension in masterdata.LABEL_DIMENSIONS:
+        if f"id_{dimension}" in wanted:
+            rows = masterdata.with_member_id(rows, workspace.read("dim_membros"), dimension)
+    return rows
+
+
+def _describe_cities(rows: DataFrame, workspace: Workspace, wanted: Collection[str]) -> DataFrame:
+    rows = rows.withColumn("city_name", city_name("spelling"))
+    if set(wanted) - {"city_name"}:
+        cities = masterdata.city_names(workspace.read("dim_membros"))
+        rows = lookup_join(rows, unambiguous(cities, "city_name"), "city_name")
+    if set(wanted) - {"city_name", "id_cidade"}:
+        regions = masterdata.current_regions(workspace.read("dim_regional_cidade"))
+        rows = lookup_join(rows, regions, "id_cidade")
+    return rows

@@ -10,17 +10,10 @@ from tallyhouse.functions.money import parse_amount
 from tallyhouse.functions.text import tidy
 from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import compute_once
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.ledger.entries import (
-    account,
-    apply_glossary,
-    is_out_of_scope,
-    resolve,
-    spellings,
-)
-from tallyhouse.plans.masterdata import chart_lookup
+from tallyhouse.operators.glossary import Glossary
+from tallyhouse.plans.ledger.entries import account, is_out_of_scope, resolve
+from tallyhouse.plans.masterdata import LABEL_DIMENSIONS, classified
 from tallyhouse.session import concurrently
-from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -62,33 +55,27 @@ def ledger_classify(spark: SparkSession, source: str, warehouse: str | None = No
     The amount keeps the source's sign. The layer replaces an earlier one.
     """
     workspace = Workspace(spark, source, warehouse)
-    entries = workspace.read("lancamentos")
-    chart = chart_lookup(workspace.read("plano_contas"), clean=tidy).drop("linha")
-    accounts = spellings(entries, "conta").withColumn("conta", account("spelling"))
-    glossary = materialize(lookup_join(accounts, chart, "conta"))
-    classified = apply_glossary(entries, "conta", glossary).select(
-        "arquivo",
-        "linha",
-        "conta",
-        "item",
-        "detalhe",
-        "natureza",
-        parse_amount("total_re").alias("valorg"),
+    entries, chart = workspace.read("lancamentos"), workspace.read("plano_contas")
+
+    def classify(rows: DataFrame) -> DataFrame:
+        return classified(rows.withColumn("conta", account("spelling")), chart, clean=tidy)
+
+    accounts = Glossary(entries, "conta", classify, LABEL_DIMENSIONS)
+    rows = accounts.apply(entries).select(
+        "arquivo", "linha", *LABEL_DIMENSIONS, parse_amount("total_re").alias("valorg")
     )
     layer = workspace.table("processed/lancamentos_classificados")
     stored, _ = concurrently(
-        spark, lambda: layer.replace(classified), lambda: _report_unclassified(glossary)
+        spark, lambda: layer.replace(rows), lambda: _report_unclassified(accounts.meanings)
     )
     return stored
 
 
-def _report_unclassified(glossary: DataFrame) -> None:
-    accounts = glossary.where("item IS NULL").select("conta").distinct()
-    count = accounts.count()
-    examples = [row.conta for row in accounts.orderBy("conta").take(EXAMPLES)] if count else []
-    log.log(
-        logging.WARNING if count else logging.INFO,
-        "%d accounts are not in the chart, for example %s",
-        count,
-        examples,
-    )
+def _report_unclassified(accounts: DataFrame) -> None:
+    unknown = accounts.where("item IS NULL").select("conta").distinct()
+    count = unknown.count()
+    if count:
+        examples = [row.conta for row in unknown.orderBy("conta").take(EXAMPLES)]
+        log.warning("%d accounts are not in the chart, for example %s", count, examples)
+    else:
+        log.info("all accounts are in the chart")

@@ -16,7 +16,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.text import tidy
 from tallyhouse.operators.checks import observed, tally
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.filters import before
+from tallyhouse.operators.filters import among_days, before
 from tallyhouse.periods import Day, add_months, as_day, as_month, months_between
 from tallyhouse.plans.ledger.entries import booked, booked_entries, is_booked, resolve, typed
 from tallyhouse.sources.storage import materialize
@@ -91,7 +91,7 @@ def _stored_entries(entries: DataFrame) -> DataFrame:
 
 def reload_months(entries: DataFrame, table: Table, months: Sequence[date]) -> None:
     """Replace whole months of a stored entry table; a month without entries becomes empty."""
-    chosen = _stored_entries(entries).where(F.col("mes").isin(list(months)))
+    chosen = _stored_entries(entries).where(among_days("mes", months))
     rows, written = observed(chosen, months=F.collect_set("mes"))
     table.replace_partitions(rows)
     emptied = set(months).difference(written.get["months"])
@@ -169,7 +169,7 @@ def refresh_view(entries: DataFrame, view: Table, progress: Journal) -> list[dat
         arrivals = entries.where(~before("recebido_em", seen_before))
     months, latest = arrivals.agg(F.collect_set("mes"), F.max("recebido_em")).first()
     if months:
-        view.replace_partitions(_view_rows(entries.where(F.col("mes").isin(months))))
+        view.replace_partitions(_view_rows(entries.where(among_days("mes", months))))
     _advance(progress, latest)
     log.info("refreshed %d months of %s", len(months), view.path)
     return sorted(months)
@@ -206,5 +206,5 @@ def delivery_view_refresh(
             F.max("valor_before").alias("valor_before"),
         )
         .where("entries > 0")
-        .withColumn("refreshed", F.col("mes").isin(months))
+        .withColumn("refreshed", among_days("mes", months))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded, label, tidy
 from tallyhouse.operators.history import validity_spans
-from tallyhouse.operators.joins import last_per_key, lookup_join, unambiguous
+from tallyhouse.operators.joins import broadcast_if_small, last_per_key, lookup_join, unambiguous
 
 LABEL_DIMENSIONS = ("conta", "item", "detalhe", "natureza")
 PLACE_DIMENSIONS = ("cidade", "regional")
@@ -38,6 +38,13 @@ def chart_lookup(chart: DataFrame, clean: Callable[[str], Column] = label) -> Da
     return last_per_key(chart_rows(chart, clean), ["conta"], ["linha"])
 
 
+def classified(
+    rows: DataFrame, chart: DataFrame, clean: Callable[[str], Column] = label
+) -> DataFrame:
+    """Add the ``natureza``, ``item`` and ``detalhe`` of account ``conta``; null if unknown."""
+    return lookup_join(rows, chart_lookup(chart, clean).drop("linha"), "conta")
+
+
 def with_member_id(rows: DataFrame, members: DataFrame, dimension: str) -> DataFrame:
     """Add ``id_<dimension>``: the member whose name has the label of column ``dimension``."""
     named = members_of(members, dimension).select(
@@ -66,7 +73,7 @@ def with_warehouse_id(rows: DataFrame, members: DataFrame, dimension: str) -> Da
     mapped = members_of(members, dimension).selectExpr(
         f"id_crm AS {crm_id}", f"id_membro AS id_{dimension}"
     )
-    return lookup_join(rows, unambiguous(mapped, crm_id), crm_id)
+    return rows.join(broadcast_if_small(unambiguous(mapped, crm_id)), crm_id, "left")
 
 
 def region_spans(bridge: DataFrame) -> DataFrame:

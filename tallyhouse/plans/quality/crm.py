@@ -11,7 +11,7 @@ from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import link_integrity, tally
 from tallyhouse.operators.columns import literal_table, stack
 from tallyhouse.operators.filters import flag_is_clear, is_listed
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.plans.crm import customers
 from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE, TOP_UNMAPPED, unmapped_keys
 from tallyhouse.plans.crm.links import (
@@ -121,10 +121,8 @@ def status_domain_check(
         )
     )
     known = literal_table(spark, zip(rules.STATUSES), "resembles string")
-    compared = lookup_join(
-        unknown.withColumn("folded", folded(STATUS)),
-        known.withColumn("folded", folded("resembles")),
-        "folded",
+    compared = unknown.withColumn("folded", folded(STATUS)).join(
+        known.withColumn("folded", folded("resembles")), "folded", "left"
     )
     return compared.select(*unknown.columns[:-1], "resembles", "valor")
 
@@ -229,7 +227,7 @@ def revenue_leakage_audit(
     )
     is_reported = F.col("fate").isin("multiplied", "counted")
     return (
-        lookup_join(alike, per_city_code, "codigodacidade")
+        alike.join(broadcast_if_small(per_city_code), "codigodacidade", "left")
         .withColumn("fate", fate)
         .groupBy("mes", "fate")
         .agg(

@@ -7,7 +7,7 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import in_calendar
 from tallyhouse.functions.money import TOTAL, or_zero, prorate, ratio, total
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.filters import between_days
+from tallyhouse.operators.filters import in_months
 from tallyhouse.plans.crm.links import CUSTOMER_KEY, billable, contract_owners
 from tallyhouse.plans.crm.positions import SnapshotCalendar, active_positions
 from tallyhouse.plans.crm.revenue import monthly_revenue
@@ -125,9 +125,8 @@ def contracted_vs_billed(
     steps = SnapshotCalendar.of(packages).monthly_steps
     positions = active_positions(packages, [earlier for earlier, _ in steps])
     owned = positions.join(contract_owners(workspace.read("contratos")), "idcontrato")
-    months = [later.replace(day=1) for _, later in steps]
-    recent = between_days("d_datafaturamento", min(months, default=None), None)
-    invoices = billable(workspace.read("docreceber").where(recent)).where(F.col("mes").isin(months))
+    compared = in_months("d_datafaturamento", [later for _, later in steps])
+    invoices = billable(workspace.read("docreceber").where(compared))
     sides = [
         owned.select(F.add_months("mes", 1).alias("mes"), *CUSTOMER_KEY, "valor"),
         invoices.select("mes", *CUSTOMER_KEY, "valordocumento"),

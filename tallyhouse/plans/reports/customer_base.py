@@ -12,7 +12,8 @@ from tallyhouse.functions.money import ratio, total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import tally
 from tallyhouse.operators.columns import literal_table, stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.filters import among_days
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.plans.crm.customers import customer_base
 from tallyhouse.plans.crm.links import contract_cities
 from tallyhouse.plans.crm.positions import (
@@ -40,7 +41,7 @@ def active_base_monthly(
     snapshots = Counter(day.replace(day=1) for day in calendar.days)
     months = literal_table(spark, snapshots.items(), "mes date, snapshots int")
 
-    is_closing = F.col("data").isin(calendar.closing_days)
+    is_closing = among_days("data", calendar.closing_days)
     overdue = sum(F.col(rules.STATUS_COLUMNS[status]) for status in rules.OVERDUE_STATUSES)
     series = ("id_regional_crm", "tipo_documento")
     monthly = (
@@ -53,7 +54,7 @@ def active_base_monthly(
         )
     )
     month_before = Window.partitionBy(*series).orderBy(month_number("mes")).rangeBetween(-1, -1)
-    return lookup_join(monthly, months, "mes").select(
+    return monthly.join(broadcast_if_small(months), "mes").select(
         "mes",
         *series,
         "closing_active",
@@ -98,7 +99,7 @@ def contract_cohort_retention(
     counted = shared.groupBy("cohort", "mes").agg(F.sum("shared").alias("contracts"))
 
     by_month = F.map_from_entries(F.collect_list(F.struct("mes", "contracts")))
-    months = F.lit([day.replace(day=1) for day in closing_days]).cast("array<date>")
+    months = F.lit([str(day.replace(day=1)) for day in closing_days]).cast("array<date>")
     still_active = F.coalesce(F.try_element_at("by_month", "mes"), F.lit(0))
     return (
         counted.groupBy("cohort")
@@ -125,7 +126,7 @@ def recurring_value_movement(
     workspace = Workspace(spark, source, warehouse)
     packages = workspace.read("pacotesdiarios")
     steps = SnapshotCalendar.of(packages).monthly_steps
-    positions = active_positions(packages, sorted({day for step in steps for day in step}))
+    positions = active_positions(packages, (day for step in steps for day in step))
 
     # A position closes its own month and, if the contract is then gone, opens the next one.
     in_time = Window.partitionBy("idcontrato").orderBy("mes")
@@ -156,7 +157,7 @@ def recurring_value_movement(
             (-total("leaving", opens)).alias("lost"),
             *[total(name, ~opens).alias(name) for name in ("expansion", "contraction", "closing")],
         )
-        .where(F.col("mes").isin([later.replace(day=1) for _, later in steps]))
+        .where(among_days("mes", [later.replace(day=1) for _, later in steps]))
     )
 
 

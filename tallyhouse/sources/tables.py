@@ -1,6 +1,7 @@
 """Stored Parquet tables, and the ways in which jobs write them."""
 
 import json
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -74,9 +75,10 @@ class Table:
     def replace_partition(self, rows: DataFrame, value: object) -> DataFrame:
         """Replace one partition, even by no rows, and return it as stored."""
         self.check_layout()
-        column = self.partition_by[0]
-        stored = self.partition(value).replace(rows.drop(column))
-        return stored.withColumn(column, F.lit(value)).select(rows.columns)
+        partition = self.partition(value)
+        partition.replace(rows.drop(self.partition_by[0]))
+        reader = self.spark.read.option("basePath", self.path).schema(rows.schema)
+        return reader.parquet(partition.path).select(rows.columns)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, and leave the others alone."""
@@ -94,7 +96,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the partitions that are missing."""
         self.check_layout()
-        self._writer(rows, "append").save()
+        # Hadoop would also commit whatever a killed job left behind under the same attempt id.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows, "append").options(**attempt).save()
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.summary and self.partition_by:
@@ -135,11 +139,10 @@ class VersionedTable:
             return no_rows(self.spark, schema)
         return Table(self.spark, self.folder(version)).read(schema)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store rows as the given version, by default the next one, and return them as stored."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Store rows as the next version, and return them as stored."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
         stored = Table(self.spark, self.folder(version)).replace(rows)
         storage.write_text(self.spark, self._marker(version), "")
         return stored

@@ -1,21 +1,25 @@
 """Executable specifications: what each job returns, stated as plain DuckDB SQL.
 
 ``<job>.sql`` lies beside the job's module and may use the terms defined in ``terms.sql``. The
-SQL says the obvious thing, with no regard for speed; the tests compare each job with it.
+SQL says the obvious thing, with no regard for speed; the tests compare each job with it. Where
+part of a result is free, such as a new id or an estimate, a file of another name states the rest.
 """
 
 from pathlib import Path
 
+from tallyhouse.jobs import JOBS
+
 PACKAGE = Path(__file__).parent
-TERMS = PACKAGE / "terms.sql"
 
 
-def with_terms(query: str) -> str:
-    """A self-contained statement from a query that uses the shared terms."""
-    return f"{TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+def statement_named(name: str, folder: Path = PACKAGE) -> str:
+    """The self-contained statement of ``<name>.sql``, which lies in the folder or below it."""
+    [file] = folder.rglob(f"{name}.sql")
+    terms, query = (path.read_text(encoding="utf-8") for path in (PACKAGE / "terms.sql", file))
+    return f"{terms}SELECT * FROM (\n{query})"
 
 
 def specifications(folder: Path = PACKAGE) -> dict[str, str]:
-    """The statement of every specification in a folder and below it, by job name."""
-    files = sorted(set(folder.rglob("*.sql")) - {TERMS})
-    return {file.stem: with_terms(file.read_text(encoding="utf-8")) for file in files}
+    """The statements that give the whole result of a job, by its name."""
+    names = [file.stem for file in sorted(folder.rglob("*.sql")) if file.stem in JOBS]
+    return {name: statement_named(name, folder) for name in names}

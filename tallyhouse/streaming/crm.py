@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import stack
+from tallyhouse.operators.filters import among_days
 from tallyhouse.plans.crm.links import STATUS, contract_cities
 from tallyhouse.plans.crm.positions import (
     SnapshotCalendar,
@@ -92,7 +93,7 @@ def stream_daily_status_counts(
 
     def take(packages: DataFrame, delivery: int) -> None:
         def add(so_far: DataFrame) -> DataFrame:
-            same_days = F.col("dataposicao").isin(list(SnapshotCalendar.of(packages).days))
+            same_days = among_days("dataposicao", SnapshotCalendar.of(packages).days)
             earlier = counted.read(f"{_COUNTED}, delivery bigint").where(
                 same_days & (F.col("delivery") < delivery)
             )

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.errors import LayoutError
 from tallyhouse.session import setting
 from tallyhouse.sources import storage
 from tallyhouse.sources.schemas import SCHEMAS, ddl, stored_names
@@ -55,6 +56,13 @@ def drain(
 def fold(
     table: VersionedTable, schema: str, delivery: int, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Publish ``merge(table so far)`` as the delivery's version, unless a replay finds it there."""
-    stored = table.read(schema)
-    return stored if table.is_published(delivery) else table.publish(merge(stored), delivery)
+    """Publish ``merge(table so far)`` as the delivery's version, unless a replay finds it there.
+
+    A table and a checkpoint that are out of step, because one of them was lost, are an error.
+    """
+    latest, stored = table.latest_version(), table.read(schema)
+    if latest == delivery:
+        return stored
+    if delivery != (0 if latest is None else latest + 1):
+        raise LayoutError(f"{table.path} is at version {latest}, but its stream is at {delivery}")
+    return table.publish(merge(stored))

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.running import running_totals
 from tallyhouse.plans.ledger.entries import booked, resolve, typed
 from tallyhouse.plans.ledger.fact import FACT_COLUMNS, FACT_TYPES, keyed_entries
@@ -130,7 +130,7 @@ def add_spending(so_far: DataFrame, entries: DataFrame, allowances: DataFrame) -
     running = running_totals(timeline, keys, ["recebido_em"], spent=F.col("spent"))
     crossed = F.min(F.when(F.col("running_spent") > F.col("allowance"), F.col("recebido_em")))
     return (
-        lookup_join(running, allowances, keys)
+        running.join(broadcast_if_small(allowances), keys, "left")
         .groupBy(*keys)
         .agg(
             total("spent").alias("spent"),

@@ -153,7 +153,7 @@ def awkward_company(seed: int = 7) -> dict[str, list[tuple]]:
 
     codes = (100, 100, 100, 200, 300, 400, 500, 600, 700, 999)
     contract_ids = [-65, -1, 0, 63, 64, 2**40, *range(1, 30)]
-    snapshots = ["2021-12-31", "2025-05-31", "2025-06-15", "2025-06-30", "2025-10-31"]
+    snapshots = ["0205-03-04", "2021-12-31", "2025-05-31", "2025-06-15", "2025-06-30", "2025-10-31"]
     snapshots += ["2025-11-30", "2025-12-29", "2025-12-31"]
     statuses = [*[ACTIVE] * 12, *rules.STATUSES, "conectado/ativo", "Em Migração", ""]
     return {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import MAX_BYTES_SETTING
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.specs import with_terms
+from tallyhouse.specs import statement_named
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -49,9 +49,13 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def ask(source: str, query: str) -> list[tuple]:
-    """The rows of a DuckDB query that may use the specifications' shared terms."""
-    return [tuple(row.values()) for row in run_sql(source, with_terms(query)).to_pylist()]
+def ask(source: str, name: str) -> list[tuple]:
+    """The rows of one of the package's SQL statements."""
+    return [tuple(row.values()) for row in run_sql(source, statement_named(name)).to_pylist()]
+
+
+def assert_matches(frame: DataFrame, source: str, name: str) -> None:
+    assert_same_table(frame.toArrow(), run_sql(source, statement_named(name)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import rules
@@ -16,54 +17,11 @@ from tests.samples import COMPANY, entry
 from tests.support import ask, bag, rows
 from tests.workbook_builder import workbook
 
-MERGED_LABELS = """
-SELECT dimensao, label, id_membro FROM members WHERE dimensao NOT IN ('cidade', 'regional')
-UNION ALL
-SELECT *, NULL FROM (
-    SELECT unnest(['conta', 'item', 'detalhe', 'natureza']),
-        unnest([upper(conta), item, detalhe, natureza]) AS label FROM ledger
-    EXCEPT SELECT dimensao, label FROM members
-) WHERE label <> ''
-"""
-
-MERGED_PLACES = """
-WITH crm AS (
-    SELECT dimensao, id AS id_crm, tidy, folded FROM (
-        SELECT 'cidade' AS dimensao, id, nomedacidade AS name FROM cidade
-        UNION ALL SELECT 'regional', id, descricao FROM regional
-    ) JOIN forms ON text = coalesce(name, '')
-)
-SELECT dimensao, id_crm, id_membro,
-    CASE WHEN id_membro IS NULL THEN 'inserted'
-        WHEN tidy <> '' AND crm.folded <> members.folded THEN 'updated' ELSE 'kept' END AS outcome,
-    if(outcome = 'kept', nome, tidy)
-FROM members FULL JOIN crm USING (dimensao, id_crm) WHERE dimensao IN ('cidade', 'regional')
-"""
-
-MERGED_BRIDGE = """
-WITH assigned AS (
-    SELECT city.id AS id_cidade, region.id AS id_regional
-    FROM (
-        SELECT c.id, min(r.id) AS region_id
-        FROM cidade c JOIN regional r ON codigo_regional = codigo
-        GROUP BY ALL HAVING count(*) = 1
-    ) crm
-    JOIN warehouse_ids city ON city.dimensao = 'cidade' AND city.id_crm = crm.id
-    JOIN warehouse_ids region ON region.dimensao = 'regional' AND region.id_crm = region_id
-    EXCEPT SELECT id_cidade, id_regional FROM current_versions
-)
-SELECT id_regcid, id_cidade, id_regional, if(closes, DATE '2025-12-31', vigente_ate),
-    if(closes, false, flag_atual), if(closes, 'closed', 'kept')
-FROM (
-    SELECT *, flag_atual AND id_cidade IN (SELECT id_cidade FROM assigned) AS closes
-    FROM dim_regional_cidade
-)
-UNION ALL SELECT NULL, *, NULL, true, 'opened' FROM assigned
-"""
-
-
-def assert_ids_are_stable(merge, spark, source, warehouse, first, id_column, highest):
+
+def assert_ids_are_stable(merge, spark, source, warehouse, first, table):
     """Old ids stay, new ones are distinct and higher, and a second merge changes nothing."""
+    existing = pq.read_table(f"{source}/{table}.parquet")
+    id_column, highest = existing.column_names[0], max(existing[0].to_pylist())
     ids = rows(first, "previous_id", id_column)
     added = [new for old, new in ids if old is None]
     assert all(old == new for old, new in ids if old is not None)
@@ -76,31 +34,28 @@ def assert_ids_are_stable(merge, spark, source, warehouse, first, id_column, hig
 
 def test_label_merge(spark, awkward_source, warehouse):
     merged = label_dimension_upsert(spark, awkward_source, warehouse)
-    assert bag(merged.drop("id_membro")) == Counter(ask(awkward_source, MERGED_LABELS))
-    [(highest,)] = ask(awkward_source, "SELECT max(id_membro) FROM dim_membros")
+    assert bag(merged.drop("id_membro")) == Counter(ask(awkward_source, "merged_labels"))
     assert_ids_are_stable(
-        label_dimension_upsert, spark, awkward_source, warehouse, merged, "id_membro", highest
+        label_dimension_upsert, spark, awkward_source, warehouse, merged, "dim_membros"
     )
 
 
 def test_geography_merge(spark, awkward_source, warehouse):
     merged = geography_dimension_upsert(spark, awkward_source, warehouse)
     found = merged.select("dimensao", "id_crm", "previous_id", "outcome", "nome")
-    assert bag(found) == Counter(ask(awkward_source, MERGED_PLACES))
-    [(highest,)] = ask(awkward_source, "SELECT max(id_membro) FROM dim_membros")
+    assert bag(found) == Counter(ask(awkward_source, "merged_places"))
     assert_ids_are_stable(
-        geography_dimension_upsert, spark, awkward_source, warehouse, merged, "id_membro", highest
+        geography_dimension_upsert, spark, awkward_source, warehouse, merged, "dim_membros"
     )
 
 
 def test_bridge_merge(spark, data_dir, warehouse):
     source = data_dir / "sf0.001"
     merged = bridge_version_merge(spark, source, warehouse)
-    assert bag(merged.drop("id_regcid", "vigente_de")) == Counter(ask(source, MERGED_BRIDGE))
+    assert bag(merged.drop("id_regcid", "vigente_de")) == Counter(ask(source, "merged_bridge"))
     assert merged.where("outcome = 'opened' AND vigente_de != '2026-01-01'").count() == 0
-    [(highest,)] = ask(source, "SELECT max(id_regcid) FROM dim_regional_cidade")
     assert_ids_are_stable(
-        bridge_version_merge, spark, source, warehouse, merged, "id_regcid", highest
+        bridge_version_merge, spark, source, warehouse, merged, "dim_regional_cidade"
     )
 
 

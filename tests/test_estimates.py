@@ -5,30 +5,10 @@ from bisect import bisect_left, bisect_right
 from tallyhouse.plans.reports import estimates
 from tests.support import ask, rows
 
-EXACT_CUSTOMERS = """
-SELECT scope || '_' || period, date_trunc(period, mes)::DATE,
-    if(scope = 'city', codigodacidade, NULL), count(*), count(DISTINCT (codigodacidade, cliente))
-FROM (
-    SELECT *, unnest(['city', 'city', 'all', 'all']) AS scope,
-        unnest(['month', 'year', 'month', 'year']) AS period
-    FROM billable WHERE codigodacidade IS NOT NULL AND cliente IS NOT NULL
-)
-GROUP BY ALL ORDER BY ALL
-"""
-
-SORTED_AMOUNTS = """
-SELECT mes, coalesce(kind, 'CPF'), list(valordocumento ORDER BY valordocumento)
-FROM billable LEFT JOIN (
-    SELECT cidade AS codigodacidade, codigocliente AS cliente, min(tipo_documento) AS kind
-    FROM typed_customers GROUP BY ALL
-) USING (codigodacidade, cliente)
-WHERE valordocumento IS NOT NULL GROUP BY ALL ORDER BY ALL
-"""
-
 
 def test_few_customers_are_counted_exactly(spark, awkward_source):
     estimated = estimates.approx_billed_customers(spark, awkward_source)
-    assert rows(estimated) == ask(awkward_source, EXACT_CUSTOMERS)
+    assert rows(estimated) == ask(awkward_source, "exact_billed_customers")
 
 
 def test_many_customers_are_estimated_closely_whatever_their_invoices(spark):
@@ -52,7 +32,8 @@ def test_many_customers_are_estimated_closely_whatever_their_invoices(spark):
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir, awkward_source):
     for source in (data_dir / "sf0.1", awkward_source):
         found = rows(estimates.approx_invoice_quantiles(spark, source))
-        for row, (month, kind, amounts) in zip(found, ask(source, SORTED_AMOUNTS), strict=True):
+        exact = ask(source, "sorted_invoice_amounts")
+        for row, (month, kind, amounts) in zip(found, exact, strict=True):
             size = len(amounts)
             assert row[:5] == (month, kind, size, amounts[0], amounts[-1])
             for value, share in zip(row[5:], estimates.QUANTILES.values()):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import LayoutError
 from tallyhouse.operators.columns import literal_table
-from tallyhouse.operators.filters import in_month
+from tallyhouse.operators.filters import in_months
 from tallyhouse.plans import refresh
 from tallyhouse.plans.crm import customers, facts, revenue
 from tallyhouse.plans.dimensions.members import geography_dimension_upsert
@@ -90,7 +90,7 @@ def test_period_filters_reach_the_scan(spark, source):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     workspace = Workspace(session, source())
-    invoices = workspace.read("docreceber").where(in_month("d_datafaturamento", "2025-12-15"))
+    invoices = workspace.read("docreceber").where(in_months("d_datafaturamento", ["2025-12-15"]))
     plan = physical_plan(revenue.extract(invoices, workspace))
     assert "LessThan(d_datafaturamento,2026-01-01)" in plan
     packages = workspace.read("pacotesdiarios").where(F.col("dataposicao") == date(2025, 12, 31))

@@ -1,33 +1,18 @@
-"""Recursions against plain Python, and learned models on months that they have not seen."""
+"""Stored model states, and learned models on months that they have not seen."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 from pathlib import Path
-from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.plans.forecasting import pooled, training
-from tallyhouse.plans.forecasting.contract_base import STATES, contract_base_projection
 from tallyhouse.plans.forecasting.smoothing import statement_smoothing_forecast
 from tallyhouse.plans.forecasting.trend import statement_trend_forecast
-from tests.support import ask, rows
-
-CITY_SERIES = """
-SELECT id_item, id_cidade, list(valor::DOUBLE ORDER BY t) FROM city_series GROUP BY ALL
-"""
-REGION_MONTHS = "SELECT id_item, id_regional, mes, sum(valor) FROM booked GROUP BY ALL"
-MONTHLY_MOVES = """
-SELECT a.situacao, coalesce(b.situacao, 'gone') FROM monthly_steps s
-JOIN positions a ON a.data = s.previous_day
-LEFT JOIN positions b ON b.data = s.data AND b.idcontrato = a.idcontrato
-"""
-LAST_POSITIONS = """
-SELECT k.cidade, situacao FROM positions LEFT JOIN contratos k ON k.id = idcontrato
-WHERE data = (SELECT max(data) FROM snapshot_days)
-"""
+from tests.samples import entry
+from tests.support import assert_matches, rows
 
 
 def by_key(frame) -> dict:
@@ -39,46 +24,22 @@ def error_ratios(forecasts, *by) -> list[float]:
     return [row[-1] for row in forecasts.groupBy(*by).agg(ratio).collect()]
 
 
-def smoothed(values):
-    level = mean(values[:12])
-    trend, seasons = (mean(values[12:24]) - level) / 12, [value - level for value in values[:12]]
-    for index, value in enumerate(values[12:]):
-        earlier, season = level, seasons[index % 12]
-        level = 0.3 * (value - season) + 0.7 * (earlier + trend)
-        trend = 0.05 * (level - earlier) + 0.95 * trend
-        seasons[index % 12] = 0.2 * (value - level) + 0.8 * season
-    return [level + ahead * trend + seasons[ahead - 1] for ahead in range(1, 13)]
-
-
-def test_smoothing_follows_the_recursion_and_can_be_resumed(spark, awkward_source, warehouse):
-    expected = {
-        (item, city, date(2026, month, 1)): forecast
-        for item, city, values in ask(awkward_source, CITY_SERIES)
-        for month, forecast in enumerate(smoothed(values), 1)
-    }
-    assert by_key(statement_smoothing_forecast(spark, awkward_source)) == pytest.approx(expected)
-
+def test_smoothing_continues_from_a_stored_state(spark, awkward_source, warehouse):
     statement_smoothing_forecast(spark, awkward_source, warehouse, cutoff="2024-02-01")
     resumed = statement_smoothing_forecast(
         spark, awkward_source, warehouse, resume_from="2024-02-01"
     )
-    assert by_key(resumed) == pytest.approx(expected)
+    assert_matches(resumed, awkward_source, "statement_smoothing_forecast")
 
 
-def test_contract_projection_applies_the_pooled_moves(spark, awkward_source):
-    moves = defaultdict(Counter)
-    for origin, destination in ask(awkward_source, MONTHLY_MOVES):
-        moves[origin][destination] += 1
-    base, expected = Counter(ask(awkward_source, LAST_POSITIONS)), {}
-    for ahead in range(1, 13):
-        later = {(city, state): 0.0 for city, _ in base for state in STATES}
-        for (city, origin), contracts in base.items():
-            leaving = moves[origin] or Counter([origin])
-            for destination, count in leaving.items():
-                later[city, destination] += contracts * count / leaving.total()
-        expected |= {(city, ahead, state): value for (city, state), value in later.items()}
-        base = later
-    assert by_key(contract_base_projection(spark, awkward_source)) == pytest.approx(expected)
+def test_trend_is_stored_under_its_cutoff_and_ignores_later_months(spark, source, warehouse):
+    rising = [entry(day=f"{2022 + t // 12}-{t % 12 + 1:02d}-15", amount=str(t)) for t in range(15)]
+    folder = source(lancamentos=[*rising, entry(day="2023-04-01", amount="999")])
+    statement_trend_forecast(spark, folder, warehouse, cutoff="2023-03-31", horizon=2)
+    stored = spark.read.parquet(f"{warehouse}/forecasts/trend").select("cutoff", "mes", "forecast")
+    cutoff = date(2023, 3, 1)
+    expected = {(cutoff, date(2023, 4, 1)): 15, (cutoff, date(2023, 5, 1)): 16}
+    assert by_key(stored) == pytest.approx(expected)
 
 
 def test_too_short_a_history_is_refused(spark, source):
@@ -94,7 +55,7 @@ def test_pooled_model_learns_the_shape_from_nothing_after_its_cutoff(spark):
         series = [(size, 0, [value(size, t) for t in range(36)] + future) for size in (-50, 0, 300)]
         series.append((7, 40, [0.0] * 36 + future))
         table = literal_table(spark, series, "size int, since int, values array<double>")
-        model = pooled.fit(table, ["size"], F.lit(0), 36)
+        model = pooled.fit(table.withColumn("line", F.lit(1)), ["size"], "line", 36)
         return dict(model.select("size", pooled.forecast_at(F.lit(47))).collect())
 
     learned = forecasts([0.0] * 12)
@@ -106,15 +67,9 @@ def test_retrained_versions_beat_last_year_and_are_all_kept(spark, data_dir, war
     source = data_dir / "sf0.01"
     forecasts = training.statement_model_retrain(spark, source, warehouse)
     assert [ratio < 0.95 for ratio in error_ratios(forecasts, "cutoff")] == [True, True]
+    assert_matches(forecasts.drop("forecast"), source, "statement_actuals_and_baselines")
 
-    actuals = {tuple(key): total for *key, total in ask(source, REGION_MONTHS)}
     found = rows(forecasts)
-    for _, item, region, month, actual, baseline, _ in found:
-        assert actual == actuals.get((item, region, month), 0)
-        assert baseline == actuals.get((item, region, month.replace(year=month.year - 1)), 0)
-    for cutoff, size in Counter(row[0] for row in found).items():
-        assert size == 6 * len({k[:2] for k in actuals if None not in k and k[2] <= cutoff})
-
     again = training.statement_model_retrain(spark, source, warehouse, cutoffs=["2025-06-30"])
     assert rows(again) == [row for row in found if row[0] == date(2025, 6, 1)]
     assert len(list(Path(warehouse, "models/statement").glob("cutoff=*"))) == 2
@@ -135,15 +90,18 @@ def test_coherent_forecast_adds_up_at_every_level(spark, data_dir):
     assert found == pytest.approx(dict(expected), abs=0.001)
 
 
-def test_city_revenue_model_beats_the_yearly_mean(spark, data_dir, awkward_source):
+def test_city_revenue_model_beats_the_yearly_mean(spark, data_dir):
     assert error_ratios(training.city_revenue_forecast(spark, data_dir / "sf0.1"))[0] < 0.8
 
-    sums = "SELECT codigodacidade, mes, coalesce(sum(valordocumento), 0) FROM billable GROUP BY ALL"
-    billed = {(city, month): total for city, month, total in ask(awkward_source, sums)}
-    for city, month, actual, baseline, forecast in rows(
-        training.city_revenue_forecast(spark, awkward_source)
-    ):
-        year = [v for (c, m), v in billed.items() if c == city and "2024-07" <= str(m) < "2025-07"]
-        assert actual == billed.get((city, month), 0)
-        assert baseline == pytest.approx(float(sum(year)) / 12)
-        assert abs(forecast) < 1e6
+
+@pytest.mark.parametrize(
+    ("job", "known_part"),
+    [
+        (training.statement_model_retrain, "statement_actuals_and_baselines"),
+        (training.city_revenue_forecast, "city_revenue_actuals_and_baselines"),
+    ],
+)
+def test_sparse_and_erratic_series_all_get_finite_forecasts(spark, awkward_source, job, known_part):
+    forecasts = job(spark, awkward_source)
+    assert_matches(forecasts.drop("forecast"), awkward_source, known_part)
+    assert all(abs(forecast) < 1e6 for (forecast,) in rows(forecasts, "forecast"))

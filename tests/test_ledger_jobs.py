@@ -52,6 +52,21 @@ def test_entries_are_keyed_without_a_shuffle_from_only_the_cells_needed(spark, s
     assert "Exchange hashpartitioning" not in plan and "observacao" not in plan
 
 
+def test_too_many_spellings_are_resolved_row_by_row_and_still_not_shuffled(
+    spark, awkward_source, monkeypatch
+):
+    def resolved():
+        entries = booked_entries(Workspace(spark, awkward_source), "id_item", "id_regional")
+        return entries.select("arquivo", "linha", "id_item", "id_regional")
+
+    expected = rows(resolved())
+    monkeypatch.setattr("tallyhouse.operators.glossary.fits_broadcast", lambda _: False)
+    row_by_row = resolved()
+    assert rows(row_by_row) == expected
+    plan = physical_plan(row_by_row)
+    assert "SortMergeJoin" not in plan and "observacao" not in plan
+
+
 def test_cleaning_warns_if_no_date_can_be_read(spark, source, warehouse, caplog):
     ledger_clean(spark, source(), warehouse)
     cleaned = ledger_clean(spark, source(lancamentos=[entry(day="mar/25")]), warehouse)

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaError, ValidationError
-from tallyhouse.operators import checks, columns, history, idsets, joins, merge, running
+from tallyhouse.operators import checks, columns, filters, history, idsets, joins, merge, running
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tests.support import bag, physical_plan, rows, without_broadcasts
@@ -38,6 +38,14 @@ def test_lenient_cast_defaults_where_strict_cast_fails(spark):
         columns.strict_cast(texts, {"n": "bigint"}, "texts").collect()
 
 
+def test_month_filter_joins_neighbouring_months_and_skips_gaps(spark):
+    days = [date(2025, 10, 30) + timedelta(days=n) for n in range(160)]
+    table = literal_table(spark, zip([*days, None]), "day date")
+    chosen = filters.in_months("day", ["2026-03-31", "2025-12-15", "2026-01-01"])
+    assert rows(table.where(chosen)) == [(day,) for day in days if day.month in (12, 1, 3)]
+    assert table.where(filters.in_months("day", [])).count() == 0
+
+
 def test_validation_names_the_broken_rules(spark):
     facts = literal_table(spark, [(1, "CPF"), (None, "CPF"), (2, None)], "id int, kind string")
     assert checks.validate(facts.where("id = 1"), "facts", ["id"], {"kind": ["CPF"]}) == 1

@@ -1,11 +1,12 @@
 """Every job against its SQL specification, and on no data at all."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.specs import specifications
+from tallyhouse.specs import PACKAGE, specifications
 from tests.support import (
     assert_same_table,
     physical_plan,
@@ -54,8 +55,11 @@ def on_empty(request, spark, empty_source):
     return _run_selected(request, "test_empty_tables", spark, empty_source)
 
 
-def test_every_specification_belongs_to_a_job():
+def test_no_statement_goes_untested():
+    tests = "".join(file.read_text("utf-8") for file in Path(__file__).parent.glob("test_*.py"))
+    others = {file.stem for file in PACKAGE.glob("plans/**/*.sql")} - set(SPECIFICATIONS)
     assert set(SPECIFICATIONS) <= set(TABLE_JOBS)
+    assert [name for name in others if f'"{name}"' not in tests] == []
 
 
 @pytest.mark.parametrize("name", SPECIFICATIONS)

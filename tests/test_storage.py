@@ -63,6 +63,12 @@ def test_append_doubles_a_period_and_replace_does_not(spark, warehouse):
     assert data_files(table.partition(2025, 1).path) == january
 
 
+def test_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
+    spark.range(5).write.parquet(f"{warehouse}/_temporary/0/task_202601010000_0001_m_000000")
+    Table(spark, warehouse).append(spark.range(1))
+    assert spark.read.parquet(warehouse).count() == 1
+
+
 @pytest.mark.parametrize("layout", [(), ("other",), ("year", "other")])
 def test_target_partitioned_otherwise_is_refused(spark, warehouse, layout):
     some = literal_table(spark, [(2025, 1, "a")], "year int, other int, v string")

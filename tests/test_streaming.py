@@ -8,8 +8,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.errors import LayoutError
 from tallyhouse.sources.tables import Journal, VersionedTable
 from tallyhouse.streaming import crm, ledger
+from tallyhouse.streaming.deliveries import fold
 from tests.samples import ACTIVE, CANCELLED, COMPANY, PAUSED, entry, invoice, package, write_table
 from tests.support import data_files, rows
 from tests.workbook_builder import HEADER, workbook
@@ -54,6 +56,16 @@ def stop_after(monkeypatch):
     return run
 
 
+def test_table_out_of_step_with_its_stream_is_an_error(spark, warehouse):
+    table = VersionedTable(spark, warehouse)
+    for delivery in (0, 1, 1):
+        fold(table, "id bigint", delivery, lambda so_far: so_far.union(spark.range(1)))
+    assert table.read("id bigint").count() == 2
+    for delivery in (0, 3):
+        with pytest.raises(LayoutError):
+            fold(table, "id bigint", delivery, lambda so_far: so_far)
+
+
 def test_each_ledger_file_is_staged_once(spark, source, warehouse, inbox, deliver, stop_after):
     folder = source()
 
