@@ -25,7 +25,6 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     Database | str: {"metavar": "NAME"},
-    Database | str | None: {"metavar": "NAME"},
     Day: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Day | None: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Sequence[Day]: {"type": as_day, "metavar": "yyyy-MM-dd", "nargs": "+"},

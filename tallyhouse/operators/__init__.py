@@ -1 +1 @@
-"""DataFrame operators that know nothing about the warehouse's own tables."""
+"""DataFrame operators that the jobs share. They hold no business rules."""

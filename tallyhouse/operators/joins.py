@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Session setting for the largest stored size that is broadcast; -1 never broadcasts.
 MAX_BYTES_SETTING = "spark.tallyhouse.broadcast.maxBytes"
 MAX_BROADCAST_BYTES = 64 << 20
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 # Tables stored in fewer bytes than this are broadcast without counting their rows.
 UNCOUNTED_BYTES = 1 << 20
 
@@ -25,8 +25,14 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is small enough, in stored bytes and in rows, to copy to every executor."""
-    limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    """Whether a table is small enough, in stored bytes and in rows, to copy to every executor.
+
+    Where the session has turned off Spark's own broadcasts, only tiny tables are by default.
+    """
+    settings = rows.sparkSession.conf
+    is_discouraged = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = UNCOUNTED_BYTES if is_discouraged else MAX_BROADCAST_BYTES
+    limit = int(settings.get(MAX_BYTES_SETTING, str(default)))
     size = stored_bytes(rows)
     return size <= limit and (size <= UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
 

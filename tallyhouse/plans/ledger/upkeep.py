@@ -85,8 +85,8 @@ def ledger_entry_upsert(
 
 
 def _stored_entries(entries: DataFrame) -> DataFrame:
-    """Booked entries, rebalanced so that small months are gathered and large ones split."""
-    return booked(entries).drop("data_lancamento", "total_re").hint("rebalance", "mes")
+    """Booked entries. They arrive month by month, so storing them by month needs no shuffle."""
+    return booked(entries).drop("data_lancamento", "total_re")
 
 
 def reload_months(entries: DataFrame, table: Table, months: Sequence[date]) -> None:
@@ -119,8 +119,10 @@ def ledger_period_reload(
     months = [add_months(first, step) for step in range(months_between(first, last) + 1)]
 
     seed = _stored_entries(entries.where(before("recebido_em", as_day(seed_before))))
-    if not table.has_files():
+    journal = workspace.journal("lancamentos")
+    if journal.get("seeded") is None:
         table.replace_partitions(seed)
+        journal.record("seeded", received_before=seed_before)
     earlier = table.read(seed.schema).groupBy("mes").agg(F.count("*").alias("entries_before"))
     earlier = materialize(earlier)
     for _ in range(passes):

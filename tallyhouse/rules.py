@@ -54,18 +54,18 @@ CITY_ALIASES = {
     "ITAJUBA REGIONAL": "ITAJUBA",
     "ITAUNA REGIONAL": "ITAUNA",
     "LAVRAS REGIONAL": "LAVRAS",
-    "MONTES CLAROS REGIONAL": "MONTES CLAROS",
     "PASSOS REGIONAL": "PASSOS",
+    "UNAI REGIONAL": "UNAI",
+    "VARGINHA REGIONAL": "VARGINHA",
+    "MONTES CLAROS REGIONAL": "MONTES CLAROS",
     "SAO PAULO": "TAUBATE",
     "SAO PAULO REGIONAL": "TAUBATE",
     "SAPUCAI MIRIM": "SAPUCAI-MIRIM",
-    "UNAI REGIONAL": "UNAI",
-    "VARGINHA REGIONAL": "VARGINHA",
 }
 
 # Ledger cities known to be outside the warehouse. While they match no city, their entries
 # are dropped instead of blocking the load.
-OUT_OF_SCOPE_CITIES = ("AXIS TELECOM", "CAXAMBU", "CONGONHAL", "SAO TOME DAS LETRAS")
+OUT_OF_SCOPE_CITIES = ("CONGONHAL", "SAO TOME DAS LETRAS", "CAXAMBU", "AXIS TELECOM")
 
 # Parts of a name that mark internal customers and test cities in the CRM.
 INTERNAL_CUSTOMER_MARKS = ("MASTER", "RBC")

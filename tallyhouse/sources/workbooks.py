@@ -4,7 +4,6 @@ A workbook is a zip archive and cannot be split, but the format limits a sheet t
 million rows, which bounds what one task holds at a time.
 """
 
-import logging
 import re
 import sys
 from collections.abc import Iterator
@@ -19,8 +18,6 @@ from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.joins import stored_bytes
 from tallyhouse.sources import storage, xlsx
 
-log = logging.getLogger(__name__)
-
 # The decoder travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,7 +63,7 @@ def named_files(binary_files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's file sources pass over: empty ones, ``_*`` and ``.*``."""
     files, path = storage.arrow_file_system(spark, folder)
     overlooked = [
@@ -76,8 +73,6 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
         and (file.size == 0 or storage.is_hidden(file.base_name))
         and file.extension != "crc"
     ]
-    if not overlooked:
-        return None
 
     @F.udf("binary", useArrow=True)
     def fetch(name: str) -> bytes:
@@ -93,8 +88,7 @@ def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Every file directly in a folder, as ``arquivo`` (its name) and ``conteudo`` (its bytes)."""
     storage.require(spark, folder, "the inbox")
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files, overlooked = named_files(listed, folder), overlooked_files(spark, folder)
-    return files if overlooked is None else files.union(overlooked)
+    return named_files(listed, folder).union(overlooked_files(spark, folder))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Incremental jobs on the ledger."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,6 @@ _STAGED_FACT = f"arquivo string, linha bigint, {ddl(FACT_TYPES)}, resolved boole
 _FILE_TOTALS = f"arquivo string, mes date, entries bigint, without_amount bigint, valor {TOTAL}"
 _SPENDING = f"mes date, id_item bigint, spent {TOTAL}, exceeded_at timestamp_ntz, is_news boolean"
 
-# The files that a stream never sees are staged as a delivery of their own.
-_OVERLOOKED = -1
-
 
 def stream_ledger_load(
     spark: SparkSession,
@@ -95,16 +93,26 @@ def stream_workbook_inbox(
     intake = workspace.table("reports/inbox_intake", "delivery")
     totals = workspace.table("reports/inbox_totals", "delivery")
 
-    def take(files: DataFrame, delivery: int) -> None:
+    def overlooked(delivery: int) -> DataFrame:
+        recorded = intake.read("arquivo string, delivery bigint").where(f"delivery != {delivery}")
+        return workbooks.overlooked_files(spark, inbox).join(recorded, "arquivo", "left_anti")
+
+    def stage(files: DataFrame, delivery: int) -> None:
         staged = stage_workbooks(files, staging.partition(delivery), intake.partition(delivery))
         totals.partition(delivery).replace(file_totals(staged))
 
+    def take(files: DataFrame, delivery: int) -> None:
+        stage(files.union(overlooked(delivery)), delivery)
+
     reader = watch(spark, inbox, files_per_delivery).format("binaryFile")
     arriving = workbooks.named_files(reader.schema(workbooks.BINARY_FILES).load(), inbox)
     drain(arriving, workspace, "workbook_inbox", take)
-    overlooked = workbooks.overlooked_files(spark, inbox)
-    if overlooked is not None:
-        take(overlooked, _OVERLOOKED)
+
+    # Files that the stream cannot see go with a delivery. If they came alone, they make up one
+    # of their own, numbered downwards from -1.
+    extra = next(number for number in count(-1, -1) if not totals.partition(number).has_files())
+    if not (alone := overlooked(extra)).isEmpty():
+        stage(alone, extra)
     return totals.read(_FILE_TOTALS)
 
 

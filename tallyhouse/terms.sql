@@ -50,7 +50,7 @@ read_entries AS (
             WHEN c.folded IN ('SAO PAULO', 'SAO PAULO REGIONAL') THEN 'TAUBATE'
             WHEN c.folded = 'SAPUCAI MIRIM' THEN 'SAPUCAI-MIRIM'
             ELSE regexp_replace(c.folded, '^(BETIM|DIVINOPOLIS|ITAJUBA|ITAUNA|LAVRAS|'
-                || 'MONTES CLAROS|PASSOS|UNAI|VARGINHA) REGIONAL$', '\1')
+                || 'PASSOS|UNAI|VARGINHA|MONTES CLAROS) REGIONAL$', '\1')
         END AS city_name,
         CASE
             WHEN regexp_full_match(data_lancamento, '\d{4}-\d\d-\d\d')
@@ -90,7 +90,7 @@ booked AS (
 ledger_fates AS (
     SELECT *,
         id_cidade IS NULL
-            AND city_name IN ('AXIS TELECOM', 'CAXAMBU', 'CONGONHAL', 'SAO TOME DAS LETRAS')
+            AND city_name IN ('CONGONHAL', 'SAO TOME DAS LETRAS', 'CAXAMBU', 'AXIS TELECOM')
             AS dropped,
         list_count([id_tempo, id_item, id_natureza, id_detalhe, id_conta, id_regcid]) = 6
             AND (total_re IS NULL OR valor IS NOT NULL) AS sound

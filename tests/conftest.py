@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.default.parallelism": "3",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

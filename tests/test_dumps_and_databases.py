@@ -18,11 +18,12 @@ from tallyhouse.plans.databases import (
     crm_database_extract,
     crm_database_mirror,
     crm_facts_database_append,
+    fact_database_append,
 )
 from tallyhouse.plans.ledger.dumps import DUMP_COLUMNS, erp_dump_load
 from tallyhouse.sources import delimited, jdbc
 from tallyhouse.workspace import Workspace
-from tests.samples import COMPANY, invoice, package, write_tables
+from tests.samples import COMPANY, entry, invoice, package, write_tables
 from tests.support import bag, rows
 
 
@@ -124,6 +125,15 @@ def test_from_the_crm_database_to_the_relational_facts(
     assert rows(arrived) == [(20251201, 11, 21, "CPF", 1, 100)]
 
 
+def test_ledger_append_confirms_all_that_the_table_holds(spark, source, warehouse, database):
+    folder = source(lancamentos=[entry(), entry(linha=3, amount=None), entry("bad", amount="?")])
+    fact_database_append(spark, folder, warehouse, database=database, batch_size=1)
+    totals = fact_database_append(spark, folder, warehouse, database=database)
+    assert rows(totals) == [(2025, 20250101, 20260101, 4, 2, 20)]
+    with pytest.raises(MissingInputError, match="database.warehouse.url"):
+        fact_database_append(spark, folder, warehouse)
+
+
 def test_a_stray_key_does_not_unbalance_the_connections(spark, database):
     spark.range(1).union(spark.range(100_000, 102_000)).write.jdbc(database.url, "numbers")
     fetched = jdbc.read_parallel(spark, database, "numbers", "1 = 1", "id", connections=4)

@@ -124,7 +124,7 @@ def test_backfill_stopped_midway_does_not_duplicate(spark, source, warehouse, mo
     assert stored(spark, warehouse, "fato_receita_doc", "id_tempo") == [(20251101,), (20251201,)]
 
 
-def test_reprocessing_replaces_only_the_chosen_months(spark, source, warehouse):
+def test_reprocessing_replaces_only_chosen_months_that_pass(spark, source, warehouse):
     days = ["2025-10-31", "2025-11-30", "2025-12-01"]
     first = [invoice(number, day) for number, day in enumerate(days)]
     facts.revenue_fact_backfill(spark, source(docreceber=first), warehouse)
@@ -133,6 +133,7 @@ def test_reprocessing_replaces_only_the_chosen_months(spark, source, warehouse):
     folder = source(docreceber=[*changed, invoice(9, days[0], city=300)])
     facts.revenue_fact_backfill(spark, folder, warehouse, last_month="2025-11-01", reprocess=True)
     assert stored(spark, warehouse, "fato_receita_doc", "id_tempo", "valor_total") == [
+        (20251001, 100),
         (20251101, 7),
         (20251201, 100),
     ]
@@ -161,11 +162,13 @@ def test_refresh_resumes_after_a_stop_and_is_repeatable(spark, source, warehouse
 
 
 def test_refresh_replaces_a_corrected_workbook_and_keeps_the_others(spark, source, warehouse):
-    entries = [entry("other"), entry("corrected", 2, day="2023-01-01"), entry("corrected", 3)]
+    entries = [entry("corrected", 2, day="2023-01-01"), entry("corrected", 3)]
+    entries += [entry("absent"), entry("spoilt")]
     refresh.warehouse_refresh(spark, source(lancamentos=entries), warehouse)
-    corrected = source(lancamentos=[entry("corrected", amount="7")])
-    refresh.warehouse_refresh(spark, corrected, warehouse)
+    resent = source(lancamentos=[entry("corrected", amount="7"), entry("spoilt", amount="?")])
+    refresh.warehouse_refresh(spark, resent, warehouse)
     assert stored(spark, warehouse, "fato_dre", "arquivo", "ano", "valor") == [
+        ("absent", 2025, 10),
         ("corrected", 2025, 7),
-        ("other", 2025, 10),
+        ("spoilt", 2025, 10),
     ]

@@ -90,20 +90,25 @@ def test_bad_workbooks_are_recorded_and_stop_nothing(spark, source, warehouse, i
     def run():
         return rows(ledger.stream_workbook_inbox(spark, source(), warehouse, inbox=inbox))
 
+    # The workbook and its damaged copies are made up for this test.
     sheet = workbook(HEADER, ["04/03/2025", "D", "1", "x", "2.5"], ["?", "D", "1", "x", "?"])
     (inbox / "a.xlsx").write_bytes(sheet)
     (inbox / "cut.xlsx").write_bytes(sheet[:99])
+    (inbox / "empty.xlsx").write_bytes(b"")
     run()
+    (inbox / "_b.xlsx").write_bytes(sheet)
+    assert len(run()) == 4
     (inbox / "b c.xlsx").write_bytes(sheet)
-    (inbox / "empty.xlsx").write_bytes(b"")
     (inbox / "done").mkdir()
     (inbox / "done/old.xlsx").write_bytes(sheet)
     totals = [(date(2025, 3, 1), 1, 0, Decimal("2.50")), (None, 1, 1, 0)]
-    assert run() == run() == [(name, *row) for name in ("a.xlsx", "b c.xlsx") for row in totals]
+    assert run() == [(name, *row) for name in ("_b.xlsx", "a.xlsx", "b c.xlsx") for row in totals]
 
+    stored = data_files(warehouse)
+    assert len(run()) == 6 and data_files(warehouse) == stored
     unreadable = spark.read.parquet(f"{warehouse}/reports/inbox_intake").where("outcome != 'ok'")
     assert rows(unreadable, "arquivo") == [("cut.xlsx",), ("empty.xlsx",)]
-    assert len(list(inbox.glob("*.xlsx"))) == 4
+    assert len(list(inbox.glob("*.xlsx"))) == 5
 
 
 def test_late_invoice_corrects_its_month_once(spark, source, warehouse, inbox, deliver, stop_after):
