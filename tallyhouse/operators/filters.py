@@ -3,21 +3,15 @@
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.periods import Day, add_months, as_month
 
 
-def between_days(column: str, first: date | None, last: date | None) -> Column:
-    """Dated rows from ``first`` through ``last``; either end may be open."""
-    day = F.col(column)
-    condition = day.isNotNull()
-    if first is not None:
-        condition &= day >= first
-    if last is not None:
-        condition &= day <= last
-    return condition
+def distinct_days(rows: DataFrame, column: str) -> list[date]:
+    """The days that occur, in order, to filter by. The calendar bounds them, not the rows."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
 def among_days(column: str, days: Iterable[date]) -> Column:

@@ -18,7 +18,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import literal_table
-from tallyhouse.operators.filters import among_days
+from tallyhouse.operators.filters import among_days, distinct_days
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.periods import months_between
 from tallyhouse.plans.crm.links import STATUS
@@ -33,8 +33,7 @@ class SnapshotCalendar:
     @classmethod
     def of(cls, packages: DataFrame) -> "SnapshotCalendar":
         """Find the snapshot days, reading only the day column."""
-        days = packages.select("dataposicao").dropna().distinct().collect()
-        return cls(tuple(sorted(day for (day,) in days)))
+        return cls(tuple(distinct_days(packages, "dataposicao")))
 
     @property
     def closing_days(self) -> list[date]:

@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.filters import among_days
+from tallyhouse.operators.filters import among_days, distinct_days
 from tallyhouse.plans.crm.links import STATUS, contract_cities
-from tallyhouse.plans.crm.positions import (
-    SnapshotCalendar,
-    is_active,
-    position_packages,
-    status_name,
-    status_rank,
-)
+from tallyhouse.plans.crm.positions import is_active, position_packages, status_name, status_rank
 from tallyhouse.plans.crm.revenue import REVENUE_KEYS, monthly_revenue
 from tallyhouse.streaming.deliveries import drain, fold, table_stream
 from tallyhouse.workspace import Workspace
@@ -93,7 +87,7 @@ def stream_daily_status_counts(
 
     def take(packages: DataFrame, delivery: int) -> None:
         def add(so_far: DataFrame) -> DataFrame:
-            same_days = among_days("dataposicao", SnapshotCalendar.of(packages).days)
+            same_days = among_days("dataposicao", distinct_days(packages, "dataposicao"))
             earlier = counted.read(f"{_COUNTED}, delivery bigint").where(
                 same_days & (F.col("delivery") < delivery)
             )

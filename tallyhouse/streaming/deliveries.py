@@ -46,11 +46,10 @@ def drain(
         .option("checkpointLocation", f"{workspace.warehouse}/checkpoints/{name}")
         .trigger(availableNow=True)
     )
-    # Spark would list a delivery with one task per file. A query keeps the settings it starts with.
+    # Spark would otherwise list each delivery with one task per file.
     cores = workspace.spark.sparkContext.defaultParallelism
     with setting(workspace.spark, _LISTING_TASKS, cores):
-        query = writer.start()
-    query.awaitTermination()
+        writer.start().awaitTermination()
 
 
 def fold(

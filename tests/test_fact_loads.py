@@ -124,6 +124,19 @@ def test_backfill_stopped_midway_does_not_duplicate(spark, source, warehouse, mo
     assert stored(spark, warehouse, "fato_receita_doc", "id_tempo") == [(20251101,), (20251201,)]
 
 
+def test_restart_skips_the_passes_that_were_completed(spark, source, warehouse, monkeypatch):
+    folder = source(pacotesdiarios=[package(f"2025-12-{day}") for day in (29, 30, 31)])
+    passes = iter([facts.replace_periods, lambda *_: 1 / 0])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(facts, "replace_periods", lambda *arguments: next(passes)(*arguments))
+        facts.customer_fact_backfill(spark, folder, warehouse, days_per_pass=2)
+    first_pass = data_files(f"{warehouse}/fato_clientes")
+    assert len(first_pass) == 2
+
+    assert facts.customer_fact_backfill(spark, folder, warehouse).count() == 3
+    assert len(data_files(f"{warehouse}/fato_clientes") - first_pass) == 1
+
+
 def test_reprocessing_replaces_only_chosen_months_that_pass(spark, source, warehouse):
     days = ["2025-10-31", "2025-11-30", "2025-12-01"]
     first = [invoice(number, day) for number, day in enumerate(days)]

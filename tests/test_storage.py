@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import LayoutError, MissingInputError, SchemaError
+from tallyhouse.errors import LayoutError, MissingInputError, SchemaError, WarehouseError
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.sources import storage
 from tallyhouse.sources.snapshots import SnapshotStore
@@ -51,6 +52,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.inputFiles())
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_append_doubles_a_period_and_replace_does_not(spark, warehouse):
     table = Table(spark, warehouse, ("year", "month"))
     both = literal_table(spark, [(2025, 1, "a"), (2025, 2, "b")], "year int, month int, v string")
