@@ -1,11 +1,36 @@
 """Merging new rows into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast, stored_bytes
+from tallyhouse.sources.storage import materialize
+
 KEY_LANES = 64
+# Updates are a small batch if the table is at least this many times their size.
+SMALL_BATCH_RATIO = 10
+
+
+def upsert(
+    stored: DataFrame,
+    updates: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The table after ``combine(stored rows, updates)`` has given each key its new row.
+
+    A small batch is combined only with the rows that it touches; the rest of the table passes
+    through without a shuffle.
+    """
+    if stored_bytes(updates) * SMALL_BATCH_RATIO <= stored_bytes(stored):
+        keys = materialize(updates.select(key).distinct())
+        if fits_broadcast(keys):
+            touched = stored.join(F.broadcast(keys), key, "left_semi")
+            untouched = stored.join(F.broadcast(keys), key, "left_anti")
+            return combine(touched, updates).unionByName(untouched)
+    return combine(stored, updates)
 
 
 def with_new_ids(

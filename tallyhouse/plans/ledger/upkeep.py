@@ -17,6 +17,7 @@ from tallyhouse.functions.text import tidy
 from tallyhouse.operators.checks import observed, tally
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import among_days, before
+from tallyhouse.operators.merge import upsert
 from tallyhouse.periods import Day, add_months, as_day, as_month, months_between
 from tallyhouse.plans.ledger.entries import booked, booked_entries, is_booked, resolve, typed
 from tallyhouse.sources.storage import materialize
@@ -29,6 +30,18 @@ log = logging.getLogger(__name__)
 _DOCUMENT_VALUES = ("recebido_em", "arquivo", "linha", "conta", "data", "valor")
 
 
+def _latest_of(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    return (
+        stack([stored, entries])
+        .groupBy("documento")
+        .agg(
+            F.max(F.struct(*_DOCUMENT_VALUES)).alias("latest"),
+            F.min("first_received").alias("first_received"),
+        )
+        .select("documento", "latest.*", "first_received")
+    )
+
+
 def merge_documents(entries: DataFrame, core: VersionedTable) -> DataFrame:
     """Merge typed entries into the table of one current row per document, and return it.
 
@@ -41,16 +54,7 @@ def merge_documents(entries: DataFrame, core: VersionedTable) -> DataFrame:
         unmerged=F.count_if(~mergeable),
     )
     rows = candidates.where(mergeable).withColumn("first_received", F.col("recebido_em"))
-    merged = (
-        stack([core.read(rows.schema), rows])
-        .groupBy("documento")
-        .agg(
-            F.max(F.struct(*_DOCUMENT_VALUES)).alias("latest"),
-            F.min("first_received").alias("first_received"),
-        )
-        .select("documento", "latest.*", "first_received")
-    )
-    published = core.publish(merged)
+    published = core.publish(upsert(core.read(rows.schema), rows, "documento", _latest_of))
     log.info(
         "%(unmerged)d of %(rows)d entries could not be merged: no document, day or amount", seen.get
     )

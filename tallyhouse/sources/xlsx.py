@@ -44,6 +44,8 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     value = strings[int(value)]
                 elif kind == "n" and cell.get("s", "0") in date_styles:
                     value = _timestamp(value, from_1904)
+                elif kind == "d":
+                    value = value[:19].replace("T", " ")
                 if value:
                     cells[column] = value
             if cells:

@@ -7,6 +7,7 @@ from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import among_days, distinct_days
+from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.crm.links import STATUS, contract_cities
 from tallyhouse.plans.crm.positions import is_active, position_packages, status_name, status_rank
 from tallyhouse.plans.crm.revenue import REVENUE_KEYS, monthly_revenue
@@ -155,7 +156,10 @@ def stream_contract_state(
     table = workspace.versioned("incremental/contratos")
 
     def take(packages: DataFrame, delivery: int) -> None:
-        fold(table, _CONTRACT_STATE, delivery, lambda state: merge_contract_state(state, packages))
+        def merge(state: DataFrame) -> DataFrame:
+            return upsert(state, packages, "idcontrato", merge_contract_state)
+
+        fold(table, _CONTRACT_STATE, delivery, merge)
 
     stream = table_stream(spark, inbox, "pacotesdiarios", files_per_delivery)
     drain(stream, workspace, "contract_state", take)

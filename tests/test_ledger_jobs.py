@@ -101,6 +101,15 @@ def test_merging_the_same_entries_again_changes_nothing(spark, source, warehouse
     assert rows(upkeep.ledger_entry_upsert(spark, folder, warehouse)) == rows(first)
 
 
+def test_small_batches_merge_into_a_large_table(spark, source, warehouse):
+    many = [entry(linha=n, document=f"D-{n}", received="2024-05-01") for n in range(20_000)]
+    upkeep.ledger_entry_upsert(spark, source(lancamentos=many), warehouse)
+    batch = [entry(document="D-7", amount="1"), entry(document="new"), entry(document=None)]
+    merged = upkeep.ledger_entry_upsert(spark, source(lancamentos=batch), warehouse)
+    totals = rows(merged.groupBy("outcome").sum("valor"))
+    assert totals == [("inserted", 10), ("kept", 199_990), ("updated", 1)]
+
+
 def test_reload_replaces_chosen_months_whole_and_no_others(spark, source, warehouse):
     def month_of(number, count):
         return [entry(f"m{number}", row, day=f"2025-0{number}-10") for row in range(count)]

@@ -77,6 +77,13 @@ def test_lookup_with_too_many_rows_is_not_broadcast(spark):
     assert not joins.fits_broadcast(spark.range(joins.MAX_BROADCAST_ROWS + 1))
 
 
+def test_session_without_spark_broadcasts_only_broadcasts_tiny_tables(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert joins.fits_broadcast(spark.range(500_000)) and joins.fits_broadcast(session.range(500))
+    assert not joins.fits_broadcast(session.range(500_000))
+
+
 def test_id_sets_round_trip_and_intersect(spark, dice):
     ids = [dice.randint(-200, 200) for _ in range(500)] + [-(2**63), 2**63 - 1, None]
     table = literal_table(spark, zip(ids), "id bigint")
@@ -171,6 +178,18 @@ def test_new_ids_are_distinct_high_and_independent_of_partitioning(spark):
     assert once == again and len(keys) == 500 and min(keys) > 999
 
 
+@pytest.mark.parametrize(("size", "passes_through"), [(5, False), (5000, True)])
+def test_upsert_of_a_small_batch_bypasses_untouched_rows(spark, size, passes_through):
+    def add(stored, updates):
+        return stored.union(updates).groupBy("id").agg(F.sum("n").alias("n"))
+
+    stored = spark.range(size).selectExpr("id", "1L AS n")
+    updates = literal_table(spark, [(1, 5), (1, 5), (-1, 7)], "id bigint, n bigint")
+    merged = merge.upsert(stored, updates, "id", add)
+    assert dict(merged.collect()) == dict.fromkeys(range(size), 1) | {1: 11, -1: 7}
+    assert ("LeftAnti" in physical_plan(merged)) == passes_through
+
+
 def test_changed_partitions_notice_changed_missing_and_repeated_rows(spark):
     stored = literal_table(spark, [(1, 5), (2, 5), (3, 5), (4, 5)], "part int, v int")
     incoming = literal_table(spark, [(1, 5), (2, 6), (4, 5), (4, 5), (5, 5)], "part int, v int")

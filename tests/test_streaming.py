@@ -157,6 +157,14 @@ def test_position_in_pieces_adds_up_and_older_days_never_win(
     assert rows(state) == [(1, first, last, CANCELLED, 20, last_active)]
 
 
+def test_small_delivery_changes_only_its_contracts(spark, source, warehouse, inbox, deliver):
+    deliver("pacotesdiarios", *[package(contract=number) for number in range(20_000)])
+    crm.stream_contract_state(spark, source(), warehouse, inbox=inbox)
+    deliver("pacotesdiarios", package(contract=7), package(contract=-1), package(contract=None))
+    state = crm.stream_contract_state(spark, source(), warehouse, inbox=inbox)
+    assert rows(state.groupBy("valor").count()) == [(10, 20_000), (20, 1)]
+
+
 def test_budget_alert_is_raised_once_and_outlasts_a_reversal(
     spark, source, warehouse, inbox, deliver, stop_after
 ):

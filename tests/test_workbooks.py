@@ -58,6 +58,7 @@ def archived(files: dict[str, bytes]) -> list[tuple]:
         (number("59", build.DATE), "1900-02-28 00:00:00"),
         (number("61", build.DATE), "1900-03-01 00:00:00"),
         (number("1E+30", build.DATE), "1E+30"),
+        (Cell("<v>2025-03-04T10:30:00.000Z</v>", 't="d"'), "2025-03-04 10:30:00"),
         (Cell("<f>1+2</f><v>3</v>"), "3"),
         (Cell('<f>"a"</f><v>a</v>', 't="str" s="1"'), "a"),
     ],
