@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import flag_contamination
-from tallyhouse.llm.frames import or_empty
+from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.frames import or_empty, words
 from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.quality import assess_quality
+from tallyhouse.llm.repeated_phrases import remove_repeated_phrases
+from tallyhouse.llm.secret_scan import KINDS, fit_secret_model, pattern_findings, scan_secrets
 from tallyhouse.llm.sharding import assign_shards, shard_of
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.sources import storage
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -45,6 +50,29 @@ def quality_votes(spark: SparkSession, source: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds credentials, and a digest of what the fixed patterns found."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    scanned = scan_secrets(documents, fit_secret_model(pattern_findings(documents)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def listed(*kinds: str) -> Column:
+        spans = F.transform(of_kind(*kinds), lambda at: F.concat_ws(":", at.kind, at.start, at.end))
+        return F.array_join(spans, ",")
+
+    *patterns, learned = KINDS
+    counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}
+    return scanned.select(
+        "doc_id",
+        *[counts[kind] for kind in patterns],
+        F.sha2(listed(*patterns), 256).alias("base_sha256"),
+        listed(*KINDS).alias("spans"),
+        counts[learned],
+    )
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus."""
     documents = read_table(spark, source, "documents")
@@ -60,6 +88,18 @@ def language_profiles(spark: SparkSession, source: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of copies and near copies, named by its least id."""
+    return near_duplicate_classes(read_table(spark, source, "documents"))
+
+
+def repeated_phrases(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    digest = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
+    return remove_repeated_phrases(documents).select("doc_id", "n_words", "n_removed", digest)
+
+
 def jump_shards(spark: SparkSession, source: str) -> DataFrame:
     """The manifest of the shards, and where each document goes when one shard is appended."""
     records = read_table(spark, source, "documents").select(
@@ -70,3 +110,18 @@ def jump_shards(spark: SparkSession, source: str) -> DataFrame:
     )
     assigned = assign_shards(storage.materialize(records), SHARDS, tiebreak="text_crc32")
     return assigned.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the four fifths that are not held out."""
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    held_out = in_fold(0, 5)
+    model = fit_toxicity(documents, read_table(spark, source, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = extract_main_text(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
