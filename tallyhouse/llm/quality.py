@@ -28,7 +28,7 @@ MAX_RULES = 12
 # What is believed before any data is seen: most documents are good, a rule seldom objects to a
 # good one, and it notices only some kinds of junk. The belief counts as this many documents.
 PRIOR_GOOD, PRIOR_RIGHT_ON_GOOD, PRIOR_RIGHT_ON_BAD = 0.8, 0.98, 0.4
-PRIOR_DOCUMENTS, PRIOR_SHARE = 20, 0.01
+PRIOR_DOCUMENTS = 20
 MAX_STEPS, TOLERANCE = 200, 1e-9
 
 
@@ -49,7 +49,8 @@ class Rule:
         """The rule's vote on a measured document."""
         sign = 1 if self.good > self.bad else -1
         signal = F.expr(self.signal) * sign
-        return F.when(signal >= self.good * sign, 1).when(signal <= self.bad * sign, -1).otherwise(0)
+        is_good, is_bad = signal >= self.good * sign, signal <= self.bad * sign
+        return F.when(is_good, 1).when(is_bad, -1).otherwise(0)
 
 
 RULES = (
@@ -117,11 +118,10 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
     patterns = measured.groupBy(*[rule.vote().alias(rule.name) for rule in rules]).count()
     table = np.array(sorted(patterns.collect()), float).reshape(-1, len(rules) + 1)
     approves, objects, counts = table[:, :-1] > 0, table[:, :-1] < 0, table[:, -1]
-    strength = PRIOR_DOCUMENTS + PRIOR_SHARE * counts.sum()
 
     def accuracy(documents: np.ndarray, is_right: np.ndarray, prior: float) -> np.ndarray:
         votes = documents @ (approves | objects)
-        return (documents @ is_right + strength * prior) / (votes + strength)
+        return (documents @ is_right + PRIOR_DOCUMENTS * prior) / (votes + PRIOR_DOCUMENTS)
 
     share, good = PRIOR_GOOD, np.zeros(len(counts))
     on_good = np.full(len(rules), PRIOR_RIGHT_ON_GOOD)
@@ -130,7 +130,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
         if_good = share * np.exp(approves @ np.log(on_good) + objects @ np.log1p(-on_good))
         if_bad = (1 - share) * np.exp(objects @ np.log(on_bad) + approves @ np.log1p(-on_bad))
         earlier, good = good, if_good / (if_good + if_bad)
-        share = (counts @ good + strength * PRIOR_GOOD) / (counts.sum() + strength)
+        share = (counts @ good + PRIOR_DOCUMENTS * PRIOR_GOOD) / (counts.sum() + PRIOR_DOCUMENTS)
         on_good = accuracy(counts * good, approves, PRIOR_RIGHT_ON_GOOD)
         # A rule may prove useless, but never comes to mean its opposite.
         on_bad = np.maximum(accuracy(counts * (1 - good), objects, PRIOR_RIGHT_ON_BAD), 1 - on_good)
@@ -203,7 +203,7 @@ def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
     def with_twin(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
+            lambda item, at: key(item).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]),
         )
 
     return let(F.sort_array(items), with_twin)
