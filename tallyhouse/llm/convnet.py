@@ -106,10 +106,12 @@ def train(
 def _patches(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
     """The symbols under the filter at each character, and each example's number of characters."""
     gap = "\0" * (WIDTH // 2)
-    pieces = [piece for before, token, after in examples for piece in (gap + before, token, after + gap)]
+    padded = ((gap + before, token, after + gap) for before, token, after in examples)
+    pieces = [piece for example in padded for piece in example]
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
-    symbols = np.minimum(points, ASCII - 1) + np.repeat(np.tile([0, ASCII, 0], len(examples)), lengths)
+    in_token = np.repeat(np.tile([0, 1, 0], len(examples)), lengths)
+    symbols = np.minimum(points, ASCII - 1) + ASCII * in_token
     sizes = lengths.reshape(-1, 3).sum(axis=1) - 2 * len(gap)
     starts = np.arange(sizes.sum()) + 2 * len(gap) * np.repeat(np.arange(len(sizes)), sizes)
     return sliding_window_view(symbols, WIDTH)[starts], sizes

@@ -52,6 +52,8 @@ FURNITURE_NAMES = frozenset(
 )
 # Elements that running text is made of, as opposed to those that lay out a page.
 PROSE_TAGS = PARAGRAPHS | {TEXT, *"blockquote dd dl dt figcaption figure li ol pre ul".split()}
+# Parts of a list or table, which stay or go with the whole of it.
+ITEM_TAGS = frozenset("dd dt li tbody td th thead tr".split())
 
 
 class _Match(NamedTuple):
@@ -120,7 +122,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         ]
         return pa.array(texts, pa.string())
 
-    rows = lookup_join(boxed(spread(pages), host=_host()), wrappers.select("host", "wrapper"), "host")
+    by_host = wrappers.select("host", "wrapper")
+    rows = lookup_join(boxed(spread(pages), host=_host()), by_host, "host")
     return unboxed(rows.withColumn("text", extract("row.html", "wrapper")), "text")
 
 
@@ -191,7 +194,8 @@ def _article(match: _Match) -> _Match:
         marked = [(prose, part) for prose, part in layout if _holds_article(part)]
         if not layout:
             break
-        prose, best = max(marked or layout, key=lambda pair: (bool(marked) and pair[1].has_title, pair[0]))
+        titled = [(prose, part) for prose, part in marked if part.has_title]
+        prose, best = max(titled or marked or layout, key=lambda pair: pair[0])
         is_dominant = prose >= MAIN_SHARE * sum(each for each, _ in weighed)
         loses_title = not best.has_title and any(part.has_title for _, part in weighed)
         if loses_title or not (is_dominant or marked and best.has_title):
@@ -200,12 +204,17 @@ def _article(match: _Match) -> _Match:
     return match
 
 
+def _is_inset(part: _Match, parent: _Match) -> bool:
+    """Whether a part of an article is a list of links, or a fixed box that most articles have."""
+    is_plain = part.tag in (TEXT, GROUP, *ITEM_TAGS) or part.page.label in PARAGRAPHS
+    if is_plain or part.has_title:
+        return False
+    is_usual = 2 * part.host.pages >= parent.host.pages
+    return part.host.link_chars > MAX_LINK_SHARE * part.host.chars or is_usual and not _prose(part)
+
+
 def _blocks(match: _Match) -> Iterator[Block]:
-    """The blocks of an article, without the template's fixed boxes and lists of links in it."""
     yield from match.page.blocks
     for part in match.parts:
-        is_plain = part.tag == GROUP or part.page.label in PARAGRAPHS or part.tag in (TEXT, "h1")
-        is_box = not is_plain and part.tag not in ("li", "dt", "dd", "thead", "tbody", "tr", "th", "td")
-        is_links = part.host.link_chars > MAX_LINK_SHARE * part.host.chars
-        if part.has_title or not (is_box and (is_links or not _prose(part))):
+        if not _is_inset(part, match):
             yield from _blocks(part)

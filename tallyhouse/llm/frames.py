@@ -14,6 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BYTES_PER_CORE = 4 << 20
 # Several slices per shuffle partition even out the collisions of hashing them.
 SLICES_PER_PARTITION = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -77,5 +78,5 @@ def hash_slice(hashed: ColumnOrName, slices: Column | int) -> Column:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder, then free the disk that their shuffles took."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, True):
         return materialize(rows)

@@ -68,7 +68,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = with_range_slices(documents.select("source").distinct(), order)
     place = (F.col("running_rank") - 1) % len(cycle)
     weight = F.get(F.lit([float(weight) for weight in cycle]), place.cast("int"))
-    return running_totals(sources, [], order, rank=F.lit(1)).select("source", weight.alias("weight"))
+    ranked = running_totals(sources, [], order, rank=F.lit(1))
+    return ranked.select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -171,7 +172,9 @@ def _schedule(sources: DataFrame) -> DataFrame:
     bits = max(total - 1, 1).bit_length()
     point = van_der_corput(F.col("id"), bits)
     slots = sources.sparkSession.range(1 << bits).select(
-        F.col("id").alias("slot"), point.alias("point"), F.shiftright(point, CELL_BITS).alias("cell")
+        F.col("id").alias("slot"),
+        point.alias("point"),
+        F.shiftright(point, CELL_BITS).alias("cell"),
     )
     first, last = F.col("running_blocks") - F.col("blocks"), F.col("running_blocks") - 1
     cells = F.sequence(F.shiftright(first, CELL_BITS), F.shiftright(last, CELL_BITS))
@@ -179,7 +182,8 @@ def _schedule(sources: DataFrame) -> DataFrame:
     # The cells grow with the mix, though Spark takes them to be as few as the sources.
     owned = slots.join(intervals.hint("merge"), "cell").where(F.col("point").between(first, last))
     slices = F.ceil(F.col("blocks") * slice_count(sources) / F.col("total_blocks"))
-    sliced = owned.select("origin", "slot", F.shiftright(F.col("slot") * slices, bits).alias("slice"))
+    stretch = F.shiftright(F.col("slot") * slices, bits)
+    sliced = owned.select("origin", "slot", stretch.alias("slice"))
     ranked = running_totals(sliced, ["origin"], ["slot"], rank=F.lit(1))
     return ranked.select("origin", "slot", (F.col("running_rank") - 1).alias("block"))
 

@@ -98,7 +98,8 @@ def _node() -> Column:
 
 def _members(documents: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """Each row's ``doc_id``, its ``node``, and as ``root`` the least node of its class."""
-    corpus = spread(documents.select("doc_id", _node().alias("node"), or_empty("text").alias("text")))
+    columns = "doc_id", _node().alias("node"), or_empty("text").alias("text")
+    corpus = spread(documents.select(*columns))
     signed = settle(_signed(corpus, similarity))
     circles = settle(_circles(signed, block_texts))
     candidates = circles.select("node").distinct()
@@ -169,9 +170,11 @@ def _block_pairs(circles: DataFrame) -> DataFrame:
         _blocks(main.load).alias("main_blocks"),
         _blocks(F.sum("load") - main.load).alias("other_blocks"),
     )
-    rows = lookup_join(circles, layout.where("other_blocks > 0"), "pivot", "inner", sized_like=circles)
+    divided = layout.where("other_blocks > 0")
+    rows = lookup_join(circles, divided, "pivot", "inner", sized_like=circles)
     is_main, others = F.col("root") == F.col("main"), F.col("other_blocks")
-    own = F.when(is_main, others + _block_among("main_blocks")).otherwise(_block_among("other_blocks"))
+    main_block = others + _block_among("main_blocks")
+    own = F.when(is_main, main_block).otherwise(_block_among("other_blocks"))
     partners = F.when(is_main, others).otherwise(others + F.col("main_blocks"))
     paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tile = F.xxhash64("pivot", F.least(own, "partner"), F.greatest(own, "partner"))
@@ -234,8 +237,9 @@ def _within_reach(circles: DataFrame, texts: DataFrame, similarity: Similarity)
             for rows in chunks(batch["text"], 4 * ELEMENTS_PER_PART):
                 owners, hashes = similarity.bags(batch["text"][rows]).elements()
                 hashes, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-                holders = [batch[name][rows].to_numpy()[owners[firsts]] for name in ("node", "root")]
-                yield pack(np.rec.fromarrays([hashes, *holders, counts > 1], _ELEMENT), hashes, parts)
+                holders = batch.select(["node", "root"])[rows].take(owners[firsts])
+                fields = [hashes, *map(np.asarray, holders.columns), counts > 1]
+                yield pack(np.rec.fromarrays(fields, _ELEMENT), hashes, parts)
 
     def deal_private(packs: pa.Table) -> pa.RecordBatch:
         elements = unpack(packs, _ELEMENT)
@@ -252,4 +256,5 @@ def _within_reach(circles: DataFrame, texts: DataFrame, similarity: Similarity)
     owners = reduce_parts(elements, parts, deal_private, PACKS)
     private = reduce_parts(owners, parts, count_private, "node long, private long")
     reach = (F.col("shingles") - F.coalesce("private", F.lit(0))) / F.col("shingles")
-    return circles.join(private, "node", "left").where(reach >= similarity.threshold).drop("private")
+    bounded = circles.join(private, "node", "left")
+    return bounded.where(reach >= similarity.threshold).drop("private")

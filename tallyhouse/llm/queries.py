@@ -4,6 +4,8 @@
 ``pages``. Each job reads its whole table and reports one row for each of its rows.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tallyhouse.sources import storage
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+REPEATED_PHRASES_SQL = Path(__file__).with_name("repeated_phrases.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -113,7 +116,7 @@ def jump_shards(spark: SparkSession, source: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's toxicity, learned from the labels of the four fifths that are not held out."""
+    """Each document's toxicity, learned from the four fifths of labels that are not held out."""
     documents = read_table(spark, source, "documents").select("doc_id", "text")
     held_out = in_fold(0, 5)
     model = fit_toxicity(documents, read_table(spark, source, "labels").where(~held_out))
@@ -124,4 +127,5 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The article of each web page."""
     extracted = extract_main_text(read_table(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    size = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", size)

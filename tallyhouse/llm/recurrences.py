@@ -31,12 +31,13 @@ _WINDOW = np.dtype([("hash", "u8"), *_PLACE, ("alone", "?")])
 _LINK = np.dtype([*_PLACE, ("alone", "?"), *_SOURCE])
 _OPEN, _LINKED = 0, 1
 _PASSAGES = (
-    "doc_id long, variant short, source_id long, source_variant short, source_start int, windows int"
+    "doc_id long, variant short, source_id long, source_variant short, source_start int,"
+    " windows int"
 )
 
 
 def recurring_passages(texts: DataFrame, window: int, text_bytes: int) -> DataFrame:
-    """For rows of ``doc_id``, ``variant`` and ``text``, where in earlier rows their passages lie."""
+    """For rows of ``doc_id``, ``variant`` and ``text``, where earlier rows hold their passages."""
     parts = part_count(texts.sparkSession, text_bytes, TEXT_BYTES_PER_PART)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,7 +113,8 @@ def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:
     for row, is_gone in enumerate(gone):
         if is_gone.any():
             kept[row] = b"".join(compress(re.findall(rb"\S+\s*", texts[row]), ~is_gone)).decode()
-            runs[row] = np.flatnonzero(np.diff(np.r_[False, is_gone, False])).reshape(-1, 2).tolist()
+            edges = np.flatnonzero(np.diff(np.r_[False, is_gone, False]))
+            runs[row] = edges.reshape(-1, 2).tolist()
     return pa.table(
         {
             "row": documents["row"],

@@ -83,7 +83,8 @@ def pattern_findings(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_struct_array(pa.array(found, _FINDING))
 
     texts = spread(documents.select("text").dropna())
-    return texts.mapInArrow(findings, "before string, token string, after string, is_secret boolean")
+    schema = "before string, token string, after string, is_secret boolean"
+    return texts.mapInArrow(findings, schema)
 
 
 def fit_secret_model(
@@ -156,7 +157,8 @@ def _search(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int,
     spans = [("assign", *each.span(2)) for each in assignments if len(each[2]) >= SHORTEST_ASSIGNED]
     # A bare key is a long run of key characters, so it always lies inside a candidate.
     for kind, pattern in BARE_KEYS.items():
-        spans += [(kind, *key.span()) for ends in candidates for key in pattern.finditer(text, *ends)]
+        keys = (key for ends in candidates for key in pattern.finditer(text, *ends))
+        spans += [(kind, *key.span()) for key in keys]
     covered = bytearray(len(text) if spans else 0)
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
@@ -172,7 +174,7 @@ def _spans(texts: Sequence[str], model: SecretModel | None) -> list[list[tuple]]
     for row, text in enumerate(texts):
         spans, candidates = _search(text)
         if model:
-            spans += [("model", start, end) for start, end, is_matched in candidates if not is_matched]
+            spans += [("model", *ends) for *ends, is_matched in candidates if not is_matched]
         spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
         considered += [(row, *span) for span in spans]
     examples = [_in_context(texts[row], start, end) for row, _, start, end in considered]

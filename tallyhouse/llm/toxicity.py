@@ -175,7 +175,8 @@ def _entry_counts(examples: DataFrame) -> DataFrame:
     document would seem typical of all toxic text.
     """
     split = examples.withColumn("terms", F.split("text", " "))
-    ordinary = split.where("NOT toxic").select("toxic", "fold", F.explode_outer("terms").alias("term"))
+    term = F.explode_outer("terms").alias("term")
+    ordinary = split.where("NOT toxic").select("toxic", "fold", term)
     neighbours = F.xxhash64(*[F.get("terms", F.col("at") + step) for step in (-1, 1)])
     toxic = (
         split.where("toxic")

@@ -80,7 +80,8 @@ def align(
     if left == right:
         return list(zip(ours, theirs))
     pairs = []
-    for verdict, begin, end, their_begin, their_end in SequenceMatcher(None, left, right).get_opcodes():
+    matcher = SequenceMatcher(None, left, right)
+    for verdict, begin, end, their_begin, their_end in matcher.get_opcodes():
         here, there = ours[begin:end], theirs[their_begin:their_end]
         if verdict == "equal":
             pairs += zip(here, there)
@@ -141,7 +142,8 @@ def dump(wrapper: Pattern) -> bytes:
 
     def fields(it: Pattern) -> list:
         counts = [it.constant, it.pages, it.chars, it.link_chars]
-        return [it.label, it.parts and list(map(fields, it.parts)), it.optional, it.repeated, *counts]
+        parts = it.parts and list(map(fields, it.parts))
+        return [it.label, parts, it.optional, it.repeated, *counts]
 
     return zlib.compress(json.dumps(fields(wrapper)).encode(), level=1)
 
