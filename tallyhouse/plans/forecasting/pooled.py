@@ -3,12 +3,16 @@
     forecast(series, t) = level(series) * growth(pool) ** t * season(pool, t mod 12)
 
 A single series is too noisy to show its own growth and seasons, so these are learned from the
-sum of its pool, and the seasons only count as far as they stand out from the noise. The level
-is the series' discounted history relative to that shape. How fast history is discounted is
-chosen by the error on the last months before the cutoff.
+sum of its pool. The level is the series' discounted history relative to that shape.
+
+Nothing is clamped or switched off. Growth shrinks smoothly, the faster the more, and seasons
+count as far as they stand out from the noise. How strongly both are shrunk, and how fast history
+is discounted, is chosen by the error on the last months before the cutoff, with shapes that were
+learned without those months.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +26,11 @@ from tallyhouse.sources.storage import materialize
 # Candidates for the share of its weight that a month keeps with each month that passes.
 DISCOUNTS = (1.0, 0.95, 0.9, 0.8, 0.65, 0.5, 0.3)
 VALIDATION_MONTHS = 6
-# Faster monthly change than this is taken to be a start-up or a closure, not a trend.
-MAX_MONTHLY_GROWTH = 0.03
+# Candidates for d, which shrinks a monthly log growth g to g / (1 + d * |g|), and for the weight
+# of the seasons. Of equally good candidates the first counts, so the most cautious come first.
+GROWTH_DAMPINGS = (1000.0, 100.0, 30.0, 10.0, 0.0)
+SEASON_WEIGHTS = (0.0, 0.5, 1.0)
+_CANDIDATES = {"damping": GROWTH_DAMPINGS, "season_weight": SEASON_WEIGHTS, "discount": DISCOUNTS}
 
 MIN_HISTORY = 2 * VALIDATION_MONTHS
 
@@ -46,27 +53,36 @@ def _pool_volumes(series: DataFrame, months: int) -> DataFrame:
 
 
 def pool_shapes(series: DataFrame, months: int) -> DataFrame:
-    """Each pool's monthly ``growth`` factor and its twelve ``season`` factors."""
+    """Each pool's monthly ``log_growth``, and the ``swings`` of its twelve months around 1."""
     window = min(YEAR, months // 2)
     early, late = (array_sum(F.slice("volume", start, window)) for start in (1, -window))
-    rate = F.when((early > 0) & (late > 0), F.pow(late / early, 1 / (months - window))).otherwise(1)
-    growth = F.least(F.greatest(rate, F.lit(1 - MAX_MONTHLY_GROWTH)), F.lit(1 + MAX_MONTHLY_GROWTH))
-    pools = compute_once(_pool_volumes(series, months), growth=growth)
-    if months < 2 * YEAR:
-        return pools.select("pool", "growth", F.array_repeat(F.lit(1.0), YEAR).alias("season"))
+    rate = F.when((early > 0) & (late > 0), F.log(late / early) / (months - window)).otherwise(0)
+    pools = compute_once(_pool_volumes(series, months), log_growth=rate)
 
-    flat = F.transform("volume", lambda value, index: value / F.pow("growth", index))
+    flat = F.transform("volume", lambda value, index: value / F.exp(F.col("log_growth") * index))
     pools = compute_once(pools, flat=flat)
-    pools = compute_once(pools, mean=array_mean("flat"), by_month=cycle_means("flat", YEAR))
-    mean = F.col("mean")
+    by_month = cycle_means("flat", min(YEAR, months))
+    pools, mean = compute_once(pools, mean=array_mean("flat"), by_month=by_month), F.col("mean")
     noise = sum_over("flat", lambda value, index: (value - F.get("by_month", index % YEAR)) ** 2)
     signal = sum_over("flat", lambda _, index: (F.get("by_month", index % YEAR) - mean) ** 2)
-    noise_share = F.try_divide(noise / (months - YEAR), signal / (YEAR - 1))
-    pools, trust = compute_once(pools, trust=1 - noise_share), F.col("trust")
-    season = F.transform(
-        "by_month", lambda value: F.when(trust > 0, 1 + (value / mean - 1) * trust).otherwise(1)
-    )
-    return pools.select("pool", "growth", season.alias("season"))
+    # Until some month has been seen twice, noise cannot be told from season and the share is null.
+    noise_share = F.try_divide(noise * (YEAR - 1), signal * max(months - YEAR, 0))
+    pools = compute_once(pools, trust=F.greatest(1 - noise_share, F.lit(0.0)))
+
+    def swing(month: Column) -> Column:
+        relative = F.coalesce(F.try_divide(F.get("by_month", month), mean), F.lit(1))
+        return (relative - 1) * F.col("trust")
+
+    swings = F.transform(F.sequence(F.lit(0), F.lit(YEAR - 1)), swing)
+    return materialize(pools.select("pool", "log_growth", swings.alias("swings")))
+
+
+def _shrunk(shapes: DataFrame, months: int) -> DataFrame:
+    """Apply ``damping`` and ``season_weight``, giving ``growth``, ``season`` and ``shape``."""
+    growth = F.exp(F.col("log_growth") / (1 + F.col("damping") * F.abs("log_growth")))
+    season = F.transform("swings", lambda swing: 1 + swing * F.col("season_weight"))
+    shape = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), _shape_at)
+    return compute_once(compute_once(shapes, growth=growth, season=season), shape=shape)
 
 
 def _level(months: int) -> Column:
@@ -78,8 +94,12 @@ def _level(months: int) -> Column:
     return F.coalesce(F.try_divide(discounted("history"), discounted("shape")), F.lit(0.0))
 
 
-def _best_discount(shaped: DataFrame, months: int) -> float:
+def _best_settings(series: DataFrame, months: int) -> dict[str, float]:
     seen = months - VALIDATION_MONTHS
+    shapes = pool_shapes(series, seen)
+    for name in ("damping", "season_weight"):
+        shapes = shapes.withColumn(name, F.explode(F.lit(list(_CANDIDATES[name]))))
+    shaped = lookup_join(series, materialize(_shrunk(shapes, months)), "pool", "inner")
     trials = compute_once(
         shaped.withColumn("discount", F.explode(F.lit(list(DISCOUNTS)))), level=_level(seen)
     )
@@ -89,17 +109,18 @@ def _best_discount(shaped: DataFrame, months: int) -> float:
         lambda actual, shape: F.abs(F.col("level") * shape - actual),
     )
     # Decimals add up to the same total in any order, so the choice is repeatable.
-    errors = trials.groupBy("discount").agg(F.sum(array_sum(misses).cast("decimal(28,2)")))
-    ranked = sorted(errors.collect(), key=lambda trial: (trial[1], -trial[0]))
-    return ranked[0].discount if ranked else DISCOUNTS[0]
+    summed = trials.groupBy(*_CANDIDATES).agg(F.sum(array_sum(misses).cast("decimal(28,2)")))
+    errors = {tuple(settings): error for *settings, error in summed.collect()}
+    best = min(product(*_CANDIDATES.values()), key=lambda settings: errors.get(settings, 0))
+    return dict(zip(_CANDIDATES, best))
 
 
 def fit(series: DataFrame, keys: Sequence[str], pool: str, months: int) -> DataFrame:
     """Learn from the first ``months`` values only: one model row per series begun by then."""
-    begun = series.where(F.col("since") < months).withColumn("pool", F.col(pool))
-    shapes = materialize(pool_shapes(begun, months))
-    shape = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), _shape_at)
-    shaped = lookup_join(begun, shapes.withColumn("shape", shape), "pool", "inner")
-    shaped = shaped.withColumn("history", history(months))
-    tuned = shaped.withColumn("discount", F.lit(_best_discount(shaped, months)))
-    return tuned.select(*keys, _level(months).alias("level"), "growth", "season", "discount")
+    begun = series.where(F.col("since") < months).withColumns(
+        {"pool": F.col(pool), "history": history(months)}
+    )
+    settings = {name: F.lit(value) for name, value in _best_settings(begun, months).items()}
+    shapes = _shrunk(pool_shapes(begun, months).withColumns(settings), months)
+    shaped = lookup_join(begun, shapes, "pool", "inner")
+    return shaped.select(*keys, _level(months).alias("level"), "growth", "season", *settings)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from tallyhouse.functions.arrays import array_mean
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import stack
-from tallyhouse.periods import Day, add_months, as_month
+from tallyhouse.periods import Day, add_months, as_month, months_between
 from tallyhouse.plans.crm.links import billable
 from tallyhouse.plans.forecasting import pooled
 from tallyhouse.plans.forecasting.series import (
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 A_YEAR_AGO = add_months(rules.CLOSING_DAY, -12)
 HALF_A_YEAR_AGO = add_months(rules.CLOSING_DAY, -6)
 
+# Invoices dated before the CRM began billing have a mistyped year.
+FIRST_BILLING_MONTH = date(2024, 1, 1)
+
 
 def same_month_last_year(index: Column, months: int) -> Column:
     """Baseline: the value twelve months before the target."""
@@ -48,13 +51,17 @@ def mean_of_last_year(index: Column, months: int) -> Column:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A family of series that share one model, and the baseline that the model has to beat."""
+    """A family of series that share one model, and the baseline that the model has to beat.
+
+    Months after the ``closed`` one have no actual value yet, and so count in no error.
+    """
 
     name: str
     keys: tuple[str, ...]
     pooled_by: str
     first_month: date
     baseline: Callable[[Column, int], Column]
+    closed: Day = rules.CLOSING_DAY
 
     def train(self, series: DataFrame, cutoff: date, workspace: Workspace) -> None:
         """Fit a version on the months up to the cutoff, and store it beside the earlier ones."""
@@ -68,19 +75,21 @@ class Forecaster:
         model = workspace.table(f"models/{self.name}", "cutoff").partition(cutoff).read()
         months = self._months(cutoff)
         index = F.col("step") + months - 1
+        is_closed = index <= months_between(self.first_month, as_month(self.closed))
         forecasts = (
             model.join(series, list(self.keys))
             .select("*", steps_ahead(horizon))
             .select(
                 *self.keys,
                 month_after(cutoff),
-                F.get("values", index).alias("actual"),
+                F.when(is_closed, F.get("values", index)).alias("actual"),
                 self.baseline(index, months).alias("baseline"),
                 pooled.forecast_at(index).alias("forecast"),
             )
         )
         forecasts, errors = observed(
             forecasts,
+            scored=F.count("actual"),
             model_error=F.expr("sum(abs(forecast - actual))"),
             baseline_error=F.expr("double(sum(abs(baseline - actual)))"),
         )
@@ -115,6 +124,7 @@ def statement_model_retrain(
     *,
     cutoffs: Sequence[Day] = (A_YEAR_AGO, HALF_A_YEAR_AGO),
     horizon: int = 6,
+    closed: Day = rules.CLOSING_DAY,
 ) -> DataFrame:
     """Train the income-statement model at each cutoff, and score it on the months after that.
 
@@ -123,7 +133,8 @@ def statement_model_retrain(
     """
     workspace, months = Workspace(spark, source, warehouse), sorted(set(map(as_month, cutoffs)))
     series = materialize(ledger_series(workspace, STATEMENT.keys, add_months(months[-1], horizon)))
-    runs = [partial(STATEMENT.retrain, series, cutoff, horizon, workspace) for cutoff in months]
+    retrain = replace(STATEMENT, closed=closed).retrain
+    runs = [partial(retrain, series, cutoff, horizon, workspace) for cutoff in months]
     return stack(
         forecasts.select(F.lit(cutoff).alias("cutoff"), "*")
         for cutoff, forecasts in zip(months, concurrently(spark, *runs))
@@ -137,6 +148,7 @@ def statement_coherent_forecast(
     *,
     cutoff: Day = A_YEAR_AGO,
     horizon: int = YEAR,
+    closed: Day = rules.CLOSING_DAY,
 ) -> DataFrame:
     """Forecast the company, its lines, its regions and their crossings so that all levels add up.
 
@@ -144,7 +156,7 @@ def statement_coherent_forecast(
     """
     cutoff, workspace = as_month(cutoff), Workspace(spark, source, warehouse)
     series = materialize(ledger_series(workspace, STATEMENT.keys, add_months(cutoff, horizon)))
-    base = STATEMENT.retrain(series, cutoff, horizon, workspace)
+    base = replace(STATEMENT, closed=closed).retrain(series, cutoff, horizon, workspace)
 
     item, region = STATEMENT.keys
     grains = {"base": [item, region], "item": [item], "region": [region], "total": []}
@@ -166,15 +178,17 @@ def city_revenue_forecast(
     *,
     cutoff: Day = HALF_A_YEAR_AGO,
     horizon: int = 6,
-    history_months: int = 18,
+    first_month: Day = FIRST_BILLING_MONTH,
+    closed: Day = rules.CLOSING_DAY,
 ) -> DataFrame:
     """Train a model of each city's monthly billing, and score it on the months after the cutoff.
 
     All cities share one growth rate. The baseline is the mean of the last twelve months.
     """
     cutoff, workspace = as_month(cutoff), Workspace(spark, source, warehouse)
-    first, last = add_months(cutoff, 1 - history_months), add_months(cutoff, horizon)
-    cities = Forecaster("city_revenue", ("codigodacidade",), "pool", first, mean_of_last_year)
+    first, last = as_month(first_month), add_months(cutoff, horizon)
+    keys = ("codigodacidade",)
+    cities = Forecaster("city_revenue", keys, "pool", first, mean_of_last_year, closed)
     invoices = billable(workspace.read("docreceber").where(F.col("d_datafaturamento") >= first))
     billed = monthly_series(invoices, cities.keys, "valordocumento", first, last)
     series = materialize(billed.withColumn("pool", F.lit("all cities")))

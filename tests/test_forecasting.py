@@ -105,3 +105,20 @@ def test_sparse_and_erratic_series_all_get_finite_forecasts(spark, awkward_sourc
     forecasts = job(spark, awkward_source)
     assert_matches(forecasts.drop("forecast"), awkward_source, known_part)
     assert all(abs(forecast) < 1e6 for (forecast,) in rows(forecasts, "forecast"))
+
+
+def test_fast_growth_is_not_clamped(spark):
+    series = [(1, 0, [100 * 1.1**month for month in range(18)])]
+    table = literal_table(spark, series, "line int, since int, values array<double>")
+    model = pooled.fit(table, ["line"], "line", 18)
+    [(forecast,)] = rows(model.select(pooled.forecast_at(F.lit(20))))
+    assert forecast == pytest.approx(100 * 1.1**20, abs=0.01)
+
+
+def test_open_months_count_in_no_error(spark, source, warehouse):
+    forecasts = training.statement_model_retrain(
+        spark, source(), warehouse, cutoffs=["2025-12-01"], horizon=2
+    )
+    assert rows(forecasts, "actual") == [(None,), (None,)]
+    scores = spark.read.json(f"{warehouse}/control/model_scores")
+    assert rows(scores, "scored", "model_error", "baseline_error") == [(0, None, None)]
