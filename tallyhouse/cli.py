@@ -1,12 +1,14 @@
 """The command line: ``tallyhouse JOB SOURCE [--warehouse FOLDER] [job options]``.
 
-A job's keyword-only parameters are its options, and its docstring is its help.
+A job's keyword-only parameters are its options, and its docstring is its help. A job that works on
+one day takes today unless it is given ``--day``.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 from typing import Any
 
 from tallyhouse.errors import WarehouseError
@@ -25,12 +27,17 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     Database | str: {"metavar": "NAME"},
+    Database | str | None: {"metavar": "NAME"},
     Day: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Day | None: {"type": as_day, "metavar": "yyyy-MM-dd"},
     Sequence[Day]: {"type": as_day, "metavar": "yyyy-MM-dd", "nargs": "+"},
 }
 
 
+def _is_single_day(parameter: inspect.Parameter) -> bool:
+    return parameter.name == "day" and parameter.default is not None
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     command.add_argument("source", help="folder of the source tables, unless described above")
@@ -46,7 +53,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,
-                default=parameter.default,
+                default=date.today() if _is_single_day(parameter) else parameter.default,
                 help=None if required else "default: %(default)s",
                 **_OPTION_KINDS[parameter.annotation],
             )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.periods import Calendar
 
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
@@ -41,9 +42,9 @@ def date_parts(day: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def in_calendar(day: ColumnOrName) -> Column:
+def in_calendar(day: ColumnOrName, calendar: Calendar = Calendar()) -> Column:
     """Whether the warehouse calendar holds the day; null for null."""
-    return as_column(day).between(rules.CALENDAR_START, rules.CALENDAR_END)
+    return as_column(day).between(*calendar)
 
 
 def day_key(day: ColumnOrName) -> Column:
@@ -51,9 +52,9 @@ def day_key(day: ColumnOrName) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
-def calendar_key(day: ColumnOrName) -> Column:
+def calendar_key(day: ColumnOrName, calendar: Calendar = Calendar()) -> Column:
     """The day's ``id_tempo``: its key, or null outside the warehouse calendar."""
-    return F.when(in_calendar(day), day_key(day))
+    return F.when(in_calendar(day, calendar), day_key(day))
 
 
 def key_year(key: ColumnOrName) -> Column:

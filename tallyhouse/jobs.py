@@ -8,7 +8,7 @@ from tallyhouse.plans import databases, refresh
 from tallyhouse.plans.crm import customers, facts, revenue, snapshots
 from tallyhouse.plans.dimensions import bridge, calendar, chart, members
 from tallyhouse.plans.forecasting import contract_base, series, smoothing, training, trend
-from tallyhouse.plans.ledger import dumps, fact, inbox, layers, upkeep
+from tallyhouse.plans.ledger import dumps, fact, inbox, layers, star, upkeep
 from tallyhouse.plans.quality import crm as crm_audits
 from tallyhouse.plans.quality import ledger as ledger_audits
 from tallyhouse.plans.quality import masterdata as masterdata_audits
@@ -30,6 +30,8 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         refresh.warehouse_refresh,
+        refresh.warehouse_daily_load,
+        refresh.refused_load_replay,
         inbox.ledger_workbooks_to_fact,
         inbox.workbook_ingest,
         inbox.workbook_intake_report,
@@ -38,6 +40,8 @@ JOBS: dict[str, Job] = {
         layers.ledger_clean,
         layers.ledger_classify,
         fact.ledger_fact_load,
+        star.star_income_statement,
+        star.ledger_fact_reclassify,
         upkeep.ledger_entry_upsert,
         upkeep.ledger_period_reload,
         upkeep.delivery_view_refresh,

@@ -4,16 +4,17 @@ The input is what ``sources.workbooks.decode`` gives: a map of ``cells`` per row
 a null ``linha`` per file.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import SchemaError
 from tallyhouse.functions.money import is_plain_number
 from tallyhouse.functions.text import drop_float_suffix
 from tallyhouse.operators.joins import lookup_join
 
-# As many columns as a single sheet can have.
-MAX_COLUMNS = 16_384
+# Inferred type -> the column that holds the cells of that type, by header.
+CELL_MAPS = {"bigint": "integers", "double": "numbers", "string": "texts"}
 
 
 def _converted(cell: Column, kind: str) -> Column:
@@ -52,20 +53,32 @@ def describe_columns(decoded: DataFrame) -> DataFrame:
 
 
 def consolidate(decoded: DataFrame, columns: DataFrame) -> DataFrame:
-    """All data rows with one typed column per header. Text has no nulls and no trailing ".0".
+    """All data rows, with their filled cells converted and gathered in one map for each type."""
+    cells = decoded.where("linha IS NOT NULL").select(
+        "arquivo", "linha", F.explode_outer("cells").alias("header", "cell")
+    )
+    typed = lookup_join(cells, columns.select("header", "inferred_type"), "header")
+    maps = []
+    for kind, name in CELL_MAPS.items():
+        entry = F.struct("header", _converted(F.col("cell"), kind))
+        entries = F.collect_list(F.when(F.col("inferred_type") == kind, entry))
+        maps.append(F.map_from_entries(F.sort_array(entries)).alias(name))
+    return typed.groupBy("arquivo", "linha").agg(*maps)
+
+
+def widen(consolidated: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One typed column for each of the headers. Text has no nulls.
 
     Spark ignores case in column names, so a header that would collide gets trailing underscores.
     """
-    types = columns.select("header", "inferred_type").take(MAX_COLUMNS + 1)
-    if len(types) > MAX_COLUMNS:
-        raise SchemaError(f"the workbooks have more than {MAX_COLUMNS} different headers")
     selected = {name: F.col(name) for name in ("arquivo", "linha")}
-    for header, kind in sorted(types):
-        name = header
+    for header, kind in sorted(types.items()):
+        name, cell = header, F.col(CELL_MAPS[kind])[header]
         while name.lower() in selected:
             name += "_"
-        selected[name.lower()] = _converted(F.col("cells")[header], kind).alias(name)
-    return decoded.where("linha IS NOT NULL").select(*selected.values())
+        filled = F.coalesce(cell, F.lit("")) if kind == "string" else cell
+        selected[name.lower()] = filled.alias(name)
+    return consolidated.select(*selected.values())
 
 
 def distinct_values(decoded: DataFrame, columns: DataFrame) -> DataFrame:

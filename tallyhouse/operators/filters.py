@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.periods import Day, add_months, as_month
+from tallyhouse.periods import Day, as_month, month_end, months_between
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -25,13 +25,14 @@ def among_days(column: str, days: Iterable[date]) -> Column:
 
 
 def in_months(column: str, days: Iterable[Day]) -> Column:
-    """Rows in the months of the given days, each up to but not including the next month."""
-    months = set(map(as_month, days))
-    following = {add_months(month, 1) for month in months}
-    ranges = [
-        f"`{column}` >= DATE '{first}' AND `{column}` < DATE '{end}'"
-        for first, end in zip(sorted(months - following), sorted(following - months))
-    ]
+    """Rows in the months of the given days. Ranges include their end, which may be 9999-12-31."""
+    spans: list[list[date]] = []
+    for month in sorted(set(map(as_month, days))):
+        if spans and months_between(spans[-1][1], month) == 1:
+            spans[-1][1] = month_end(month)
+        else:
+            spans.append([month, month_end(month)])
+    ranges = [f"`{column}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in spans]
     return F.expr(" OR ".join(ranges) or "false")
 
 

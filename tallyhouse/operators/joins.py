@@ -12,7 +12,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Tables stored in fewer bytes than this are broadcast without counting their rows.
 UNCOUNTED_BYTES = 1 << 20
 
-HOT_KEYS = 256
+# A key is hot if it would fill this share of a shuffle partition, which bounds how many can be.
+HOT_KEY_SHARE = 0.25
 HOT_KEY_SAMPLE = 0.01
 # Several salts per shuffle partition even out the collisions of hashing them.
 SALTS_PER_PARTITION = 4
@@ -78,7 +79,7 @@ def _join(
 def _salt_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: list[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` that spreads the most frequent keys of ``rows`` over all partitions.
+    """Add a ``_salt`` that spreads the hot keys of ``rows`` over all partitions.
 
     Rows of a hot key are salted with the number of the partition that they come from, which
     splits even identical rows and is the same when a task is retried. Their lookup rows are
@@ -86,10 +87,13 @@ def _salt_hot_keys(
     """
     fingerprint = F.xxhash64(*keys)
     sampled = rows.select(fingerprint.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sampled.groupBy("key").count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = fingerprint.isin([row.key for row in frequent])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
+    frequent = dict(counts.take(int(partitions / HOT_KEY_SHARE) + 1))
+    least = max(frequent.pop(None, 0) * HOT_KEY_SHARE / partitions, 2)
+    is_hot = fingerprint.isin([key for key, count in frequent.items() if count >= least])
 
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * partitions
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}

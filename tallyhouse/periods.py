@@ -1,11 +1,31 @@
 """Days and months as job parameters."""
 
 import re
+from calendar import monthrange
 from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from tallyhouse import rules
 
 Day = date | str
 
 
+class Calendar(NamedTuple):
+    """The days on which facts may fall."""
+
+    first: date = rules.CALENDAR_START
+    last: date = rules.CALENDAR_END
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Calendar":
+        """The calendar that ``spark.tallyhouse.calendar.first`` and ``.last`` set."""
+        ends = cls()._asdict().items()
+        days = [spark.conf.get(f"spark.tallyhouse.calendar.{end}", str(day)) for end, day in ends]
+        return cls(*map(as_day, days))
+
+
 def as_day(value: Day) -> date:
     """Return a date, refusing any text that is not a real day written as yyyy-MM-dd."""
     if isinstance(value, date):
@@ -23,6 +43,11 @@ def as_month(value: Day) -> date:
     return as_day(value).replace(day=1)
 
 
+def month_end(month: date) -> date:
+    """Return the last day of the month."""
+    return month.replace(day=monthrange(month.year, month.month)[1])
+
+
 def add_months(month: date, count: int) -> date:
     """Return the first day of the month that lies ``count`` months after ``month``."""
     year, index = divmod(month.year * 12 + month.month - 1 + count, 12)

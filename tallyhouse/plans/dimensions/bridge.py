@@ -9,12 +9,15 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import day_key
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.history import build_history, join_as_of
-from tallyhouse.operators.joins import unambiguous
+from tallyhouse.operators.joins import last_per_key, lookup_join, unambiguous
 from tallyhouse.operators.merge import with_new_ids
 from tallyhouse.periods import Day, as_day
 from tallyhouse.plans import masterdata
 from tallyhouse.plans.crm.links import with_regions
 from tallyhouse.plans.ledger.entries import resolve, typed
+from tallyhouse.plans.ledger.fact import fact_table, stored_fact
+from tallyhouse.sources.schemas import PLACE_DIMENSIONS
+from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 BRIDGE = "dim_regional_cidade"
@@ -25,12 +28,48 @@ def bridge_history_rebuild(
 ) -> DataFrame:
     """Rebuild gap-free, non-overlapping versions from the bridge's start dates, and publish them.
 
-    Stored ends and current flags are ignored; versions that change nothing are dropped.
+    Stored ends and current flags are ignored; versions that change nothing are dropped. Stored
+    facts move from a dropped version to its successor, as listed in ``control/bridge_successors``.
+    A dropped version that facts use and that has none stays in the bridge, valid on no day.
     """
     workspace = Workspace(spark, source, warehouse)
-    history = build_history(workspace.read(BRIDGE), "id_cidade", "id_regional", "id_regcid")
-    keyed = history.withColumn("id_tempo", day_key("vigente_de"))
-    return workspace.dimension(BRIDGE).publish(keyed).drop("id_tempo")
+    bridge = workspace.read(BRIDGE)
+    history = build_history(bridge, "id_cidade", "id_regional", "id_regcid")
+    versions = history.withColumn("id_tempo", day_key("vigente_de"))
+    fact_table(workspace).finish_rewrite()
+    if fact_table(workspace).has_files():
+        listed = workspace.versioned("control/bridge_successors")
+        dropped = listed.publish(successors(bridge, history))
+        versions = stack([versions, _move_facts(dropped, workspace)])
+    published = workspace.dimension(BRIDGE).publish(versions)
+    return published.dropna(subset="vigente_de").drop("id_tempo")
+
+
+def successors(bridge: DataFrame, history: DataFrame) -> DataFrame:
+    """Each dropped version with its ``successor``, if one of the same city and region survives.
+
+    That is the last one to start by the dropped version's start, or else the last of all.
+    """
+    place = ["id_cidade", "id_regional"]
+    survivors = history.selectExpr(*place, "id_regcid AS successor", "vigente_de AS start")
+    options = bridge.join(history, "id_regcid", "left_anti").join(survivors, place, "left")
+    fits = "start <= vigente_de AS fits"
+    ranked = options.selectExpr("id_regcid", *place, fits, "start", "successor")
+    return last_per_key(ranked, ["id_regcid", *place], ["fits", "start"]).drop("fits", "start")
+
+
+def _move_facts(dropped: DataFrame, workspace: Workspace) -> DataFrame:
+    """Point stored facts at the successors, and return the versions in use that have none."""
+    table, fact = fact_table(workspace), stored_fact(workspace)
+    by_month = fact.select("id_regcid", *table.partition_by).distinct()
+    in_use = materialize(by_month.join(dropped, "id_regcid"))
+    months = table.partitions_of(in_use.where("successor IS NOT NULL"))
+    rows = lookup_join(fact.where(table.partition_name().isin(months)), dropped, "id_regcid")
+    moved = rows.withColumn("id_regcid", F.coalesce("successor", "id_regcid"))
+    table.rewrite(moved.select(fact.columns), months)
+    retired = in_use.where("successor IS NULL")
+    columns = "id_regcid", "id_cidade", "id_regional", "false AS flag_atual"
+    return retired.selectExpr(*columns).distinct()
 
 
 def crm_assignments(workspace: Workspace) -> DataFrame:
@@ -38,7 +77,7 @@ def crm_assignments(workspace: Workspace) -> DataFrame:
     cities = workspace.read("cidade").selectExpr("id AS id_cidade_crm", "codigo_regional")
     linked = with_regions(cities, workspace, "inner").select("id_cidade_crm", "id_regional_crm")
     assigned = unambiguous(linked, "id_cidade_crm")
-    for dimension in masterdata.PLACE_DIMENSIONS:
+    for dimension in PLACE_DIMENSIONS:
         assigned = masterdata.with_warehouse_id(assigned, workspace.read("dim_membros"), dimension)
     return assigned.select("id_cidade", "id_regional").dropna()
 
@@ -83,8 +122,10 @@ def bridge_version_merge(
     """
     workspace = Workspace(spark, source, warehouse)
     merged = merge_versions(workspace.read(BRIDGE), crm_assignments(workspace), as_day(effective))
-    stored = workspace.dimension(BRIDGE).publish(merged)
-    return stored.select(
+    table = workspace.dimension(BRIDGE)
+    if table.latest_version() is None or not merged.where("outcome != 'kept'").isEmpty():
+        merged = table.publish(merged)
+    return merged.select(
         "previous_id",
         "id_cidade",
         "id_regional",

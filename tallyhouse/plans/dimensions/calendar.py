@@ -1,9 +1,12 @@
-"""The calendar dimension ``dim_tempo``."""
+"""The calendar dimension ``dim_tempo``. Once a warehouse has it, loads look their days up there."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_parts, day_key
+from tallyhouse.periods import Calendar
 from tallyhouse.plans.quality.sources import source_days
 from tallyhouse.workspace import Workspace
 
@@ -14,6 +17,24 @@ def calendar_over(rows: DataFrame, day: str) -> DataFrame:
     days = span.select(F.explode("years").alias("year")).selectExpr(
         "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS data"
     )
+    return _described(days)
+
+
+def extend_calendar(workspace: Workspace, last_day: date) -> None:
+    """Add to ``dim_tempo`` the days through ``last_day``. It starts as the session's calendar."""
+    calendar, stored = Calendar.of(workspace.spark), workspace.stored_calendar()
+    newest = None if stored is None else stored.agg(F.max("data")).first()[0]
+    if newest is None:
+        span = f"DATE '{calendar.first}', DATE '{max(calendar.last, last_day)}'"
+    elif newest < last_day:
+        span = f"DATE '{newest}' + 1, DATE '{last_day}'"
+    else:
+        return
+    days = workspace.spark.sql(f"SELECT explode(sequence({span})) AS data")
+    workspace.table("dim_tempo").append(_described(days))
+
+
+def _described(days: DataFrame) -> DataFrame:
     keyed = days.select(day_key("data").alias("id_tempo"), "data")
     return keyed.withColumns({**date_parts("data"), "dia": F.dayofmonth("data")})
 

@@ -1,31 +1,53 @@
-"""Taking in the chart of accounts from the workbook in which controllers keep it."""
+"""Taking in the chart of accounts from the workbooks in which controllers keep it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.errors import SchemaError, ValidationError
+from tallyhouse.functions.text import tidy
 from tallyhouse.sources import workbooks
 from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def chart_workbook_import(
-    spark: SparkSession, source: str, warehouse: str, *, workbook: str
+    spark: SparkSession, source: str, warehouse: str | None = None, *, workbook: str | None = None
 ) -> DataFrame:
-    """Publish a workbook's first sheet as the chart of accounts that later jobs use.
+    """Publish the newest usable edition of the chart of accounts, for later jobs to use.
 
-    Rows keep their sheet position, which decides between repeats of an account. Unlike a ledger
-    workbook, a chart that cannot be read or lacks a column is an error.
+    Editions are the file or folder given as ``workbook``, or else those archived in the source
+    table ``planilhas_plano``. Returns the rows of all usable editions: ``effective`` marks the
+    last row of each account, and ``published`` the edition that now stands. Unusable files are
+    listed in ``reports/chart_intake``. Without a usable one the earlier chart stays, which is an
+    error if a workbook was named.
     """
-    decoded = materialize(workbooks.decode(workbooks.read_file(spark, str(workbook))))
-    summary = decoded.where("linha IS NULL").first()
-    if summary is None or summary.cells is None:
-        raise ValidationError(f"{workbook} is not a readable .xlsx workbook")
-    missing = [header for header in rules.CHART_HEADERS if header not in summary.cells]
-    if missing:
-        raise SchemaError(f"{workbook} lacks required columns: {', '.join(missing)}")
-
-    cells = [F.col("cells")[header].alias(name) for header, name in rules.CHART_HEADERS.items()]
-    chart = decoded.where("linha IS NOT NULL").select("linha", *cells)
-    return Workspace(spark, source, warehouse).dimension("plano_contas").publish(chart)
+    workspace, headers = Workspace(spark, source, warehouse), list(rules.CHART_HEADERS)
+    if workbook is None:
+        files = workspace.read("planilhas_plano")
+    else:
+        files = materialize(workbooks.list_files(spark, str(workbook)))
+    decoded = materialize(workbooks.decode(files, headers, headers))
+    report = workspace.table("reports/chart_intake")
+    arrivals = files.select("arquivo", "recebido_em")
+    outcomes = workbooks.file_outcomes(decoded).join(arrivals, "arquivo")
+    best_first = [F.col("outcome") != "ok", F.desc("recebido_em"), F.desc("arquivo")]
+    newest = report.replace(outcomes).orderBy(*best_first).first()
+    chosen = newest.arquivo if newest and newest.outcome == "ok" else None
+
+    cells = [tidy(F.col("cells")[head]).alias(name) for head, name in rules.CHART_HEADERS.items()]
+    rows = decoded.where("linha IS NOT NULL AND missing = ''").select("arquivo", "linha", *cells)
+    is_published = F.col("arquivo") == chosen
+    if chosen:
+        workspace.dimension("plano_contas").publish(rows.where(is_published).drop("arquivo"))
+    elif workbook is None:
+        log.warning("no usable chart of accounts, so the earlier one stays; see %s", report.path)
+    else:
+        error = SchemaError if newest and newest.missing else ValidationError
+        raise error(f"{workbook} holds no usable chart: {newest.message if newest else 'no files'}")
+    last_row = F.max("linha").over(Window.partitionBy("arquivo", "conta"))
+    return rows.withColumns({"effective": F.col("linha") == last_row, "published": is_published})

@@ -1,21 +1,46 @@
-"""Merging new members into ``dim_membros``.
+"""Merging new members into the flat dimensions.
 
-Each merge publishes a new version of the whole table. Later jobs on the same warehouse read that
-version, so a load that was refused for a missing member passes when it is run again.
+The warehouse keeps one table for each, and a merge publishes a new version of those that it
+changes. Later jobs on the same warehouse read that version, so a load that was refused for a
+missing member passes when it is run again.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import folded, label, tidy
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.glossary import spellings
-from tallyhouse.operators.merge import with_new_ids
+from tallyhouse.operators.merge import changed_partitions, with_new_ids
 from tallyhouse.plans.ledger.entries import account
-from tallyhouse.plans.masterdata import LABEL_DIMENSIONS, PLACE_DIMENSIONS, classified, members_of
+from tallyhouse.plans.masterdata import classified, members_of
+from tallyhouse.session import concurrently
+from tallyhouse.sources.schemas import LABEL_DIMENSIONS, PLACE_DIMENSIONS
+from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 
+def publish_members(
+    merged: DataFrame, dimensions: Sequence[str], workspace: Workspace
+) -> DataFrame:
+    """Store those of the dimensions that changed or have no table yet, and return their members."""
+    merged = materialize(members_of(merged, *dimensions))
+    known = members_of(workspace.read("dim_membros"), *dimensions)
+    changed = changed_partitions(known, merged.select(known.columns), "dimensao")
+    writes = []
+    for dimension in dimensions:
+        table = workspace.dimension(f"dim_{dimension}")
+        if dimension in changed or table.latest_version() is None:
+            columns = (f"id_membro AS id_{dimension}", "nome", "id_crm")
+            members = members_of(merged, dimension).selectExpr(*columns)
+            writes.append(partial(table.publish, members))
+    concurrently(workspace.spark, *writes)
+    return merged
+
+
 def labels_in_use(entries: DataFrame, chart: DataFrame) -> DataFrame:
     """Each distinct non-empty label that entries have, as ``dimensao`` and ``nome``."""
     accounts = spellings(entries, "conta").select(account("spelling").alias("conta"))
@@ -42,8 +67,7 @@ def label_dimension_upsert(
     workspace = Workspace(spark, source, warehouse)
     labels = labels_in_use(workspace.read("lancamentos"), workspace.read("plano_contas"))
     merged = merge_labels(workspace.read("dim_membros"), labels)
-    stored = workspace.dimension("dim_membros").publish(merged)
-    return members_of(stored, *LABEL_DIMENSIONS).select(
+    return publish_members(merged, LABEL_DIMENSIONS, workspace).select(
         "dimensao", label("nome").alias("member_label"), "previous_id", "id_membro"
     )
 
@@ -86,7 +110,6 @@ def geography_dimension_upsert(
     workspace = Workspace(spark, source, warehouse)
     places = crm_places(workspace.read("cidade"), workspace.read("regional"))
     merged = merge_places(workspace.read("dim_membros"), places)
-    stored = workspace.dimension("dim_membros").publish(merged)
-    return members_of(stored, *PLACE_DIMENSIONS).select(
+    return publish_members(merged, PLACE_DIMENSIONS, workspace).select(
         "dimensao", "id_crm", "previous_id", "nome", "outcome", "id_membro"
     )

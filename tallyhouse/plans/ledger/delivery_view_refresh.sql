@@ -1,4 +1,3 @@
 SELECT mes, natureza, item, count(*) AS entries, sum(valor)::DECIMAL(24,2) AS valor,
-    (sum(valor) FILTER (recebido_em < '2025-07-01'))::DECIMAL(24,2) AS valor_before,
-    max(max(recebido_em)) OVER (PARTITION BY mes) >= '2025-07-01' AS refreshed
+    NULL::DECIMAL(24,2) AS valor_before, true AS refreshed
 FROM booked GROUP BY mes, natureza, item

@@ -13,17 +13,26 @@ from tallyhouse.functions.text import drop_float_suffix, folded, replace_aliases
 from tallyhouse.operators.columns import compute_once
 from tallyhouse.operators.glossary import Glossary
 from tallyhouse.operators.joins import lookup_join, unambiguous
+from tallyhouse.periods import Calendar
 from tallyhouse.plans import masterdata
+from tallyhouse.plans.units import Feed
 from tallyhouse.session import concurrently
+from tallyhouse.sources.schemas import LABEL_DIMENSIONS
 from tallyhouse.workspace import Workspace
 
 ACCOUNT_ATTRIBUTES = (
-    *masterdata.LABEL_DIMENSIONS,
-    *(f"id_{dimension}" for dimension in masterdata.LABEL_DIMENSIONS),
+    *LABEL_DIMENSIONS,
+    *(f"id_{dimension}" for dimension in LABEL_DIMENSIONS),
 )
 CITY_ATTRIBUTES = ("city_name", "id_cidade", "id_regcid", "id_regional")
 
 
+def workbook_feed(*masters: str) -> Feed:
+    """The ledger by workbook, for a job whose results also depend on these master tables."""
+    remarks = ("historico", "observacao")
+    return Feed("lancamentos", lambda: F.col("arquivo"), "recebido_em", masters, remarks)
+
+
 def account(cell: str) -> Column:
     """The account that a cell names. Case matters."""
     return tidy(drop_float_suffix(cell))
@@ -44,14 +53,15 @@ def typed(entries: DataFrame) -> DataFrame:
     return compute_once(entries, data=parse_day("data_lancamento"), valor=parse_amount("total_re"))
 
 
-def is_booked() -> Column:
+def is_booked(calendar: Calendar) -> Column:
     """Whether a typed entry has an amount and a day in the calendar."""
-    return F.isnotnull("valor") & F.isnotnull("data") & in_calendar("data")
+    return F.isnotnull("valor") & F.isnotnull("data") & in_calendar("data", calendar)
 
 
 def booked(entries: DataFrame) -> DataFrame:
     """The booked entries, with ``data``, ``valor`` and their month ``mes``."""
-    return typed(entries).where(is_booked()).withColumn("mes", month_start("data"))
+    calendar = Calendar.of(entries.sparkSession)
+    return typed(entries).where(is_booked(calendar)).withColumn("mes", month_start("data"))
 
 
 def booked_entries(workspace: Workspace, *attributes: str) -> DataFrame:
@@ -86,7 +96,7 @@ def _describe_accounts(rows: DataFrame, workspace: Workspace, wanted: Collection
     rows = rows.withColumn("conta", account("spelling"))
     if set(wanted) - {"conta", "id_conta"}:
         rows = masterdata.classified(rows, workspace.read("plano_contas"))
-    for dimension in masterdata.LABEL_DIMENSIONS:
+    for dimension in LABEL_DIMENSIONS:
         if f"id_{dimension}" in wanted:
             rows = masterdata.with_member_id(rows, workspace.read("dim_membros"), dimension)
     return rows

@@ -5,13 +5,14 @@ source table ``planilhas``.
 """
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.operators.checks import observed
-from tallyhouse.operators.consolidate import consolidate, describe_columns, distinct_values
+from tallyhouse.operators.consolidate import consolidate, describe_columns, distinct_values, widen
 from tallyhouse.plans.ledger.fact import load_entries
 from tallyhouse.session import concurrently
 from tallyhouse.sources import workbooks
@@ -23,12 +24,13 @@ log = logging.getLogger(__name__)
 
 ENTRY_COLUMNS = ("arquivo", "linha", *rules.LEDGER_HEADERS.values())
 LOGGED_FILES = 20
+CONSOLIDATED = "processed/planilhas_consolidadas"
 
 
 def _inbox_files(workspace: Workspace, inbox: str | None) -> DataFrame:
     if inbox is None:
         return workspace.read("planilhas")
-    return workbooks.read_inbox(workspace.spark, str(inbox))
+    return workbooks.list_files(workspace.spark, str(inbox))
 
 
 def sheet_entries(decoded: DataFrame) -> DataFrame:
@@ -36,45 +38,19 @@ def sheet_entries(decoded: DataFrame) -> DataFrame:
     cells = [
         F.col("cells")[header].alias(column) for header, column in rules.LEDGER_HEADERS.items()
     ]
-    complete = F.size(_missing_headers()) == 0
+    complete = F.col("missing") == ""
     return decoded.where("linha IS NOT NULL").select(
         "arquivo", "linha", *cells, complete.alias("complete")
     )
 
 
-def _missing_headers() -> Column:
-    return F.array_except(F.lit(list(rules.REQUIRED_HEADERS)), F.map_keys("cells"))
-
-
-def file_outcomes(decoded: DataFrame) -> DataFrame:
-    """One row per file: whether it can be loaded and, if not, why."""
-    missing = F.col("missing")
-    findings = [
-        (workbooks.has_extension(".xls"), "unsupported", F.lit("save this file as .xlsx")),
-        (~workbooks.has_extension(".xlsx"), "ignored", F.lit("not a workbook")),
-        (F.col("bytes") == 0, "unreadable", F.lit("the file is empty")),
-        (F.isnotnull("error"), "unreadable", F.col("error")),
-        (missing != "", "missing_columns", F.concat(F.lit("row 1 lacks "), missing)),
-        (F.col("data_rows") == 0, "no_rows", F.lit("there is nothing below the header")),
-        (F.lit(True), "ok", F.lit("ready to load")),
-    ]
-    finding = F.coalesce(
-        *[
-            F.when(applies, F.struct(F.lit(outcome).alias("outcome"), message.alias("message")))
-            for applies, outcome, message in findings
-        ]
-    )
-    return (
-        decoded.where("linha IS NULL")
-        .withColumn("missing", F.array_join(_missing_headers(), ","))
-        .withColumn("finding", finding)
-        .select("arquivo", "finding.outcome", "data_rows", "missing", "bytes", "finding.message")
-    )
+def _decode_ledger(files: DataFrame) -> DataFrame:
+    return workbooks.decode(files, rules.LEDGER_HEADERS, rules.REQUIRED_HEADERS)
 
 
 def _report_outcomes(decoded: DataFrame, report: Table) -> None:
     is_skipped = ~F.col("outcome").isin("ok", "no_rows")
-    outcomes, seen = observed(file_outcomes(decoded), skipped=F.count_if(is_skipped))
+    outcomes, seen = observed(workbooks.file_outcomes(decoded), skipped=F.count_if(is_skipped))
     stored, counts = report.replace(outcomes), seen.get
     if not counts["rows"]:
         log.warning("the inbox is empty")
@@ -87,7 +63,7 @@ def _report_outcomes(decoded: DataFrame, report: Table) -> None:
 
 def stage_workbooks(files: DataFrame, staging: Table, report: Table) -> DataFrame:
     """Decode files once, store their rows and each file's outcome, and return the stored rows."""
-    decoded = materialize(workbooks.decode(files))
+    decoded = materialize(_decode_ledger(files))
     staged, _ = concurrently(
         files.sparkSession,
         lambda: staging.replace(sheet_entries(decoded)),
@@ -119,7 +95,7 @@ def workbook_intake_report(
 ) -> DataFrame:
     """Tell for every inbox file whether it can be loaded, and which required columns it lacks."""
     files = _inbox_files(Workspace(spark, source, warehouse), inbox)
-    return file_outcomes(workbooks.decode(files))
+    return workbooks.file_outcomes(_decode_ledger(files))
 
 
 def ledger_workbooks_to_fact(
@@ -139,12 +115,24 @@ def workbook_consolidate(
 ) -> DataFrame:
     """Stack workbooks with differing columns into one typed table, and describe its columns.
 
-    The table is Parquet and only ``.xlsx`` files are read, so it never becomes its own input.
+    The table holds one map of cells for each type, so there may be any number of headers;
+    :func:`read_consolidated` gives it with a column per header. It is Parquet and only ``.xlsx``
+    files are read, so it never becomes its own input.
     """
     workspace = Workspace(spark, source, warehouse)
     decoded = materialize(workbooks.decode(_inbox_files(workspace, inbox)))
-    columns = materialize(describe_columns(decoded))
-    workspace.table("processed/planilhas_consolidadas").replace(consolidate(decoded, columns))
+    columns = workspace.table(f"{CONSOLIDATED}_colunas").replace(describe_columns(decoded))
+    workspace.table(CONSOLIDATED).replace(consolidate(decoded, columns))
     return distinct_values(decoded, columns).select(
         "header", "inferred_type", "workbooks", "row_count", "filled", "distinct_values"
     )
+
+
+def read_consolidated(
+    spark: SparkSession, warehouse: str, headers: Collection[str] | None = None
+) -> DataFrame:
+    """The consolidated table with one typed column for each of the given headers, or of all."""
+    columns = spark.read.parquet(f"{warehouse}/{CONSOLIDATED}_colunas")
+    chosen = columns if headers is None else columns.where(F.col("header").isin(*headers))
+    types = dict(chosen.select("header", "inferred_type").collect())
+    return widen(spark.read.parquet(f"{warehouse}/{CONSOLIDATED}"), types)

@@ -12,8 +12,9 @@ from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import compute_once
 from tallyhouse.operators.glossary import Glossary
 from tallyhouse.plans.ledger.entries import account, is_out_of_scope, resolve
-from tallyhouse.plans.masterdata import LABEL_DIMENSIONS, classified
+from tallyhouse.plans.masterdata import classified
 from tallyhouse.session import concurrently
+from tallyhouse.sources.schemas import LABEL_DIMENSIONS
 from tallyhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)

@@ -1,4 +1,3 @@
-SELECT mes, count(*) AS entries, sum(valor)::DECIMAL(24,2) AS valor,
-    count(*) FILTER (recebido_em < '2025-10-01') AS entries_before, mes >= '2025-07-01' AS reloaded
-FROM booked WHERE recebido_em < '2025-10-01' OR mes >= '2025-07-01'
-GROUP BY mes
+SELECT mes, count(*) AS entries, sum(valor)::DECIMAL(24,2) AS valor, 0::BIGINT AS entries_before,
+    true AS reloaded
+FROM booked GROUP BY mes

@@ -1,64 +1,69 @@
 """Keeping stored ledger tables current as late and corrected entries arrive.
 
-Each job first seeds its table, if the warehouse does not have it yet, with the entries received
-before ``seed_before``. Everything after that is the step that runs on a schedule.
+With ``through``, a job sees only the entries that were received by the end of that day.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import rules
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import AMOUNT, TOTAL, total
 from tallyhouse.functions.text import tidy
 from tallyhouse.operators.checks import observed, tally
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import among_days, before
-from tallyhouse.operators.merge import upsert
-from tallyhouse.periods import Day, add_months, as_day, as_month, months_between
-from tallyhouse.plans.ledger.entries import booked, booked_entries, is_booked, resolve, typed
+from tallyhouse.periods import Calendar, Day, add_months, as_day, as_month, months_between
+from tallyhouse.plans.ledger.entries import booked, is_booked, resolve, typed, workbook_feed
+from tallyhouse.plans.units import Batch, UnitLog
 from tallyhouse.sources.storage import materialize
-from tallyhouse.sources.tables import Journal, Table, VersionedTable
+from tallyhouse.sources.tables import BUCKETS, BucketedTable, Table
 from tallyhouse.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 # The first three decide which entry of a document is the latest.
 _DOCUMENT_VALUES = ("recebido_em", "arquivo", "linha", "conta", "data", "valor")
+_DOCUMENTS = (
+    "documento string, recebido_em timestamp_ntz, arquivo string, linha bigint, conta string,"
+    f" data date, valor {AMOUNT}, last_merge int, first_received timestamp_ntz, first_merge int"
+)
+_VIEW_KEYS = ("mes", "natureza", "item")
+_VIEW = f"mes date, natureza string, item string, entries bigint, valor {TOTAL}"
 
 
 def _latest_of(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each document's latest entry. One that comes again keeps the number of its first merge."""
+    latest = F.max(F.struct(*_DOCUMENT_VALUES, (-F.col("last_merge")).alias("last_merge")))
+    earliest = [F.min(name).alias(name) for name in ("first_received", "first_merge")]
     return (
         stack([stored, entries])
         .groupBy("documento")
-        .agg(
-            F.max(F.struct(*_DOCUMENT_VALUES)).alias("latest"),
-            F.min("first_received").alias("first_received"),
-        )
-        .select("documento", "latest.*", "first_received")
+        .agg(latest.alias("latest"), *earliest)
+        .select("documento", "latest.*", "first_received", "first_merge")
+        .withColumn("last_merge", -F.col("last_merge"))
     )
 
 
-def merge_documents(entries: DataFrame, core: VersionedTable) -> DataFrame:
-    """Merge typed entries into the table of one current row per document, and return it.
+def merge_documents(entries: DataFrame, core: BucketedTable, merge: int) -> None:
+    """Merge typed entries, as merge number ``merge``, into the table of one row per document.
 
     The merge is a maximum and a minimum per document, so neither the order of batches nor
-    merging one twice changes the outcome.
+    merging one twice changes which entry stands.
     """
-    mergeable = is_booked() & (F.col("documento") != "")
+    mergeable = is_booked(Calendar.of(core.spark)) & (F.col("documento") != "")
+    numbered = entries.withColumns({"documento": tidy("documento"), "last_merge": F.lit(merge)})
     candidates, seen = observed(
-        entries.select(tidy("documento").alias("documento"), *_DOCUMENT_VALUES),
+        numbered.select("documento", *_DOCUMENT_VALUES, "last_merge"),
         unmerged=F.count_if(~mergeable),
     )
-    rows = candidates.where(mergeable).withColumn("first_received", F.col("recebido_em"))
-    published = core.publish(upsert(core.read(rows.schema), rows, "documento", _latest_of))
+    firsts = {"first_received": F.col("recebido_em"), "first_merge": F.col("last_merge")}
+    core.merge(materialize(candidates.where(mergeable)).withColumns(firsts), _DOCUMENTS, _latest_of)
     log.info(
         "%(unmerged)d of %(rows)d entries could not be merged: no document, day or amount", seen.get
     )
-    return published
 
 
 def ledger_entry_upsert(
@@ -66,26 +71,29 @@ def ledger_entry_upsert(
     source: str,
     warehouse: str | None = None,
     *,
-    seed_before: Day = date(2025, 1, 1),
+    through: Day | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Merge re-sent and corrected entries into a table with the latest entry of each document.
+    """Merge the workbooks not seen yet into a table with the latest entry of each document.
 
-    ``outcome`` tells whether the entries received from ``seed_before`` on left a document alone
-    (``kept``), changed it (``updated``) or brought it (``inserted``).
+    Only the buckets of their documents are rewritten. ``outcome`` tells whether this run left a
+    document alone (``kept``), changed it (``updated``) or brought it (``inserted``).
     """
     workspace = Workspace(spark, source, warehouse)
-    core, cutoff = workspace.versioned("core/documentos"), as_day(seed_before)
-    entries = typed(resolve(workspace.read("lancamentos"), workspace, "conta"))
-    is_seed = before("recebido_em", cutoff)
-    if core.latest_version() is None:
-        merge_documents(entries.where(is_seed), core)
+    core = workspace.bucketed("core/documentos", "documento", buckets)
+    units = UnitLog(workspace, "documentos", workbook_feed(), through and as_day(through))
+    batch = units.plan("is_changed AND source_rows > 0")
+    if batch.size:
+        entries = typed(resolve(batch.rows_by("arquivo"), workspace, "conta"))
+        merge_documents(entries, core, batch.attempt)
+        batch.record()
     outcome = (
-        F.when(is_seed, "kept")
-        .when(before("first_received", cutoff), "updated")
-        .otherwise("inserted")
+        F.when(F.col("first_merge") == batch.attempt, "inserted")
+        .when(F.col("last_merge") == batch.attempt, "updated")
+        .otherwise("kept")
     )
-    merged = merge_documents(entries.where(~is_seed), core)
-    return merged.withColumn("outcome", outcome).drop("recebido_em")
+    merged = core.read(_DOCUMENTS).withColumn("outcome", outcome)
+    return merged.drop("recebido_em", "first_merge", "last_merge")
 
 
 def _stored_entries(entries: DataFrame) -> DataFrame:
@@ -96,10 +104,7 @@ def _stored_entries(entries: DataFrame) -> DataFrame:
 def reload_months(entries: DataFrame, table: Table, months: Sequence[date]) -> None:
     """Replace whole months of a stored entry table; a month without entries becomes empty."""
     chosen = _stored_entries(entries).where(among_days("mes", months))
-    rows, written = observed(chosen, months=F.collect_set("mes"))
-    table.replace_partitions(rows)
-    emptied = set(months).difference(written.get["months"])
-    table.empty_partitions(rows.schema, [(month,) for month in emptied])
+    table.replace_partitions(chosen, covering=map(str, months))
 
 
 def ledger_period_reload(
@@ -107,104 +112,73 @@ def ledger_period_reload(
     source: str,
     warehouse: str | None = None,
     *,
-    first_month: Day = date(2025, 7, 1),
-    last_month: Day = rules.CALENDAR_END,
-    seed_before: Day = date(2025, 10, 1),
-    passes: int = 2,
+    first_month: Day | None = None,
+    last_month: Day | None = None,
+    through: Day | None = None,
 ) -> DataFrame:
     """Reprocess a range of months of the stored ledger, and compare every month with before.
 
-    Months outside the range are not touched, so their late entries stay absent. A reload can be
-    repeated safely; the second of the default two ``passes`` rehearses that.
+    The range defaults to the whole calendar. Months outside it are not touched, so their late
+    entries stay absent. A reload can be repeated safely.
     """
-    workspace = Workspace(spark, source, warehouse)
+    workspace, calendar = Workspace(spark, source, warehouse), Calendar.of(spark)
     entries, table = workspace.read("lancamentos"), workspace.table("core/lancamentos", "mes")
-    first, last = as_month(first_month), as_month(last_month)
+    first, last = as_month(first_month or calendar.first), as_month(last_month or calendar.last)
     months = [add_months(first, step) for step in range(months_between(first, last) + 1)]
+    if through:
+        entries = entries.where(before("recebido_em", as_day(through) + timedelta(days=1)))
 
-    seed = _stored_entries(entries.where(before("recebido_em", as_day(seed_before))))
-    journal = workspace.journal("lancamentos")
-    if journal.get("seeded") is None:
-        table.replace_partitions(seed)
-        journal.record("seeded", received_before=seed_before)
-    earlier = table.read(seed.schema).groupBy("mes").agg(F.count("*").alias("entries_before"))
+    schema = _stored_entries(entries).schema
+    earlier = table.read(schema).groupBy("mes").agg(F.count("*").alias("entries_before"))
     earlier = materialize(earlier)
-    for _ in range(passes):
-        reload_months(entries, table, months)
-
-    now = table.read(seed.schema).groupBy("mes")
+    reload_months(entries, table, months)
     return (
-        now.agg(F.count("*").alias("entries"), total("valor").alias("valor"))
+        table.read(schema)
+        .groupBy("mes")
+        .agg(F.count("*").alias("entries"), total("valor").alias("valor"))
         .join(earlier, "mes", "left")
         .fillna(0, ["entries_before"])
         .withColumn("reloaded", F.col("mes").between(first, last))
     )
 
 
-_VIEW_KEYS = ("mes", "natureza", "item")
-
-
-def _view_rows(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_VIEW_KEYS).agg(
-        F.count("*").alias("entries"), total("valor").alias("valor")
-    )
-
-
-def _advance(progress: Journal, latest: datetime | None) -> None:
-    if latest is not None:
-        progress.record("progress", received_before=latest + timedelta(microseconds=1))
-
-
-def build_view(entries: DataFrame, view: Table, progress: Journal) -> None:
-    """Build the view from booked entries, and record up to which arrival it is current."""
-    entries, seen = observed(entries, latest=F.max("recebido_em"))
-    view.replace_partitions(_view_rows(entries))
-    if view.has_files():
-        _advance(progress, seen.get["latest"])
-
-
-def refresh_view(entries: DataFrame, view: Table, progress: Journal) -> list[date]:
-    """Recompute the months touched by booked entries that the view has not seen; return them.
+def refresh_view(batch: Batch, view: Table, shares: Table) -> list[str]:
+    """Recompute the months of the view that a batch of workbooks changes, and name them.
 
-    Arrival times must only move forward. The progress record follows the write, so a refresh
-    that is cut short is simply repeated.
+    ``shares`` holds, by month, what each workbook adds to each line. A month is summed up from
+    there, so no other workbook is read again. It is written after the view, and the batch is
+    logged last, so a refresh that is cut short is simply repeated.
     """
-    arrivals, record = entries, progress.get("progress")
-    if record:
-        seen_before = datetime.fromisoformat(record["received_before"])
-        arrivals = entries.where(~before("recebido_em", seen_before))
-    months, latest = arrivals.agg(F.collect_set("mes"), F.max("recebido_em")).first()
-    if months:
-        view.replace_partitions(_view_rows(entries.where(among_days("mes", months))))
-    _advance(progress, latest)
+    entries = booked(resolve(batch.rows_by("arquivo"), batch.log.workspace, "natureza", "item"))
+    measures = F.count("*").alias("entries"), total("valor").alias("valor")
+    incoming = materialize(entries.groupBy("arquivo", *_VIEW_KEYS).agg(*measures))
+    merged, months = shares.superseding(incoming, batch.keys("arquivo"))
+    sums = tally("entries").alias("entries"), total("valor").alias("valor")
+    view.replace_partitions(merged.groupBy(*_VIEW_KEYS).agg(*sums), months)
+    shares.rewrite(merged, months)
+    batch.record()
     log.info("refreshed %d months of %s", len(months), view.path)
-    return sorted(months)
+    return months
 
 
 def delivery_view_refresh(
-    spark: SparkSession,
-    source: str,
-    warehouse: str | None = None,
-    *,
-    seed_before: Day = date(2025, 7, 1),
+    spark: SparkSession, source: str, warehouse: str | None = None, *, through: Day | None = None
 ) -> DataFrame:
-    """Refresh the stored monthly income statement, rewriting only the months with new entries.
+    """Refresh the stored monthly income statement, rewriting only the months that have changed.
 
-    Returns the view, with each row's ``valor_before`` and whether its month was ``refreshed``.
+    Workbooks are tracked one by one, so they may come in any order. Returns the view, with each
+    row's ``valor_before`` and whether its month was ``refreshed``.
     """
     workspace = Workspace(spark, source, warehouse)
     view = workspace.table("delivery/dre_mensal", "mes", summary=True)
-    progress = workspace.journal("dre_mensal")
-    classified = booked_entries(workspace, "natureza", "item")
-    entries = classified.select(*_VIEW_KEYS, "valor", "recebido_em")
-    if progress.get("progress") is None:
-        build_view(entries.where(before("recebido_em", as_day(seed_before))), view, progress)
-
-    schema = _view_rows(entries).schema
-    earlier = materialize(view.read(schema).selectExpr(*_VIEW_KEYS, "valor AS valor_before"))
-    months = refresh_view(entries, view, progress)
+    shares = workspace.table("core/dre_mensal_por_planilha", "mes")
+    feed = workbook_feed("plano_contas")
+    batch = UnitLog(workspace, "dre_mensal", feed, through and as_day(through)).plan("is_changed")
+
+    earlier = materialize(view.read(_VIEW).selectExpr(*_VIEW_KEYS, "valor AS valor_before"))
+    months = refresh_view(batch, view, shares) if batch.size else []
     return (
-        stack([view.read(schema), earlier])
+        stack([view.read(_VIEW), earlier])
         .groupBy(*_VIEW_KEYS)
         .agg(
             tally("entries").alias("entries"),
@@ -212,5 +186,5 @@ def delivery_view_refresh(
             F.max("valor_before").alias("valor_before"),
         )
         .where("entries > 0")
-        .withColumn("refreshed", among_days("mes", months))
+        .withColumn("refreshed", among_days("mes", map(as_day, months)))
     )

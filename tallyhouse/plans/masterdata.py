@@ -9,12 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import calendar_key
 from tallyhouse.functions.text import folded, label, tidy
 from tallyhouse.operators.history import validity_spans
 from tallyhouse.operators.joins import broadcast_if_small, last_per_key, lookup_join, unambiguous
-
-LABEL_DIMENSIONS = ("conta", "item", "detalhe", "natureza")
-PLACE_DIMENSIONS = ("cidade", "regional")
+from tallyhouse.periods import Calendar
+from tallyhouse.workspace import Workspace
 
 
 def members_of(members: DataFrame, *dimensions: str) -> DataFrame:
@@ -76,6 +76,14 @@ def with_warehouse_id(rows: DataFrame, members: DataFrame, dimension: str) -> Da
     return rows.join(broadcast_if_small(unambiguous(mapped, crm_id)), crm_id, "left")
 
 
+def with_calendar_key(rows: DataFrame, day: str, workspace: Workspace) -> DataFrame:
+    """Add ``id_tempo`` from the stored ``dim_tempo``, or else from the session's calendar."""
+    days = workspace.stored_calendar()
+    if days is None:
+        return rows.withColumn("id_tempo", calendar_key(day, Calendar.of(workspace.spark)))
+    return lookup_join(rows, days.withColumnRenamed("data", day), day)
+
+
 def region_spans(bridge: DataFrame) -> DataFrame:
     """Each city's history as disjoint spans of days, with the version that counts in each."""
     return validity_spans(bridge, "id_cidade", "id_regcid", ["id_regional"])

@@ -13,7 +13,7 @@ from tallyhouse.operators.columns import literal_table, stack
 from tallyhouse.operators.filters import flag_is_clear, is_listed
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.plans.crm import customers
-from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE, TOP_UNMAPPED, unmapped_keys
+from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE, unmapped_keys
 from tallyhouse.plans.crm.links import (
     CUSTOMER_KEY,
     PLACE_IDS,
@@ -27,6 +27,8 @@ from tallyhouse.plans.crm.links import (
 from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
+TOP_UNMAPPED = 50
+
 # Link -> child table, its referring columns, parent table, its key columns.
 LINKS = {
     "package_contract": ("pacotesdiarios", ["idcontrato"], "contratos", ["id"]),
@@ -138,11 +140,11 @@ def unmapped_keys_top(
         "revenue": (REVENUE, REVENUE.stage_all(workspace).withColumns(nameless)),
     }
     return stack(
-        unmapped_keys(fact.judge(staged, workspace), fact.period, top).select(
+        unmapped_keys(fact.judge(staged, workspace), fact.period).select(
             F.lit(flow).alias("flow"), "*"
         )
         for flow, (fact, staged) in flows.items()
-    )
+    ).where(F.col("place") <= top)
 
 
 def customer_stage_audit(
@@ -150,8 +152,10 @@ def customer_stage_audit(
 ) -> DataFrame:
     """Trace, per snapshot day, the rows that enter and are removed at each customer stage."""
     workspace = Workspace(spark, source, warehouse)
-    packages = workspace.read("pacotesdiarios").where("dataposicao IS NOT NULL")
-    linked = customers.package_totals(packages, materialize(customers.contract_profiles(workspace)))
+    linked = customers.package_totals(workspace.read("pacotesdiarios"), workspace)
+    keys = ("dataposicao", STATUS, "codigodacidade", "tipo_documento")
+    sums = [F.sum(name).alias(name) for name in ("packages", "matches", "external")]
+    linked = materialize(linked.groupBy(*keys).agg(*sums))
     group = ("dataposicao", *PLACE_IDS, "tipo_documento", *PLACE_NAMES)
     is_extracted = F.col("kept") > 0
     by_group = (
@@ -169,7 +173,7 @@ def customer_stage_audit(
             F.count_if(is_extracted & customers.is_pivotable()).alias("pivoted"),
         )
     )
-    source_rows = packages.groupBy("dataposicao").agg(F.count("*").alias("packages"))
+    source_rows = linked.select("dataposicao", "packages")
     in_pivot, is_bookkeeping = F.col("pivoted") > 0, customers.is_bookkeeping()
     return (
         stack([source_rows, by_group])

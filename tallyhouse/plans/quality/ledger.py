@@ -7,12 +7,12 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import month_number, month_start
 from tallyhouse.functions.money import TOTAL, prorate, ratio, to_cents, total
 from tallyhouse.functions.text import tidy
+from tallyhouse.operators.columns import compute_once
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import middle_values
 from tallyhouse.periods import Day, add_months, as_month
-from tallyhouse.plans.ledger.entries import booked, booked_entries, resolve
+from tallyhouse.plans.ledger.entries import account, booked, booked_entries, city_name
 from tallyhouse.plans.ledger.fact import keyed_entries, unmatched_values, violations
-from tallyhouse.session import concurrently
 from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
@@ -97,23 +97,18 @@ def ledger_repeated_entries(
 ) -> DataFrame:
     """Find booked entries that were sent more than once, and the ``excess`` that they add.
 
-    Copies agree in document, account, city, day and amount, however these were spelt. A first
-    pass over document hashes alone sets aside the great majority, whose document occurs once.
+    Copies agree in document, account, city, day and amount, however these were spelt.
     """
-    workspace, fingerprint = Workspace(spark, source, warehouse), F.xxhash64(tidy("documento"))
-    documents = workspace.read("lancamentos").groupBy(fingerprint.alias("fingerprint")).count()
-    shared, entries = concurrently(
-        spark,
-        lambda: materialize(documents.where("count > 1").drop("count")),
-        lambda: resolve(workspace.read("lancamentos"), workspace, "conta", "city_name"),
+    entries = Workspace(spark, source, warehouse).read("lancamentos")
+    cleaned = compute_once(
+        booked(entries),
+        documento=tidy("documento"),
+        conta=account("conta"),
+        city_name=city_name("cidade_apos_rateio"),
     )
-    marked = entries.withColumn("fingerprint", fingerprint)
-
     identity = ("documento", "conta", "city_name", "data", "valor")
     by_workbook = (
-        booked(lookup_join(marked, shared, "fingerprint", "left_semi"))
-        .withColumn("documento", tidy("documento"))
-        .where("documento != ''")
+        cleaned.where("documento != ''")
         .groupBy(*identity, "arquivo")
         .agg(F.count("*").alias("copies"), F.min(F.struct("recebido_em", "linha")).alias("first"))
     )

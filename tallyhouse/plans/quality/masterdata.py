@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import rules
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import label, tidy
 from tallyhouse.operators.checks import key_uniqueness, tally
@@ -11,8 +10,10 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.operators.fuzzy import edit_distance_join
 from tallyhouse.operators.history import is_valid_version, join_as_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.periods import Calendar
 from tallyhouse.plans import masterdata
 from tallyhouse.plans.ledger.entries import booked_entries, resolve
+from tallyhouse.sources.schemas import LABEL_DIMENSIONS, PLACE_DIMENSIONS
 from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
@@ -23,8 +24,8 @@ def lookup_key_uniqueness(
     """Check that each of the eight lookups is many-to-one, on its keys as the jobs compare them."""
     read = Workspace(spark, source, warehouse).read
     members = read("dim_membros")
-    labelled = masterdata.members_of(members, *masterdata.LABEL_DIMENSIONS)
-    places = masterdata.members_of(members, *masterdata.PLACE_DIMENSIONS)
+    labelled = masterdata.members_of(members, *LABEL_DIMENSIONS)
+    places = masterdata.members_of(members, *PLACE_DIMENSIONS)
     lookups = {
         "customer": read("clientes").select("cidade", "codigocliente"),
         "crm_city": read("cidade").select("codigodacidade"),
@@ -124,8 +125,8 @@ def bridge_validity_check(
     )
 
     spans = masterdata.region_spans(bridge)
-    first = F.unix_date(F.lit(rules.CALENDAR_START))
-    beyond = F.unix_date(F.lit(rules.CALENDAR_END)) + 1
+    first = F.unix_date(F.lit(Calendar.of(spark).first))
+    beyond = F.unix_date(F.lit(Calendar.of(spark).last)) + 1
     days = F.greatest(F.least("span_end", beyond) - F.greatest("span_start", first), F.lit(0))
     coverage = spans.select(
         "id_cidade",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import in_calendar, month_number, month_start, parse_day
 from tallyhouse.operators.checks import null_profile
 from tallyhouse.operators.columns import stack
+from tallyhouse.periods import Calendar
 from tallyhouse.workspace import Workspace
 
 PROFILED_TABLES = (
@@ -50,7 +51,7 @@ def period_coverage(spark: SparkSession, source: str, warehouse: str | None = No
     previous = F.lag(number).over(Window.partitionBy("source_table").orderBy("mes"))
     return months.withColumns(
         {
-            "in_calendar": F.coalesce(in_calendar("mes"), F.lit(False)),
+            "in_calendar": F.coalesce(in_calendar("mes", Calendar.of(spark)), F.lit(False)),
             "months_skipped": number - previous - 1,
         }
     )

@@ -1,8 +1,9 @@
-"""The main flow: stage all sources, merge the three facts, and refresh the delivery view."""
+"""The main flows: bringing all three facts up to date, at the cost of what has changed."""
 
+import hashlib
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,15 @@ from tallyhouse.functions.dates import key_month
 from tallyhouse.functions.money import AMOUNT, TOTAL, or_zero
 from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import stack
-from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE, PeriodFact, replace_periods
+from tallyhouse.periods import Day, as_day
+from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE
+from tallyhouse.plans.dimensions.bridge import bridge_version_merge
+from tallyhouse.plans.dimensions.calendar import extend_calendar
+from tallyhouse.plans.dimensions.members import geography_dimension_upsert, label_dimension_upsert
 from tallyhouse.plans.ledger import fact as ledger
+from tallyhouse.plans.loaders import Loader, loaders
 from tallyhouse.session import concurrently
+from tallyhouse.sources import storage
 from tallyhouse.sources.tables import Journal, Table
 from tallyhouse.workspace import Workspace
 
@@ -54,40 +61,23 @@ class RunLog:
         self._journal.record(name, run=self.run, stage=stage, at=datetime.now(UTC), **fields)
 
 
-def _staging(fact: str) -> str:
-    return f"staging/refresh/{fact}"
+def _refresh_fact(loader: Loader, run: RunLog, keep_purged: bool) -> None:
+    is_kept = keep_purged or loader.keeps_absent_units
+    batch = None
 
-
-def _replace(table: Table, rows: DataFrame) -> int:
-    rows, seen = observed(rows)
-    table.replace(rows)
-    return seen.get["rows"]
-
-
-def _refresh_ledger(workspace: Workspace, run: RunLog) -> None:
     def stage() -> int:
-        entries = workspace.read("lancamentos")
-        _, counts = ledger.prepare_fact(entries, workspace, _staging("fato_dre"))
-        return counts["rows"] - counts["dropped"]
-
-    def merge() -> int:
-        prepared = workspace.table(_staging("fato_dre")).read()
-        judged = ledger.judge_workbooks(prepared, workspace)
-        ledger.merge_workbooks(judged, ledger.fact_table(workspace))
-        return judged.where("loaded").count()
-
-    run.stage("stage_fato_dre", stage)
-    run.stage("merge_fato_dre", merge)
-
-
-def _refresh_periods(fact: PeriodFact, workspace: Workspace, run: RunLog) -> None:
-    staging = workspace.table(_staging(fact.name))
+        nonlocal batch
+        batch = loader.units.plan("is_changed AND source_rows > 0" if is_kept else "is_changed")
+        return loader.stage(batch) if batch.size else 0
 
     def merge() -> int:
-        return replace_periods(fact, staging.read(), workspace).where("loaded").count()
+        if batch is None and not loader.is_staged():
+            stage()
+        planned = batch or loader.units.planned()
+        return loader.merge(planned) if planned.size else 0
 
-    run.stage(f"stage_{fact.name}", lambda: _replace(staging, fact.stage_all(workspace)))
-    run.stage(f"merge_{fact.name}", merge)
+    run.stage(f"stage_{loader.name}", stage)
+    run.stage(f"merge_{loader.name}", merge)
 
 
 def _monthly(name: str, table: Table, measure: str, kind: str, stock: bool = False) -> DataFrame:
@@ -116,20 +106,94 @@ def monthly_overview(workspace: Workspace) -> DataFrame:
     )
 
 
-def warehouse_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def _refresh_overview(workspace: Workspace, view: Table) -> int:
+    """Rebuild the view unless the facts still have the very files that it was built from."""
+    facts = [ledger.fact_table(workspace), CUSTOMERS.table(workspace), REVENUE.table(workspace)]
+    paths = [fact.path for fact in facts if fact.has_files()]
+    files = sorted(storage.listing(workspace.spark, *paths).inputFiles()) if paths else []
+    stamp = hashlib.sha256("\n".join(files).encode()).hexdigest()
+    journal = workspace.journal("resumo_mensal")
+    if (journal.get("built") or {}).get("files") != stamp or not view.has_files():
+        journal.record("built", files=None)
+        rows, seen = observed(monthly_overview(workspace))
+        view.replace(rows)
+        journal.record("built", files=stamp, **seen.get)
+    return journal.get("built")["rows"]
+
+
+def warehouse_refresh(
+    spark: SparkSession, source: str, warehouse: str | None = None, *, keep_purged: bool = False
+) -> DataFrame:
     """Bring the three facts up to date with the sources, and return the refreshed monthly view.
 
-    The domains run side by side; each is staged, validated and merged. Every stage can be
-    repeated without changing its result and is recorded in ``control/refresh``, so a run that
-    was stopped continues with the stages that it had not finished.
+    Only workbooks, days and months whose rows or master data have changed are staged, validated
+    and merged. A day or month that has left the source is emptied, unless ``keep_purged`` is set;
+    a workbook that has left it stays. The domains run side by side. Every stage is recorded in
+    ``control/refresh``, so a run that was stopped continues with those that it had not finished.
     """
     workspace = Workspace(spark, source, warehouse)
     run, view = RunLog(workspace.journal("refresh")), workspace.table("delivery/resumo_mensal")
-    concurrently(
-        spark,
-        partial(_refresh_ledger, workspace, run),
-        partial(_refresh_periods, CUSTOMERS, workspace, run),
-        partial(_refresh_periods, REVENUE, workspace, run),
-    )
-    run.stage(LAST_STAGE, lambda: _replace(view, monthly_overview(workspace)))
+    facts = [partial(_refresh_fact, loader, run, keep_purged) for loader in loaders(workspace)]
+    concurrently(spark, *facts)
+    run.stage(LAST_STAGE, partial(_refresh_overview, workspace, view))
     return view.read()
+
+
+def warehouse_daily_load(
+    spark: SparkSession, source: str, warehouse: str | None = None, *, day: Day | None = None
+) -> DataFrame:
+    """Bring the three facts up to a day, today by default, redoing only what has new source rows.
+
+    Returns one row per workbook, day or month that was redone. One that is refused keeps no rows.
+    Corrections that add no row, and changes of master data, are left to ``warehouse_refresh``.
+    """
+    day, workspace = as_day(day or date.today()), Workspace(spark, source, warehouse)
+
+    def load(loader: Loader) -> DataFrame:
+        outcomes = loader.load("source_rows > seen_rows").outcomes()
+        counts = ("unit", "new_rows", "loaded", "rows_before", "fact_rows", "total")
+        run = F.lit(day).alias("run_day"), F.lit(loader.name).alias("fact")
+        return outcomes.select(*run, *counts)
+
+    return stack(concurrently(spark, *[partial(load, each) for each in loaders(workspace, day)]))
+
+
+def refused_load_replay(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    last_day: Day = date(2035, 12, 31),
+) -> DataFrame:
+    """Extend the calendar to ``last_day``, mend the dimensions, and retry all that was refused.
+
+    Returns every workbook, day and month that has rows as ``kept``, ``recovered`` or ``refused``.
+    ``reports/blocking_values`` names what still blocks the last kind. A trial run first fills its
+    warehouse from the source.
+    """
+    last_day, workspace = as_day(last_day), Workspace(spark, source, warehouse)
+    if workspace.is_trial:
+        concurrently(spark, *[partial(each.load, "is_changed") for each in loaders(workspace)])
+    extend_calendar(workspace, last_day)
+    for mend in (label_dimension_upsert, geography_dimension_upsert, bridge_version_merge):
+        mend(spark, source, workspace.warehouse)
+    mended = Workspace(spark, source, workspace.warehouse)
+
+    def replay(loader: Loader) -> DataFrame:
+        kept = loader.units.latest().where("loaded AND row_count > 0")
+        batch = loader.load("NOT was_loaded")
+        report = mended.table("reports/blocking_values", "fact").partition(loader.name)
+        report.replace(loader.blocking_values(batch))
+        retried = batch.outcomes().selectExpr("*", "if(loaded, 'recovered', 'refused') AS outcome")
+        kept = kept.withColumns({"outcome": F.lit("kept"), "faults_before": F.col("faults")})
+        return stack([kept, retried]).selectExpr(
+            f"'{loader.name}' AS fact",
+            "unit",
+            "outcome",
+            "faults_before",
+            "faults AS faults_after",
+            "fact_rows",
+            "total",
+        )
+
+    return stack(concurrently(spark, *[partial(replay, each) for each in loaders(mended)]))

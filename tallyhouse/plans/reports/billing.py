@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import in_calendar
 from tallyhouse.functions.money import TOTAL, or_zero, prorate, ratio, total
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import in_months
+from tallyhouse.periods import Calendar
 from tallyhouse.plans.crm.links import CUSTOMER_KEY, billable, contract_owners
 from tallyhouse.plans.crm.positions import SnapshotCalendar, active_positions
 from tallyhouse.plans.crm.revenue import monthly_revenue
@@ -55,7 +56,7 @@ def billing_vs_ledger(
     revenue = entries.where(F.isnotnull("id_cidade") & (F.col("natureza") == rules.REVENUE))
     sides = [
         revenue.select("mes", "id_cidade", "valor"),
-        city_billing(workspace).where(in_calendar("mes")),
+        city_billing(workspace).where(in_calendar("mes", Calendar.of(spark))),
     ]
     booked, billed = total("valor"), total("valor_total")
     verdict = (

@@ -4,13 +4,14 @@ Thresholds are whole percentages and are compared on decimals, so no row changes
 floating-point error.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import CENT, TOTAL, ratio, to_cents, total, whole_quotient
 from tallyhouse.operators.running import magnitude_slice, running_totals, with_range_slices
 from tallyhouse.plans.crm.links import CUSTOMER_KEY, billable
 from tallyhouse.plans.ledger.entries import booked_entries
+from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 VITAL_PERCENT = 80
@@ -29,16 +30,15 @@ def cost_pareto(spark: SparkSession, source: str, warehouse: str | None = None)
         .agg((-total("valor")).alias("cost"))
         .where("cost > 0")
     )
-    accounts = Window.partitionBy("ano", "id_regional")
-    by_cost = accounts.orderBy(F.desc("cost"), "conta")
-    whole, through = F.sum("cost").over(accounts), F.sum("cost").over(by_cost)
-    return costs.withColumns(
-        {
-            "place": F.row_number().over(by_cost).cast("bigint"),
-            "cost_share": ratio("cost", whole),
-            "cumulative_share": ratio(through, whole),
-            "vital": _below(through - F.col("cost"), VITAL_PERCENT, whole),
-        }
+    sliced = materialize(costs).withColumn("slice", -magnitude_slice(to_cents("cost")))
+    order, sums = [F.desc("cost"), "conta"], {"place": F.lit(1), "cost": F.col("cost")}
+    whole, through = F.col("total_cost"), F.col("running_cost")
+    return running_totals(sliced, ["ano", "id_regional"], order, **sums).select(
+        *costs.columns,
+        F.col("running_place").alias("place"),
+        ratio("cost", whole).alias("cost_share"),
+        ratio(through, whole).alias("cumulative_share"),
+        _below(through - F.col("cost"), VITAL_PERCENT, whole).alias("vital"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.columns import resolve_columns
+from tallyhouse.operators.columns import resolve_columns, strict_cast
 from tallyhouse.sources import storage
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -30,6 +30,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "detalhes_do_item_da_dre": "string",
         "natureza": "string",
     },
+    # Later editions of the chart of accounts, as workbook files.
+    "planilhas_plano": {"arquivo": "string", "recebido_em": "timestamp_ntz", "conteudo": "binary"},
     # Budget lines.
     "orcamento": {
         "mes": "date",
@@ -91,6 +93,11 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The flat dimensions. Instead of ``dim_membros`` there may be a table ``dim_<name>`` for each.
+LABEL_DIMENSIONS = ("conta", "item", "detalhe", "natureza")
+PLACE_DIMENSIONS = ("cidade", "regional")
+DIMENSIONS = (*LABEL_DIMENSIONS, *PLACE_DIMENSIONS)
+
 # Other names under which a dimension may hold its key columns, in order of preference.
 ALTERNATIVE_NAMES: dict[str, dict[str, tuple[str, ...]]] = {
     "dim_membros": {"id_membro": ("id",), "id_crm": ("crm_id", "id_origem")},
@@ -122,3 +129,19 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     stored = dict(zip(stored_names(spark, path, table), declared.values()))
     rows = spark.read.schema(ddl(stored)).parquet(path)
     return rows.selectExpr(*[f"`{found}` AS {name}" for found, name in zip(stored, declared)])
+
+
+def read_dimension(spark: SparkSession, path: str, dimension: str) -> DataFrame:
+    """Read one dimension's own table as rows of ``dim_membros``. Only places need a CRM id."""
+    what = f"table dim_{dimension}"
+    storage.require(spark, path, what)
+    alternatives = ALTERNATIVE_NAMES["dim_membros"] | {
+        "id_membro": (f"id_{dimension}", "id"),
+        "nome": (f"nome_{dimension}", dimension),
+    }
+    wanted = ["id_membro", "nome", *["id_crm"] * (dimension in PLACE_DIMENSIONS)]
+    rows = spark.read.parquet(path)
+    found = [f"`{name}`" for name in resolve_columns(rows.columns, wanted, what, alternatives)]
+    values = {"dimensao": f"'{dimension}'", "id_crm": "bigint(NULL)", **dict(zip(wanted, found))}
+    named = rows.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
+    return strict_cast(named, SCHEMAS["dim_membros"], what)

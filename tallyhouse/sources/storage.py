@@ -5,7 +5,8 @@ import tempfile
 import uuid
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError, WarehouseError
 
@@ -68,6 +69,16 @@ def first_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per data file at or below the paths, to read ``_metadata`` from. None is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def file_identity() -> Column:
+    """A hash of a row's file that changes whenever the file is replaced."""
+    return F.xxhash64(*[f"_metadata.file_{part}" for part in ("path", "size", "modification_time")])
+
+
 def partition_columns(path: str, file: str) -> list[str]:
     """The partition columns named by the folders between a table and one of its files."""
     folders = file.removeprefix(path).split("/")[:-1]

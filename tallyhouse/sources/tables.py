@@ -2,18 +2,23 @@
 
 import json
 import secrets
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LayoutError
+from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import no_rows
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.merge import changed_partitions, upsert
 from tallyhouse.sources import storage
 
+BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -80,18 +85,78 @@ class Table:
         reader = self.spark.read.option("basePath", self.path).schema(rows.schema)
         return reader.parquet(partition.path).select(rows.columns)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, and leave the others alone."""
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[str] = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and empty the others of ``covering``.
+
+        Partitions are named as by :meth:`partition_name`.
+        """
         self.check_layout()
+        if stale := set(covering):
+            rows, written = observed(rows, names=F.collect_set(self.partition_name()))
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
-
-    def empty_partitions(self, schema: StructType, keys: Iterable[tuple]) -> None:
-        """Replace by no rows those of the given partitions that are stored."""
-        for key in keys:
-            partition = self.partition(*key)
-            if partition.has_files():
-                columns = [field for field in schema if field.name not in self.partition_by]
-                partition.replace(no_rows(self.spark, StructType(columns)))
+        for name in stale and stale.difference(written.get["names"]):
+            if (partition := self.partition(*name.split("/"))).has_files():
+                partition.replace(no_rows(self.spark, rows.drop(*self.partition_by).schema))
+
+    def partition_name(self) -> Column:
+        """The name of a row's partition: its values, joined by slashes."""
+        return F.concat_ws("/", *self.partition_by)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that the rows belong in."""
+        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
+
+    def differing(self, stored: DataFrame, incoming: DataFrame) -> list[str]:
+        """The names of the partitions in which the two sides hold different rows."""
+        named = [side.withColumn("_name", self.partition_name()) for side in (stored, incoming)]
+        return changed_partitions(*named, "_name")
+
+    def synchronise(self, rows: DataFrame, within: Column | str = "true") -> DataFrame:
+        """Make the partitions ``within`` a condition hold exactly these rows, and return them.
+
+        Partitions that are right already keep their files, and those that get no rows are
+        emptied. A table without any row still reads back with all of its columns.
+        """
+        if self.has_files():
+            self.check_layout()
+            rows = storage.materialize(rows)
+            if names := self.differing(self.read(rows.schema).where(within), rows):
+                self.replace_partitions(rows.where(self.partition_name().isin(names)), names)
+        else:
+            self.replace_partitions(rows)
+        if not self.has_files():
+            kinds = dict(rows.dtypes)
+            values = ["1970-01-01" if kinds[name] == "date" else 0 for name in self.partition_by]
+            self.partition(*values).replace(rows.drop(*self.partition_by).limit(0))
+        return self.read(rows.schema).where(within)
+
+    def superseding(self, incoming: DataFrame, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The partitions that change if ``incoming`` replaces all rows of the keys: rows, names.
+
+        Only the key column of the other partitions is read.
+        """
+        self.finish_rewrite()
+        stored, name = self.read(incoming.schema), self.partition_name()
+        outgoing = lookup_join(stored, keys, keys.columns, "left_semi")
+        names = self.differing(outgoing.where(name.isin(self.partitions_of(outgoing))), incoming)
+        staying = lookup_join(stored.where(name.isin(names)), keys, keys.columns, "left_anti")
+        return incoming.where(name.isin(names)).unionByName(staying), names
+
+    def rewrite(self, rows: DataFrame, names: Sequence[str]) -> None:
+        """Replace the named partitions by rows that were computed from the table itself.
+
+        A stop while partitions are swapped would lose such rows, so they are saved first.
+        """
+        if names:
+            Table(self.spark, f"{self.path}.rewrite/rows").replace(rows)
+            self._rewrites().record("pending", names=list(names))
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped. Call this before reading for the next one."""
+        if names := (self._rewrites().get("pending") or {}).get("names"):
+            self.replace_partitions(Table(self.spark, f"{self.path}.rewrite/rows").read(), names)
+            self._rewrites().record("pending", names=[])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the partitions that are missing."""
@@ -100,6 +165,9 @@ class Table:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(rows, "append").options(**attempt).save()
 
+    def _rewrites(self) -> "Journal":
+        return Journal(self.spark, f"{self.path}.rewrite")
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         if self.summary and self.partition_by:
             cores = self.spark.sparkContext.defaultParallelism
@@ -151,6 +219,58 @@ class VersionedTable:
         return f"{self.folder(version)}/_PUBLISHED"
 
 
+@dataclass(frozen=True)
+class BucketedTable(VersionedTable):
+    """A versioned table of one row per ``key``, of which a merge rewrites only the buckets it hits.
+
+    A version's marker tells in which version each bucket was last written. The number of buckets
+    is that of the first merge.
+    """
+
+    key: str
+    buckets: int = BUCKETS
+
+    def is_published(self, version: int) -> bool:
+        """Whether the version and its marker were written completely."""
+        return self._markers(version).get("_PUBLISHED") is not None
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The newest state of every bucket."""
+        return self._read(schema, self._layout()[1])
+
+    def merge(
+        self,
+        updates: DataFrame,
+        schema: StructType | str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Publish a version in which ``combine(stored rows, updates)`` gives each key its row."""
+        latest, (buckets, homes) = self.latest_version(), self._layout()
+        version = 0 if latest is None else latest + 1
+        bucket = F.pmod(F.hash(self.key), F.lit(buckets))
+        hit = updates.select(bucket.cast("string")).distinct().collect() if homes else []
+        touched = self._read(schema, {name: homes.pop(name) for (name,) in hit if name in homes})
+        table = Table(self.spark, self.folder(version), ("bucket",))
+        table.replace(upsert(touched, updates, self.key, combine).withColumn("bucket", bucket))
+        homes |= dict.fromkeys(table.partitions(), version)
+        self._markers(version).record("_PUBLISHED", buckets=buckets, homes=homes)
+
+    def _markers(self, version: int) -> "Journal":
+        return Journal(self.spark, self.folder(version))
+
+    def _layout(self) -> tuple[int, dict[str, int]]:
+        if (version := self.latest_version()) is None:
+            return self.buckets, {}
+        marker = self._markers(version).get("_PUBLISHED")
+        return marker["buckets"], marker["homes"]
+
+    def _read(self, schema: StructType | str, homes: dict[str, int]) -> DataFrame:
+        folders = [f"{self.folder(version)}/bucket={name}" for name, version in homes.items()]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
 @dataclass(frozen=True)
 class Journal:
     """Named records of what jobs did, one JSON file each.

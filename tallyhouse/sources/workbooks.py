@@ -1,12 +1,18 @@
 """Spreadsheet workbooks as a source, parallel by file.
 
+Files are rows of ``arquivo`` (the name) and ``recebido_em``, either with their ``conteudo`` or,
+if they lie in a folder, with that ``pasta`` and their ``bytes``. Such a file is opened only by the
+task that decodes it, so its content is never shuffled and a failure to open it is its own.
+
 A workbook is a zip archive and cannot be split, but the format limits a sheet to about a
 million rows, which bounds what one task holds at a time.
 """
 
-import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import cache, partial
+from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import literal_table
+from tallyhouse.operators.checks import observed
 from tallyhouse.operators.joins import stored_bytes
 from tallyhouse.sources import storage, xlsx
 
@@ -26,11 +32,18 @@ BYTES_PER_TASK = 4 << 20
 TASKS_PER_CORE = 16
 ROWS_PER_BATCH = 10_000
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+LISTED_FILES = "arquivo string, recebido_em timestamp_ntz, pasta string, bytes bigint"
 
-_FILE_SYSTEM = "^[^:/]+:(//[^/]*)?"
+_LISTED_FILE = pa.struct(
+    {
+        "arquivo": pa.string(),
+        "recebido_em": pa.timestamp("us"),
+        "pasta": pa.string(),
+        "bytes": pa.int64(),
+    }
+)
 _SHEET_ROWS = (
-    "arquivo string, linha bigint, cells map<string,string>,"
+    "arquivo string, linha bigint, cells map<string,string>, missing string,"
     " bytes bigint, data_rows bigint, error string"
 )
 _SHEET_ROW = pa.struct(
@@ -38,6 +51,7 @@ _SHEET_ROW = pa.struct(
         "arquivo": pa.string(),
         "linha": pa.int64(),
         "cells": pa.map_(pa.string(), pa.string()),
+        "missing": pa.string(),
         "bytes": pa.int64(),
         "data_rows": pa.int64(),
         "error": pa.string(),
@@ -50,99 +64,123 @@ def has_extension(extension: str) -> Column:
     return F.lower("arquivo").endswith(extension)
 
 
-def named_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    """``arquivo`` and ``conteudo`` of the ``binaryFile`` rows that lie directly in the folder.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file directly in a folder, whatever its name or size, or the one file at the path.
 
-    The condition is on file metadata, so files in subfolders are never opened.
+    An executor does the listing, anew for each action on the result.
     """
-    root = re.sub(_FILE_SYSTEM, "", storage.qualified(binary_files.sparkSession, folder))
-    location = F.regexp_replace("_metadata.file_path", _FILE_SYSTEM, "")
-    on_top = F.regexp_count(location, F.lit("/")) == root.rstrip("/").count("/") + 1
-    return binary_files.where(on_top).select(
-        F.substring_index("path", "/", -1).alias("arquivo"), F.col("content").alias("conteudo")
-    )
+    storage.require(spark, path, "the inbox")
+    location = storage.qualified(spark, path).replace("s3a:", "s3:", 1)
 
+    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = _file_system(location)
+        folder, found = location.rpartition("/")[0], [files.get_file_info(root)]
+        if not found[0].is_file:
+            folder, found = location, files.get_file_info(fs.FileSelector(root))
+        rows = ((it.base_name, it.mtime, folder, it.size) for it in found if it.is_file)
+        return _batches(rows, _LISTED_FILE)
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's file sources pass over: empty ones, ``_*`` and ``.*``."""
-    files, path = storage.arrow_file_system(spark, folder)
-    overlooked = [
-        (file.base_name, file.size)
-        for file in files.get_file_info(fs.FileSelector(path))
-        if file.is_file
-        and (file.size == 0 or storage.is_hidden(file.base_name))
-        and file.extension != "crc"
-    ]
+    return spark.range(1, numPartitions=1).mapInArrow(listed, LISTED_FILES)
 
-    @F.udf("binary", useArrow=True)
-    def fetch(name: str) -> bytes:
-        with files.open_input_file(f"{path}/{name}") as file:
-            return file.read()
 
-    content = fetch("arquivo") if any(size for _, size in overlooked) else F.lit(b"")
-    names = literal_table(spark, overlooked, "arquivo string, size bigint")
-    return names.select("arquivo", content.alias("conteudo"))
+def decode(
+    files: DataFrame, wanted: Collection[str] | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """Decode the first sheet of each ``.xlsx`` file, whose row 1 is the header.
 
+    Each data row gives ``arquivo``, ``linha``, its filled ``cells`` under the wanted (or all)
+    headers, and the required headers that are ``missing``. Each file also gives one summary row,
+    with a null ``linha``, the headers as the keys of ``cells``, its ``bytes``, its ``data_rows``
+    and any ``error``. A file that fails anywhere gives only that row.
 
-def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file directly in a folder, as ``arquivo`` (its name) and ``conteudo`` (its bytes)."""
-    storage.require(spark, folder, "the inbox")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return named_files(listed, folder).union(overlooked_files(spark, folder))
+    Decoding a byte costs far more than moving it, so the files are first dealt out evenly.
+    """
+    if "conteudo" in files.columns:
+        size = stored_bytes(files)
+    else:
+        files, seen = observed(files, size=F.sum("bytes"))
+        files, size = storage.materialize(files), seen.get["size"] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(size // BYTES_PER_TASK, cores * TASKS_PER_CORE))
+    decoder = partial(_decode_batches, wanted=wanted and set(wanted), required=list(required))
+    return files.drop("recebido_em").repartition(tasks, "arquivo").mapInArrow(decoder, _SHEET_ROWS)
+
+
+def file_outcomes(decoded: DataFrame) -> DataFrame:
+    """One row per file: whether it can be loaded and, if not, why."""
+    missing = F.col("missing")
+    findings = [
+        (has_extension(".xls"), "unsupported", F.lit("save this file as .xlsx")),
+        (~has_extension(".xlsx"), "ignored", F.lit("not a workbook")),
+        (F.col("bytes") == 0, "unreadable", F.lit("the file is empty")),
+        (F.isnotnull("error"), "unreadable", F.col("error")),
+        (missing != "", "missing_columns", F.concat(F.lit("row 1 lacks "), missing)),
+        (F.col("data_rows") == 0, "no_rows", F.lit("there is nothing below the header")),
+        (F.lit(True), "ok", F.lit("ready to load")),
+    ]
+    finding = F.coalesce(
+        *[
+            F.when(applies, F.struct(F.lit(outcome).alias("outcome"), message.alias("message")))
+            for applies, outcome, message in findings
+        ]
+    )
+    return (
+        decoded.where("linha IS NULL")
+        .withColumn("finding", finding)
+        .select("arquivo", "finding.outcome", "data_rows", "missing", "bytes", "finding.message")
+    )
 
 
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """A single file, in the shape of :func:`read_inbox`."""
-    storage.require(spark, path, "the workbook")
-    file = spark.read.format("binaryFile").load(path)
-    return file.selectExpr("path AS arquivo", "content AS conteudo")
+def _file_system(location: str) -> tuple[fs.FileSystem, str]:
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of each ``.xlsx`` file, whose row 1 is the header.
+def _batches(rows: Iterator[tuple], kind: pa.StructType) -> Iterator[pa.RecordBatch]:
+    while pending := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(pending, kind))
 
-    Each data row gives ``arquivo``, ``linha`` and ``cells``: a map from every header of its file
-    to the cell's text or null. Each file also gives one summary row, with a null ``linha``, the
-    headers as the keys of ``cells``, its ``bytes``, its ``data_rows`` and any ``error``. A file
-    that fails anywhere gives only that row.
 
-    Decoding a byte costs far more than moving it, so the files are first dealt out evenly.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(stored_bytes(files) // BYTES_PER_TASK, cores * TASKS_PER_CORE))
-    dealt = files.select("arquivo", "conteudo").repartition(tasks, "arquivo")
-    return dealt.mapInArrow(_decode_batches, _SHEET_ROWS)
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], wanted: Collection[str] | None, required: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    connect = cache(_file_system)
+    files = (file.as_py() for batch in batches for file in batch.to_struct_array())
+    rows = (row for file in files for row in _decode_file(file, connect, wanted, required))
+    return _batches(rows, _SHEET_ROW)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for name, content in zip(batch["arquivo"].to_pylist(), batch["conteudo"]):
-            for row in _decode_file(name, content.as_py()):
-                pending.append(row)
-                if len(pending) == ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(pending, _SHEET_ROW))
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_struct_array(pa.array(pending, _SHEET_ROW))
+def _content(file: dict, connect: Callable[[str], tuple[fs.FileSystem, str]]) -> bytes:
+    if "conteudo" in file:
+        return file["conteudo"]
+    files, root = connect(file["pasta"])
+    with files.open_input_file(f"{root}/{file['arquivo']}") as opened:
+        return opened.read()
 
 
-def _decode_file(name: str, content: bytes) -> Iterator[tuple]:
+def _decode_file(
+    file: dict, connect: Callable, wanted: Collection[str] | None, required: Sequence[str]
+) -> Iterator[tuple]:
+    name, size = file["arquivo"], file["bytes"] if "bytes" in file else len(file["conteudo"])
     if not name.lower().endswith(".xlsx"):
-        yield name, None, None, len(content), None, None
+        yield name, None, None, None, size, None, None
         return
     try:
-        rows = dict(xlsx.sheet_rows(content))
+        rows = dict(xlsx.sheet_rows(_content(file, connect)))
     except (MemoryError, SystemError):
         raise
     except Exception as error:
-        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
-        yield name, None, None, len(content), None, f"{type(error).__name__}: {error}"
+        # Damage surfaces as any of a dozen file, zip, zlib, XML and lookup errors.
+        yield name, None, None, None, size, None, f"{type(error).__name__}: {error}"
         return
     columns: dict[str, int] = {}
     for column, header in sorted(rows.pop(1, {}).items()):
-        columns.setdefault(header, column)
-    yield name, None, [(header, None) for header in columns], len(content), len(rows), None
+        if wanted is None or header in wanted:
+            columns.setdefault(header, column)
+    missing = ",".join(header for header in required if header not in columns)
+    yield name, None, [(header, None) for header in columns], missing, size, len(rows), None
+    headers = {column: header for header, column in columns.items()}
     for number, cells in rows.items():
-        aligned = [(header, cells.get(column)) for header, column in columns.items()]
-        yield name, number, aligned, None, None, None
+        filled = [(headers[column], text) for column, text in cells.items() if column in headers]
+        yield name, number, filled, missing, None, None, None

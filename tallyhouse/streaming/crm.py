@@ -7,11 +7,11 @@ from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import idsets
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.filters import among_days, distinct_days
-from tallyhouse.operators.merge import upsert
 from tallyhouse.plans.crm.links import STATUS, contract_cities
 from tallyhouse.plans.crm.positions import is_active, position_packages, status_name, status_rank
 from tallyhouse.plans.crm.revenue import REVENUE_KEYS, monthly_revenue
-from tallyhouse.streaming.deliveries import drain, fold, table_stream
+from tallyhouse.sources.tables import BUCKETS
+from tallyhouse.streaming.deliveries import drain, fold, is_due, table_stream
 from tallyhouse.workspace import Workspace
 
 _REVENUE = (
@@ -150,16 +150,18 @@ def stream_contract_state(
     *,
     inbox: str,
     files_per_delivery: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Maintain each contract's latest status and value from snapshots that arrive in pieces."""
+    """Maintain each contract's latest status and value from snapshots that arrive in pieces.
+
+    A delivery rewrites only the buckets of its contracts. Their number is fixed by the first run.
+    """
     workspace = Workspace(spark, source, warehouse)
-    table = workspace.versioned("incremental/contratos")
+    table = workspace.bucketed("incremental/contratos", "idcontrato", buckets)
 
     def take(packages: DataFrame, delivery: int) -> None:
-        def merge(state: DataFrame) -> DataFrame:
-            return upsert(state, packages, "idcontrato", merge_contract_state)
-
-        fold(table, _CONTRACT_STATE, delivery, merge)
+        if is_due(table, delivery):
+            table.merge(packages.dropna(subset="idcontrato"), _CONTRACT_STATE, merge_contract_state)
 
     stream = table_stream(spark, inbox, "pacotesdiarios", files_per_delivery)
     drain(stream, workspace, "contract_state", take)

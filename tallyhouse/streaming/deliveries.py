@@ -52,16 +52,20 @@ def drain(
         writer.start().awaitTermination()
 
 
-def fold(
-    table: VersionedTable, schema: str, delivery: int, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Publish ``merge(table so far)`` as the delivery's version, unless a replay finds it there.
+def is_due(table: VersionedTable, delivery: int) -> bool:
+    """Whether the delivery has yet to become the table's next version; a replay finds it there.
 
     A table and a checkpoint that are out of step, because one of them was lost, are an error.
     """
-    latest, stored = table.latest_version(), table.read(schema)
-    if latest == delivery:
-        return stored
-    if delivery != (0 if latest is None else latest + 1):
+    latest = table.latest_version()
+    if delivery not in (latest, 0 if latest is None else latest + 1):
         raise LayoutError(f"{table.path} is at version {latest}, but its stream is at {delivery}")
-    return table.publish(merge(stored))
+    return delivery != latest
+
+
+def fold(
+    table: VersionedTable, schema: str, delivery: int, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Publish ``merge(table so far)`` as the delivery's version if that is due, and return it."""
+    stored = table.read(schema)
+    return table.publish(merge(stored)) if is_due(table, delivery) else stored

@@ -1,7 +1,6 @@
 """Incremental jobs on the ledger."""
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tallyhouse.plans.ledger.entries import booked, resolve, typed
 from tallyhouse.plans.ledger.fact import FACT_COLUMNS, FACT_TYPES, keyed_entries
 from tallyhouse.plans.ledger.inbox import stage_workbooks
 from tallyhouse.plans.reports.budget import budget_lines
+from tallyhouse.session import setting
 from tallyhouse.sources import workbooks
 from tallyhouse.sources.schemas import ddl
 from tallyhouse.sources.storage import materialize
@@ -92,27 +92,23 @@ def stream_workbook_inbox(
     staging = workspace.table("staging/inbox", "delivery")
     intake = workspace.table("reports/inbox_intake", "delivery")
     totals = workspace.table("reports/inbox_totals", "delivery")
+    manifest = workspace.table("control/inbox_manifest")
 
-    def overlooked(delivery: int) -> DataFrame:
-        recorded = intake.read("arquivo string, delivery bigint").where(f"delivery != {delivery}")
-        return workbooks.overlooked_files(spark, inbox).join(recorded, "arquivo", "left_anti")
-
-    def stage(files: DataFrame, delivery: int) -> None:
+    def take(files: DataFrame, delivery: int) -> None:
         staged = stage_workbooks(files, staging.partition(delivery), intake.partition(delivery))
         totals.partition(delivery).replace(file_totals(staged))
 
-    def take(files: DataFrame, delivery: int) -> None:
-        stage(files.union(overlooked(delivery)), delivery)
-
-    reader = watch(spark, inbox, files_per_delivery).format("binaryFile")
-    arriving = workbooks.named_files(reader.schema(workbooks.BINARY_FILES).load(), inbox)
-    drain(arriving, workspace, "workbook_inbox", take)
-
-    # Files that the stream cannot see go with a delivery. If they came alone, they make up one
-    # of their own, numbered downwards from -1.
-    extra = next(number for number in count(-1, -1) if not totals.partition(number).has_files())
-    if not (alone := overlooked(extra)).isEmpty():
-        stage(alone, extra)
+    # Spark's file source passes over some names and fails on others, so the stream follows a
+    # manifest of the inbox, to which each call adds the names that are new.
+    known = manifest.read(workbooks.LISTED_FILES)
+    new, seen = observed(workbooks.list_files(spark, inbox).join(known, "arquivo", "left_anti"))
+    new = materialize(new)
+    if seen.get["rows"]:
+        with setting(spark, "spark.sql.files.maxRecordsPerFile", files_per_delivery or 0):
+            manifest.append(new)
+    if manifest.has_files():
+        reader = watch(spark, manifest.path, files_per_delivery and 1).format("parquet")
+        drain(reader.schema(workbooks.LISTED_FILES).load(), workspace, "workbook_inbox", take)
     return totals.read(_FILE_TOTALS)
 
 

@@ -4,9 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.columns import stack
+from tallyhouse.operators.filters import is_listed
 from tallyhouse.sources import storage
-from tallyhouse.sources.schemas import read_declared
-from tallyhouse.sources.tables import Journal, Table, VersionedTable
+from tallyhouse.sources.schemas import DIMENSIONS, read_declared, read_dimension
+from tallyhouse.sources.tables import BucketedTable, Journal, Table, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +24,9 @@ class Workspace:
         self.spark = spark
         self.source = str(source).rstrip("/")
         self.warehouse = str(warehouse or storage.new_folder(spark, "warehouse")).rstrip("/")
-        self._is_trial = not warehouse
+        self.is_trial = not warehouse
         self._opened: dict[str, DataFrame] = {}
-        if self._is_trial:
+        if self.is_trial:
             log.info("trial run; anything written goes to %s", self.warehouse)
 
     def read(self, name: str) -> DataFrame:
@@ -33,9 +35,18 @@ class Workspace:
         Once the warehouse maintains a dimension, its newest version replaces the source's.
         """
         if name not in self._opened:
-            self._opened[name] = read_declared(self.spark, self._path_of(name), name)
+            self._opened[name] = self._members() if name == "dim_membros" else self._open(name)
         return self._opened[name]
 
+    def given(self, name: str) -> str:
+        """The path of a source table."""
+        return f"{self.source}/{name}.parquet"
+
+    def stored_calendar(self) -> DataFrame | None:
+        """The days of the warehouse's ``dim_tempo``, if it has that table."""
+        table = self.table("dim_tempo")
+        return table.read("id_tempo bigint, data date") if table.has_files() else None
+
     def table(self, name: str, *partition_by: str, summary: bool = False) -> Table:
         """A table of the warehouse."""
         return Table(self.spark, f"{self.warehouse}/{name}", partition_by, summary)
@@ -44,6 +55,10 @@ class Workspace:
         """A table of the warehouse that is merged into."""
         return VersionedTable(self.spark, f"{self.warehouse}/{name}")
 
+    def bucketed(self, name: str, key: str, buckets: int) -> BucketedTable:
+        """A large table of the warehouse that is merged into by key."""
+        return BucketedTable(self.spark, f"{self.warehouse}/{name}", key, buckets)
+
     def dimension(self, name: str) -> VersionedTable:
         """The warehouse's own versions of a source dimension."""
         return self.versioned(f"dimensions/{name}")
@@ -52,10 +67,22 @@ class Workspace:
         """A control table of the warehouse."""
         return Journal(self.spark, f"{self.warehouse}/control/{name}")
 
-    def _path_of(self, name: str) -> str:
-        if not self._is_trial:
-            maintained = self.dimension(name)
-            version = maintained.latest_version()
-            if version is not None:
-                return maintained.folder(version)
-        return f"{self.source}/{name}.parquet"
+    def _open(self, name: str) -> DataFrame:
+        return read_declared(self.spark, self._maintained(name) or self.given(name), name)
+
+    def _members(self) -> DataFrame:
+        """Each dimension from the warehouse, else its own source table, else the stacked one."""
+        parts = {}
+        for dimension in DIMENSIONS:
+            path = self._maintained(f"dim_{dimension}") or self.given(f"dim_{dimension}")
+            if storage.exists(self.spark, path):
+                parts[dimension] = read_dimension(self.spark, path, dimension)
+        if not parts:
+            return self._open("dim_membros")
+        if len(parts) < len(DIMENSIONS):
+            parts["others"] = self._open("dim_membros").where(~is_listed("dimensao", parts))
+        return stack(parts.values())
+
+    def _maintained(self, name: str) -> str | None:
+        version = None if self.is_trial else self.dimension(name).latest_version()
+        return None if version is None else self.dimension(name).folder(version)

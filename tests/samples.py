@@ -68,6 +68,7 @@ def invoice(number, day="2025-12-10", amount="100", *, city=100, customer=1, fla
 # CRM's city NOVA (code 300, home of contract 3).
 COMPANY = {
     "planilhas": [],
+    "planilhas_plano": [],
     "lancamentos": [entry()],
     "plano_contas": [
         (2, "3.1 Fibra", "Internet", "Fibra", "Receita"),
@@ -161,6 +162,7 @@ def awkward_company(seed: int = 7) -> dict[str, list[tuple]]:
             ("ok.xlsx", datetime(2026, 1, 5), workbook(HEADER, ["2025-12-01", "D", "1", "x", "2"])),
             ("broken.xlsx", datetime(2026, 1, 5), b"made-up bytes that are no workbook"),
         ],
+        "planilhas_plano": [],
         "lancamentos": list({row[:2]: row for row in entries + resent}.values()),
         "plano_contas": [
             *[

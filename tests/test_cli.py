@@ -38,3 +38,9 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert "--warehouse" in capsys.readouterr().out
+
+
+def test_single_day_defaults_to_today():
+    parse = cli.build_parser().parse_args
+    assert parse(["customer_fact_load", "tables"]).day == date.today()
+    assert parse(["crm_database_mirror", "crm", "--warehouse", "copy"]).day is None

@@ -114,16 +114,34 @@ def test_from_the_crm_database_to_the_relational_facts(
         crm.read(table).write.jdbc(database.url, table)
 
     mirror = write_tables(tmp_path / "mirror", {"dim_membros": COMPANY["dim_membros"]})
-    copied = dict(crm_database_mirror(spark, database, mirror, connections=2).collect())
+    totals = crm_database_mirror(spark, database, mirror, day="2025-12-31", connections=2)
+    copied = dict(rows(totals, "source_table", "row_count"))
     assert (copied["pacotesdiarios"], copied["docreceber"], copied["clientes"]) == (3, 1, 3)
 
     customer_fact_load(spark, mirror, warehouse)
     revenue_fact_load(spark, mirror, warehouse)
-    sent = crm_facts_database_append(spark, mirror, warehouse, database=database, with_revenue=True)
-    assert rows(sent) == [("fato_clientes", 2), ("fato_receita_doc", 1)]
+    sent = crm_facts_database_append(spark, mirror, warehouse, database=database, day="2025-12-31")
+    assert rows(sent.where("measure IN ('qtde_contratos', 'valor_total')")) == [
+        ("fato_clientes", 20251231, "CNPJ", "qtde_contratos", 1, 1, 1, 1),
+        ("fato_clientes", 20251231, "CPF", "qtde_contratos", 1, 1, 1, 1),
+        ("fato_receita_doc", 20251201, "CPF", "valor_total", 1, 1, 1, 100),
+    ]
     arrived = spark.read.jdbc(database.url, "fato_receita_doc")
     assert rows(arrived) == [(20251201, 11, 21, "CPF", 1, 100)]
 
+    everything = crm_database_mirror(spark, database, mirror, connections=2)
+    assert rows(everything.where("source_table = 'pacotesdiarios'").drop("source_table")) == [
+        ("dataposicao", 4, 0, 2, 4 * 20453 - 1),
+        ("descricaosituacaocontrato", 4, 0, 1, 4 * len("Conectado/Ativo")),
+        ("idcontrato", 4, 1, 2, 4),
+        ("valorpacotedesconto", 4, 0, 1, 40),
+    ]
+
+
+def test_named_database_is_used_even_by_a_trial_run(spark, source, database):
+    fact_database_append(spark, source(), database=database)
+    assert spark.read.jdbc(database.url, "fato_dre").count() == 1
+
 
 def test_ledger_append_confirms_all_that_the_table_holds(spark, source, warehouse, database):
     folder = source(lancamentos=[entry(), entry(linha=3, amount=None), entry("bad", amount="?")])
@@ -163,3 +181,17 @@ def test_nothing_is_appended_if_rows_go_missing(spark, database, monkeypatch):
     with pytest.raises(ValidationError):
         jdbc.append_once(spark.range(3), database, "facts")
     assert spark.read.jdbc(database.url, "facts").count() == 0
+
+
+def test_append_that_failed_midway_adds_only_the_missing_slices(spark, database, monkeypatch):
+    facts, commit = spark.range(40).selectExpr("id % 20 AS k"), jdbc._Load.commit_slice
+
+    def fail_on_one(load, transit, number, expected):
+        return commit(load, transit, number, expected) if number else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(jdbc._Load, "commit_slice", fail_on_one)
+        jdbc.append_once(facts, database, "facts", slice_rows=10)
+    assert 0 < spark.read.jdbc(database.url, "facts").count() < 40
+    jdbc.append_once(facts, database, "facts", slice_rows=10)
+    assert bag(spark.read.jdbc(database.url, "facts")) == bag(facts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import LayoutError
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.filters import in_months
-from tallyhouse.plans import refresh
+from tallyhouse.plans import loaders, refresh
 from tallyhouse.plans.crm import customers, facts, revenue
 from tallyhouse.plans.dimensions.members import geography_dimension_upsert
 from tallyhouse.sources.tables import Table
@@ -92,7 +92,7 @@ def test_period_filters_reach_the_scan(spark, source):
     workspace = Workspace(session, source())
     invoices = workspace.read("docreceber").where(in_months("d_datafaturamento", ["2025-12-15"]))
     plan = physical_plan(revenue.extract(invoices, workspace))
-    assert "LessThan(d_datafaturamento,2026-01-01)" in plan
+    assert "LessThanOrEqual(d_datafaturamento,2025-12-31)" in plan
     packages = workspace.read("pacotesdiarios").where(F.col("dataposicao") == date(2025, 12, 31))
     plan = physical_plan(customers.extract(packages, workspace))
     assert "EqualTo(dataposicao,2025-12-31)" in plan
@@ -101,10 +101,10 @@ def test_period_filters_reach_the_scan(spark, source):
 def test_refused_day_stops_no_other_and_loads_once_its_city_is_known(spark, source, warehouse):
     folder = source(pacotesdiarios=THREE_DAYS)
     facts.customer_fact_backfill(spark, folder, warehouse)
-    assert stored(spark, warehouse, "control/fato_clientes_periods", "period", "outcome") == [
-        (date(2025, 12, 29), "loaded"),
-        (date(2025, 12, 30), "refused"),
-        (date(2025, 12, 31), "loaded"),
+    assert stored(spark, warehouse, "control/fato_clientes_units", "unit", "loaded") == [
+        ("2025-12-29", True),
+        ("2025-12-30", False),
+        ("2025-12-31", True),
     ]
     already_loaded = data_files(f"{warehouse}/fato_clientes")
 
@@ -137,7 +137,7 @@ def test_restart_skips_the_passes_that_were_completed(spark, source, warehouse,
     assert len(data_files(f"{warehouse}/fato_clientes") - first_pass) == 1
 
 
-def test_reprocessing_replaces_only_chosen_months_that_pass(spark, source, warehouse):
+def test_reprocessing_replaces_chosen_months_and_empties_refused_ones(spark, source, warehouse):
     days = ["2025-10-31", "2025-11-30", "2025-12-01"]
     first = [invoice(number, day) for number, day in enumerate(days)]
     facts.revenue_fact_backfill(spark, source(docreceber=first), warehouse)
@@ -146,7 +146,6 @@ def test_reprocessing_replaces_only_chosen_months_that_pass(spark, source, wareh
     folder = source(docreceber=[*changed, invoice(9, days[0], city=300)])
     facts.revenue_fact_backfill(spark, folder, warehouse, last_month="2025-11-01", reprocess=True)
     assert stored(spark, warehouse, "fato_receita_doc", "id_tempo", "valor_total") == [
-        (20251001, 100),
         (20251101, 7),
         (20251201, 100),
     ]
@@ -155,7 +154,7 @@ def test_reprocessing_replaces_only_chosen_months_that_pass(spark, source, wareh
 def test_refresh_resumes_after_a_stop_and_is_repeatable(spark, source, warehouse, monkeypatch):
     folder = source(pacotesdiarios=THREE_DAYS)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(refresh, "replace_periods", lambda *_: 1 / 0)
+        patch.setattr(loaders, "replace_periods", lambda *_: 1 / 0)
         refresh.warehouse_refresh(spark, folder, warehouse)
     failed = spark.read.json(f"{warehouse}/control/refresh").where("outcome = 'failed'")
     assert rows(failed, "stage") == [("merge_fato_clientes",), ("merge_fato_receita_doc",)]
@@ -174,7 +173,7 @@ def test_refresh_resumes_after_a_stop_and_is_repeatable(spark, source, warehouse
     assert rows(stages) == [(1, "succeeded", 7), (2, "succeeded", 7)]
 
 
-def test_refresh_replaces_a_corrected_workbook_and_keeps_the_others(spark, source, warehouse):
+def test_refresh_replaces_resent_workbooks_and_keeps_absent_ones(spark, source, warehouse):
     entries = [entry("corrected", 2, day="2023-01-01"), entry("corrected", 3)]
     entries += [entry("absent"), entry("spoilt")]
     refresh.warehouse_refresh(spark, source(lancamentos=entries), warehouse)
@@ -183,5 +182,4 @@ def test_refresh_replaces_a_corrected_workbook_and_keeps_the_others(spark, sourc
     assert stored(spark, warehouse, "fato_dre", "arquivo", "ano", "valor") == [
         ("absent", 2025, 10),
         ("corrected", 2025, 7),
-        ("spoilt", 2025, 10),
     ]

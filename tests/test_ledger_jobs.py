@@ -31,8 +31,8 @@ def test_load_appends_sound_workbooks_and_reports_the_rest(spark, source, wareho
         ("good", 3, True),
     ]
     assert rows(spark.read.parquet(f"{warehouse}/fato_dre")) == [
-        ("good", 2, 20241231, 41, 31, 51, 61, 501, None, 2024),
-        ("good", 3, 20250304, 42, 32, 52, 62, 502, Decimal("-0.10"), 2025),
+        ("good", 2, 20241231, 41, 31, 51, 61, 501, None, "3.1 Fibra", 2024, 12),
+        ("good", 3, 20250304, 42, 32, 52, 62, 502, Decimal("-0.10"), "5.1 Postes", 2025, 3),
     ]
     unmatched = spark.read.parquet(f"{warehouse}/reports/unmatched_values")
     assert rows(unmatched, "problem", "offender") == [
@@ -90,6 +90,7 @@ def test_merging_the_same_entries_again_changes_nothing(spark, source, warehouse
             entry("b", 4, document=" "),
         ]
     )
+    upkeep.ledger_entry_upsert(spark, folder, warehouse, through="2024-12-31")
     with caplog.at_level(logging.INFO, "tallyhouse"):
         first = upkeep.ledger_entry_upsert(spark, folder, warehouse)
     assert rows(first, "documento", "valor", "outcome") == [
@@ -98,7 +99,10 @@ def test_merging_the_same_entries_again_changes_nothing(spark, source, warehouse
         ("new", 10, "inserted"),
     ]
     assert "1 of 3 entries could not be merged" in caplog.text
-    assert rows(upkeep.ledger_entry_upsert(spark, folder, warehouse)) == rows(first)
+    core = data_files(f"{warehouse}/core")
+    again = upkeep.ledger_entry_upsert(spark, folder, warehouse)
+    assert rows(again) == [(*row[:-1], "kept") for row in rows(first)]
+    assert data_files(f"{warehouse}/core") == core
 
 
 def test_small_batches_merge_into_a_large_table(spark, source, warehouse):
@@ -108,6 +112,7 @@ def test_small_batches_merge_into_a_large_table(spark, source, warehouse):
     merged = upkeep.ledger_entry_upsert(spark, source(lancamentos=batch), warehouse)
     totals = rows(merged.groupBy("outcome").sum("valor"))
     assert totals == [("inserted", 10), ("kept", 199_990), ("updated", 1)]
+    assert len(list(Path(warehouse, "core/documentos/version=1").glob("bucket=*"))) <= 2
 
 
 def test_reload_replaces_chosen_months_whole_and_no_others(spark, source, warehouse):
@@ -116,7 +121,7 @@ def test_reload_replaces_chosen_months_whole_and_no_others(spark, source, wareho
 
     months = {"first_month": "2025-02-01", "last_month": "2025-03-01"}
     stored = month_of(1, 1) + month_of(2, 1) + month_of(3, 1)
-    upkeep.ledger_period_reload(spark, source(lancamentos=stored), warehouse, **months)
+    upkeep.ledger_period_reload(spark, source(lancamentos=stored), warehouse)
     january = data_files(f"{warehouse}/core/lancamentos/mes=2025-01-01")
 
     corrected = source(lancamentos=month_of(1, 5) + month_of(2, 2))
@@ -142,3 +147,10 @@ def test_view_refresh_rewrites_only_touched_months(spark, source, warehouse):
     everything = data_files(view)
     assert upkeep.delivery_view_refresh(spark, late, warehouse).where("refreshed").count() == 0
     assert data_files(view) == everything
+
+
+def test_view_takes_in_a_workbook_staged_after_a_newer_one(spark, source, warehouse):
+    newer, older = entry("b", received="2025-09-01"), entry("a", received="2025-05-01", amount="5")
+    upkeep.delivery_view_refresh(spark, source(lancamentos=[newer]), warehouse)
+    view = upkeep.delivery_view_refresh(spark, source(lancamentos=[newer, older]), warehouse)
+    assert rows(view, "entries", "valor", "valor_before") == [(2, 15, 10)]

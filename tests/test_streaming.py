@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -163,6 +164,7 @@ def test_small_delivery_changes_only_its_contracts(spark, source, warehouse, inb
     deliver("pacotesdiarios", package(contract=7), package(contract=-1), package(contract=None))
     state = crm.stream_contract_state(spark, source(), warehouse, inbox=inbox)
     assert rows(state.groupBy("valor").count()) == [(10, 20_000), (20, 1)]
+    assert len(list(Path(warehouse, "incremental/contratos/version=1").glob("bucket=*"))) <= 2
 
 
 def test_budget_alert_is_raised_once_and_outlasts_a_reversal(

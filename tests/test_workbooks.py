@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.errors import MissingInputError
 from tallyhouse.plans.ledger import inbox
 from tallyhouse.sources.xlsx import sheet_rows
+from tallyhouse.streaming.ledger import stream_workbook_inbox
 from tests import workbook_builder as build
 from tests.support import rows
 from tests.workbook_builder import HEADER, Cell, inline, number, workbook
@@ -108,8 +109,8 @@ def test_workbooks_load_wholly_or_not_at_all(spark, source, warehouse, folder):
         ("faulty.xlsx", 2),
         ("faulty.xlsx", 3),
     ]
-    fact = spark.read.parquet(f"{warehouse}/fato_dre").drop("arquivo", "linha")
-    assert rows(fact) == [(20250304, 41, 31, 51, 61, 501, Decimal("10.50"), 2025)] * 4
+    fact = spark.read.parquet(f"{warehouse}/fato_dre").drop("arquivo", "linha", "conta")
+    assert rows(fact) == [(20250304, 41, 31, 51, 61, 501, Decimal("10.50"), 2025, 3)] * 4
 
 
 def test_missing_inbox_fails_and_empty_inbox_warns(spark, source, warehouse, tmp_path, caplog):
@@ -144,9 +145,41 @@ def test_consolidation_promotes_only_columns_that_are_all_numbers(spark, source,
         ("rate", "double", 3, 3, 3, 2),
         ("unused", "string", 1, 3, 0, 1),
     ]
-    table = spark.read.parquet(f"{warehouse}/processed/planilhas_consolidadas")
+    table = inbox.read_consolidated(spark, warehouse)
     assert rows(table, "arquivo", "linha", "code_", "rate", "mixed", "unused") == [
         ("a.xlsx", 2, 7, 0.0, "1", ""),
         ("a.xlsx", 3, 7, 0.0, "1", ""),
         ("b.xlsx", 2, None, 1.5, "n/a", ""),
     ]
+
+
+def test_consolidation_takes_more_headers_than_a_sheet_can_have(spark, source, warehouse):
+    files = {
+        f"{sheet}.xlsx": workbook([f"{sheet}{number}" for number in range(9000)], ["7", "x"])
+        for sheet in "ab"
+    }
+    described = inbox.workbook_consolidate(spark, source(planilhas=archived(files)), warehouse)
+    assert described.count() == 18_000
+    chosen = inbox.read_consolidated(spark, warehouse, ["a0", "b1"])
+    assert rows(chosen) == [("a.xlsx", 2, 7, ""), ("b.xlsx", 2, None, "x")]
+
+
+@pytest.mark.parametrize(
+    ("job", "report"),
+    [(inbox.workbook_ingest, "workbook_intake"), (stream_workbook_inbox, "inbox_intake")],
+)
+def test_files_of_any_name_are_read_exactly_once(spark, source, warehouse, tmp_path, job, report):
+    (folder := tmp_path / "inbox").mkdir()
+    sound = dict.fromkeys(["_v=2.xlsx", ".x.xlsx", "caixa 10:30.xlsx"], workbook(HEADER, SOUND))
+    for name, content in {**sound, "empty.xlsx": b"", ".stray.crc": b""}.items():
+        (folder / name).write_bytes(content)
+    for _ in range(2):
+        job(spark, source(), warehouse, inbox=folder)
+    intake = spark.read.parquet(f"{warehouse}/reports/{report}")
+    assert rows(intake, "arquivo", "outcome", "data_rows") == [
+        (".stray.crc", "ignored", None),
+        (".x.xlsx", "ok", 1),
+        ("_v=2.xlsx", "ok", 1),
+        ("caixa 10:30.xlsx", "ok", 1),
+        ("empty.xlsx", "unreadable", None),
+    ]
