@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import boxed, null_safe, spread, terms, unboxed
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.storage import materialize
 
 WINDOW, AGREEING = 16, 13
@@ -70,8 +70,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = _passing_filter(_seeds(corpus), items).select(
         "doc_id", *_DOCUMENT, "seed", "place", _surroundings().alias("around")
     )
-    # A salted join reads its rows twice, which must not mean two scans of the corpus.
-    pairs = lookup_join(hits if fits_broadcast(items) else materialize(hits), items, "seed", "inner")
+    # Fused with the verification, the loop over all terms would be too large for the JIT compiler.
+    pairs = lookup_join(materialize(hits), items, "seed", "inner")
     verified = (
         pairs.withColumn("agreement", _agreement_bits(F.col("around"), F.col("item_around")))
         .withColumn("agreeing", _best_window(F.col("agreement")))
@@ -90,8 +90,9 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """Add a ``seed`` for each ``place`` and mask that fits, and the ``padded`` terms of the text."""
-    padding = F.array_repeat(F.lit(None).cast("string"), LEAD)
+    """Add a ``seed`` for each ``place`` and mask that fits, and the terms' hashes, ``padded``."""
+    padding = F.array_repeat(F.lit(None).cast("long"), LEAD)
+    hashes = F.transform(terms("text"), lambda term: F.xxhash64(term))
     padded, start = F.col("padded"), F.col("place") + LEAD
 
     def seed(number: int, mask: str) -> Column:
@@ -100,7 +101,7 @@ def _seeds(texts: DataFrame) -> DataFrame:
 
     last_place = F.greatest(F.size(padded) - LEAD - SHORTEST_ITEM, F.lit(0))
     return (
-        texts.withColumn("padded", F.concat(padding, terms("text")))
+        texts.withColumn("padded", F.concat(padding, hashes))
         .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
         .withColumn("seed", F.explode(F.array(*[seed(*each) for each in enumerate(MASKS)])))
         .where("seed IS NOT NULL")
