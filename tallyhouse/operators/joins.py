@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_BYTES_SETTING = "spark.tallyhouse.broadcast.maxBytes"
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_BROADCAST_ROWS = 1_000_000
-# Tables stored in fewer bytes than this are broadcast without counting their rows.
+# Tables stored in fewer bytes than this are broadcast uncounted, unless their plan multiplies rows.
 UNCOUNTED_BYTES = 1 << 20
 
 # A key is hot if it would fill this share of a shuffle partition, which bounds how many can be.
@@ -35,7 +35,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     default = UNCOUNTED_BYTES if is_discouraged else MAX_BROADCAST_BYTES
     limit = int(settings.get(MAX_BYTES_SETTING, str(default)))
     size = stored_bytes(rows)
-    return size <= limit and (size <= UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS)
+    if size > limit:
+        return False
+    return size <= UNCOUNTED_BYTES and not _may_expand(rows) or rows.count() <= MAX_BROADCAST_ROWS
+
+
+def _may_expand(rows: DataFrame) -> bool:
+    """Whether the rows come through a join or generator, and so may outnumber the stored ones."""
+    kinds = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    plan = rows._jdf.queryExecution().analyzed()
+    return plan.containsPattern(kinds.JOIN()) or plan.containsPattern(kinds.GENERATE())
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

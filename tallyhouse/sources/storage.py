@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError, WarehouseError
 
+_scoped_scratch: ContextVar[list] = ContextVar("scoped_scratch")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -151,11 +156,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table that outlives any executor.
 
     Later steps read only the columns they need, and see the table's true size when they choose
-    a join. The scratch table is removed when the application ends.
+    a join. The scratch table is removed with its :func:`scratch_scope`, or else at exit.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
     files, location = _locate(spark, path)
     files.deleteOnExit(location)
+    _scoped_scratch.get([]).append((files, location))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the scratch tables that this thread made in it.
+
+    Results that are needed afterwards must be written or collected inside the block.
+    """
+    token = _scoped_scratch.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for files, location in made:
+            files.delete(location, True)
+            files.cancelDeleteOnExit(location)

@@ -91,11 +91,11 @@ class Table:
         Partitions are named as by :meth:`partition_name`.
         """
         self.check_layout()
-        if stale := set(covering):
-            rows, written = observed(rows, names=F.collect_set(self.partition_name()))
+        covered = [self.partition(*name.split("/")) for name in covering]
+        earlier_files = [storage.first_file(self.spark, partition.path) for partition in covered]
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save()
-        for name in stale and stale.difference(written.get["names"]):
-            if (partition := self.partition(*name.split("/"))).has_files():
+        for partition, file in zip(covered, earlier_files):
+            if file and storage.exists(self.spark, file):
                 partition.replace(no_rows(self.spark, rows.drop(*self.partition_by).schema))
 
     def partition_name(self) -> Column:

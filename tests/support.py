@@ -42,16 +42,20 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
     return session
 
 
-def run_sql(source: str, statement: str) -> pa.Table:
+def run_sql(source: str, statement: str, **replaced: DataFrame) -> pa.Table:
+    """A statement's result on a folder's tables, some of which may be replaced."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{source}/{table}.parquet").create_view(table)
+        for table, frame in replaced.items():
+            connection.from_arrow(frame.toArrow()).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 
-def ask(source: str, name: str) -> list[tuple]:
-    """The rows of one of the package's SQL statements."""
-    return [tuple(row.values()) for row in run_sql(source, statement_named(name)).to_pylist()]
+def ask(source: str, name: str, last_year: int = 2026, **replaced: DataFrame) -> list[tuple]:
+    """The rows of one of the package's SQL statements, under a calendar through ``last_year``."""
+    statement = statement_named(name).replace("2022 AND 2026", f"2022 AND {last_year}")
+    return [tuple(row.values()) for row in run_sql(source, statement, **replaced).to_pylist()]
 
 
 def assert_matches(frame: DataFrame, source: str, name: str) -> None:

@@ -14,7 +14,7 @@ from tallyhouse.plans.dimensions.calendar import calendar_dimension
 from tallyhouse.plans.units import UnitLog
 from tallyhouse.workspace import Workspace
 from tests.samples import COMPANY, entry, invoice, package, write_table, write_tables
-from tests.support import data_files, rows
+from tests.support import ask, data_files, rows
 
 FACTS = ("fato_dre", "fato_clientes", "fato_receita_doc")
 NOVEMBER, DECEMBER = "2025-11-30", "2025-12-31"
@@ -217,3 +217,43 @@ def test_replay_recovers_what_mended_dimensions_allow(spark, source, warehouse):
     written = files_of(warehouse, "dim_tempo", "dimensions", *FACTS)
     refresh.refused_load_replay(spark, folder, warehouse)
     assert files_of(warehouse, "dim_tempo", "dimensions", *FACTS) == written
+
+
+def test_daily_loads_match_a_rebuild_on_each_day(spark, awkward_source, warehouse):
+    tables, earlier = Workspace(spark, awkward_source), {}
+    arrivals = {
+        "lancamentos": "recebido_em",
+        "pacotesdiarios": "dataposicao",
+        "docreceber": "d_datafaturamento",
+    }
+    for day in ("2025-10-20", "2026-12-31"):
+        seen = {
+            name: tables.read(name).where(f"date({column}) <= '{day}'")
+            for name, column in arrivals.items()
+        }
+        expected = []
+        for *unit, size, _, faults, kept, total in ask(awkward_source, "unit_outcomes", **seen):
+            size_before, kept_before = earlier.get(tuple(unit), (0, 0))
+            if size > size_before:
+                expected.append((*unit, size - size_before, faults == 0, kept_before, kept, total))
+            earlier[tuple(unit)] = size, kept
+        result = refresh.warehouse_daily_load(spark, awkward_source, warehouse, day=day)
+        assert rows(result.drop("run_day")) == sorted(expected)
+
+
+def test_replay_matches_a_load_against_the_mended_dimensions(spark, data_dir, warehouse):
+    folder = data_dir / "sf0.001"
+    refresh.warehouse_refresh(spark, folder, warehouse)
+    result = rows(refresh.refused_load_replay(spark, folder, warehouse))
+    workspace = Workspace(spark, folder, warehouse)
+    mended = {name: workspace.read(name) for name in ("dim_membros", "dim_regional_cidade")}
+    retried = {row[:2]: row[4:] for row in ask(folder, "unit_outcomes", 2035, **mended)}
+    expected = []
+    for fact, unit, _, count, faults, *loaded in ask(folder, "unit_outcomes"):
+        if faults:
+            outcome = "refused" if retried[fact, unit][0] else "recovered"
+            expected.append((fact, unit, outcome, faults, *retried[fact, unit]))
+        elif count:
+            expected.append((fact, unit, "kept", 0, 0, *loaded))
+    assert result == sorted(expected)
+    assert {row[2] for row in result} == {"kept", "recovered", "refused"}

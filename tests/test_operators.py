@@ -194,3 +194,7 @@ def test_changed_partitions_notice_changed_missing_and_repeated_rows(spark):
     stored = literal_table(spark, [(1, 5), (2, 5), (3, 5), (4, 5)], "part int, v int")
     incoming = literal_table(spark, [(1, 5), (2, 6), (4, 5), (4, 5), (5, 5)], "part int, v int")
     assert sorted(merge.changed_partitions(stored, incoming, "part")) == [2, 3, 4, 5]
+
+
+def test_tiny_table_that_explodes_is_not_broadcast(spark):
+    assert not joins.fits_broadcast(spark.range(2).selectExpr("explode(sequence(1, 600000))"))

@@ -12,7 +12,7 @@ from tallyhouse.plans.ledger.star import ledger_fact_reclassify, star_income_sta
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import Workspace
 from tests.samples import entry
-from tests.support import data_files, rows
+from tests.support import ask, data_files, rows
 from tests.workbook_builder import workbook
 
 HEADER = list(rules.CHART_HEADERS)
@@ -99,3 +99,20 @@ def test_no_fact_row_loses_its_bridge_row_to_a_rebuild(spark, source, warehouse)
     workspace = Workspace(spark, folder, warehouse)
     placed = stored_fact(workspace).join(workspace.read("dim_regional_cidade"), "id_regcid", "left")
     assert rows(placed, "id_regcid", "id_regional") == [(501, 11), (503, 12)]
+
+
+def test_reclassification_of_the_samples_matches_their_entries(spark, data_dir, warehouse):
+    folder, groups = data_dir / "sf0.001", {}
+    ledger_fact_load(spark, folder, warehouse)
+    result = rows(ledger_fact_reclassify(spark, folder, warehouse))
+    chart = Workspace(spark, folder, warehouse).read("plano_contas")
+    anew = ask(folder, "entry_classes", plano_contas=chart)
+    placed = {account: ids for _, account, is_charted, *ids, _, _ in anew if is_charted}
+    for month, account, _, *old, amount, loaded in ask(folder, "entry_classes"):
+        new = placed.get(account, [None])
+        outcome = "unresolved" if None in new else "unchanged" if new == old else "moved"
+        if loaded:
+            key = (month, account, *old, *(old if None in new else new), outcome)
+            groups.setdefault(key, []).append(amount or 0)
+    assert result == sorted((*key, len(amounts), sum(amounts)) for key, amounts in groups.items())
+    assert {row[-3] for row in result} == {"moved", "unchanged", "unresolved"}

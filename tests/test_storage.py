@@ -130,3 +130,11 @@ def test_broken_snapshot_stores_are_errors(spark, store, tmp_path):
     Path(store.path, "data_ref=2025-13-01").mkdir()
     with pytest.raises(LayoutError, match="misnamed"):
         store.read(schema, JANUARY)
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    outside = storage.materialize(spark.range(1))
+    with storage.scratch_scope():
+        files = storage.materialize(spark.range(1)).inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert outside.count() == 1
