@@ -8,15 +8,18 @@ All stages accept nulls in any column, empty and very long texts, repeated rows
 table, and hand further columns on unchanged, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import decontaminate
-from tallyhouse.llm.frames import settle
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tallyhouse.session import build_session
+from tallyhouse.sources.storage import new_folder, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``. A stage's scratch tables end with it."""
+    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
