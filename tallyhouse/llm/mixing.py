@@ -9,11 +9,12 @@ draws would be off by the square root of its length. Everything here is a DataFr
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import boxed, hash_slice, null_safe, slice_count, unboxed, words
+from tallyhouse.llm.frames import boxed, hash_slice, let, null_safe, slice_count, unboxed, words
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import running_totals, with_range_slices
 from tallyhouse.sources.storage import materialize
@@ -51,10 +52,14 @@ class Mix:
 
         Slots give the order and may skip numbers. The mix must carry ``text``.
         """
-        cut = F.slice(words("row.text"), F.col("skip") + 1, F.col("length"))
-        parts = self.pieces.join(self.rows, "serial").select(
-            "slot", F.struct("offset", F.array_join(cut, " ").alias("text")).alias("part")
-        )
+
+        def cut(found: Column, piece: Column) -> Column:
+            text = F.array_join(F.slice(found, piece.skip + 1, piece.length), " ").alias("text")
+            return F.struct(piece.slot.alias("slot"), F.struct(piece.offset, text).alias("part"))
+
+        wanted = self.pieces.groupBy("serial").agg(F.collect_list(F.struct("*")).alias("pieces"))
+        cuts = let(words("row.text"), lambda found: F.transform("pieces", partial(cut, found)))
+        parts = wanted.join(self.rows, "serial").select(F.inline(cuts))
         return parts.groupBy("slot").agg(F.sort_array(F.collect_list("part")).text.alias("texts"))
 
     def _taken(self) -> DataFrame:
