@@ -26,7 +26,7 @@ class Loader(ABC):
         self._staging = f"staging/refresh/{name}"
 
     def load(self, is_due: str) -> Batch:
-        """Stage and merge the units that meet a condition on the survey."""
+        """Stage and merge the units whose status meets a condition."""
         batch = self.units.plan(is_due)
         if batch.size:
             self.stage(batch)

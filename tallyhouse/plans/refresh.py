@@ -61,13 +61,15 @@ class RunLog:
         self._journal.record(name, run=self.run, stage=stage, at=datetime.now(UTC), **fields)
 
 
-def _refresh_fact(loader: Loader, run: RunLog, keep_purged: bool) -> None:
-    is_kept = keep_purged or loader.keeps_absent_units
+def _refresh_fact(loader: Loader, run: RunLog, reprocess: bool, keep_purged: bool) -> None:
+    is_due = "true" if reprocess else "is_changed"
+    if keep_purged or loader.keeps_absent_units:
+        is_due += " AND source_rows > 0"
     batch = None
 
     def stage() -> int:
         nonlocal batch
-        batch = loader.units.plan("is_changed AND source_rows > 0" if is_kept else "is_changed")
+        batch = loader.units.plan(is_due)
         return loader.stage(batch) if batch.size else 0
 
     def merge() -> int:
@@ -122,19 +124,25 @@ def _refresh_overview(workspace: Workspace, view: Table) -> int:
 
 
 def warehouse_refresh(
-    spark: SparkSession, source: str, warehouse: str | None = None, *, keep_purged: bool = False
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    reprocess: bool = False,
+    keep_purged: bool = False,
 ) -> DataFrame:
     """Bring the three facts up to date with the sources, and return the refreshed monthly view.
 
     Only workbooks, days and months whose rows or master data have changed are staged, validated
-    and merged. A day or month that has left the source is emptied, unless ``keep_purged`` is set;
-    a workbook that has left it stays. The domains run side by side. Every stage is recorded in
-    ``control/refresh``, so a run that was stopped continues with those that it had not finished.
+    and merged, or all of them with ``reprocess``. A day or month that has left the source is
+    emptied, unless ``keep_purged`` is set; a workbook that has left it stays. The domains run side
+    by side. Every stage is recorded in ``control/refresh``, so a run that was stopped continues
+    with those that it had not finished.
     """
     workspace = Workspace(spark, source, warehouse)
     run, view = RunLog(workspace.journal("refresh")), workspace.table("delivery/resumo_mensal")
-    facts = [partial(_refresh_fact, loader, run, keep_purged) for loader in loaders(workspace)]
-    concurrently(spark, *facts)
+    update = partial(_refresh_fact, run=run, reprocess=reprocess, keep_purged=keep_purged)
+    concurrently(spark, *[partial(update, loader) for loader in loaders(workspace)])
     run.stage(LAST_STAGE, partial(_refresh_overview, workspace, view))
     return view.read()
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import LayoutError
-from tallyhouse.operators.checks import observed
 from tallyhouse.operators.columns import no_rows
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.merge import changed_partitions, upsert

@@ -257,3 +257,10 @@ def test_replay_matches_a_load_against_the_mended_dimensions(spark, data_dir, wa
             expected.append((fact, unit, "kept", 0, 0, *loaded))
     assert result == sorted(expected)
     assert {row[2] for row in result} == {"kept", "recovered", "refused"}
+
+
+def test_history_that_the_source_purged_can_be_kept(spark, source, warehouse):
+    facts.customer_fact_backfill(spark, source(pacotesdiarios=[package(NOVEMBER)]), warehouse)
+    purged = source(lancamentos=[], docreceber=[])
+    refresh.warehouse_refresh(spark, purged, warehouse, keep_purged=True, reprocess=True)
+    assert stored(spark, warehouse, "fato_clientes", "id_tempo") == [(20251130,), (20251231,)]
