@@ -11,7 +11,6 @@ from tallyhouse.functions.money import CENT, TOTAL, ratio, to_cents, total, whol
 from tallyhouse.operators.running import magnitude_slice, running_totals, with_range_slices
 from tallyhouse.plans.crm.links import CUSTOMER_KEY, billable
 from tallyhouse.plans.ledger.entries import booked_entries
-from tallyhouse.sources.storage import materialize
 from tallyhouse.workspace import Workspace
 
 VITAL_PERCENT = 80
@@ -30,8 +29,8 @@ def cost_pareto(spark: SparkSession, source: str, warehouse: str | None = None)
         .agg((-total("valor")).alias("cost"))
         .where("cost > 0")
     )
-    sliced = materialize(costs).withColumn("slice", -magnitude_slice(to_cents("cost")))
     order, sums = [F.desc("cost"), "conta"], {"place": F.lit(1), "cost": F.col("cost")}
+    sliced = with_range_slices(costs, ["ano", "id_regional", *order])
     whole, through = F.col("total_cost"), F.col("running_cost")
     return running_totals(sliced, ["ano", "id_regional"], order, **sums).select(
         *costs.columns,

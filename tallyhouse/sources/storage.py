@@ -1,13 +1,11 @@
 """Folders on the cluster's file system, through the same Hadoop client that Spark uses."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +37,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def arrow_file_system(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    """The path's file system as Python code in any process can use it, and the path within it."""
-    location = qualified(spark, path).removeprefix("file:")
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
-
-
 def is_hidden(name: str) -> bool:
     """Whether Spark's file sources pass over a file or folder of this name."""
     return name.startswith(("_", "."))

@@ -15,7 +15,7 @@ from tallyhouse.plans.dimensions.members import geography_dimension_upsert
 from tallyhouse.sources.tables import Table
 from tallyhouse.workspace import Workspace
 from tests.samples import COMPANY, PAUSED, entry, invoice, package
-from tests.support import data_files, physical_plan, rows
+from tests.support import data_files, physical_plan, rows, without_broadcasts
 
 THREE_DAYS = [
     package("2025-12-29"),
@@ -98,6 +98,12 @@ def test_period_filters_reach_the_scan(spark, source):
     assert "EqualTo(dataposicao,2025-12-31)" in plan
 
 
+def test_extract_reads_the_packages_once_even_without_broadcasts(spark, source):
+    workspace = Workspace(without_broadcasts(spark), source())
+    plan = physical_plan(customers.extract(workspace.read("pacotesdiarios"), workspace))
+    assert plan.count("FileScan parquet [dataposicao") == 1
+
+
 def test_refused_day_stops_no_other_and_loads_once_its_city_is_known(spark, source, warehouse):
     folder = source(pacotesdiarios=THREE_DAYS)
     facts.customer_fact_backfill(spark, folder, warehouse)

@@ -10,6 +10,7 @@ from tallyhouse.plans.ledger import upkeep
 from tallyhouse.plans.ledger.entries import booked_entries
 from tallyhouse.plans.ledger.fact import ledger_fact_load
 from tallyhouse.plans.ledger.layers import ledger_classify, ledger_clean
+from tallyhouse.plans.quality.ledger import ledger_repeated_entries
 from tallyhouse.workspace import Workspace
 from tests.samples import entry
 from tests.support import data_files, physical_plan, rows
@@ -67,6 +68,10 @@ def test_too_many_spellings_are_resolved_row_by_row_and_still_not_shuffled(
     assert "SortMergeJoin" not in plan and "observacao" not in plan
 
 
+def test_repeated_entries_are_found_in_one_scan(spark, source):
+    assert physical_plan(ledger_repeated_entries(spark, source())).count("FileScan") == 1
+
+
 def test_cleaning_warns_if_no_date_can_be_read(spark, source, warehouse, caplog):
     ledger_clean(spark, source(), warehouse)
     cleaned = ledger_clean(spark, source(lancamentos=[entry(day="mar/25")]), warehouse)
