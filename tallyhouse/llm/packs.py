@@ -52,6 +52,6 @@ def unpack(packs: pa.Table, dtype: np.dtype, kind: int = 0) -> np.ndarray:
 def reduce_parts(
     packs: DataFrame, parts: int, reduce: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Bring the rows of each part together and call ``reduce`` on them."""
-    by_part = packs.repartition(parts, "part").groupBy("part")
+    """Give each part a task of its own, and call ``reduce`` on its rows."""
+    by_part = packs.repartitionById(parts, "part").groupBy("part")
     return by_part.applyInArrow(lambda rows: pa.Table.from_batches([reduce(rows)]), schema)

@@ -30,7 +30,7 @@ SHARDS_PER_TASK = 8
 WORDS_PER_AUTOMATON = 400_000
 # Words are spelled in digits of this many bits, because a trie node searches its children in turn.
 DIGIT_BITS = 5
-_PHRASES = "shard long, source_id long, phrase binary"
+_PHRASES = "shard int, source_id long, phrase binary"
 _RESULTS = "n_words long, n_removed long, removed array<array<long>>, text string"
 
 
@@ -58,10 +58,10 @@ def remove_repeated_phrases(documents: DataFrame, window: int = 13) -> DataFrame
     tasks = part_count(documents.sparkSession, size, TEXT_BYTES_PER_SHARD * SHARDS_PER_TASK)
 
     def shard(doc_id: str, variant: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id, variant), F.lit(tasks * SHARDS_PER_TASK))
+        return F.pmod(F.xxhash64(doc_id, variant), F.lit(tasks * SHARDS_PER_TASK)).cast("int")
 
     def by_shard(rows: DataFrame):
-        return rows.repartition(tasks, "shard").groupBy("shard")
+        return rows.repartitionById(tasks, "shard").groupBy("shard")
 
     requests = recurring_passages(texts, window, size).select(
         shard("source_id", "source_variant").alias("shard"),
@@ -93,7 +93,7 @@ def _cut(documents: pa.Table, requests: pa.Table) -> pa.Table:
                 shards.append(request["for_shard"])
                 sources.append(request["source_id"])
                 phrases.append(b" ".join(passage))
-    types = pa.schema({"shard": pa.int64(), "source_id": pa.int64(), "phrase": pa.binary()})
+    types = pa.schema({"shard": pa.int32(), "source_id": pa.int64(), "phrase": pa.binary()})
     return pa.table([shards, sources, phrases], schema=types)
 
 
