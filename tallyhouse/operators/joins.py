@@ -70,6 +70,13 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return _join(rows, F.broadcast(lookup), keys, how, where)
+    return salted_join(rows, lookup, keys, how, where=where)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, *, where: Column | None = None
+) -> DataFrame:
+    """:func:`lookup_join` for a lookup that grows with the data, which is never measured."""
     rows, lookup = _salt_hot_keys(rows, lookup, keys)
     return _join(rows, lookup, [*keys, "_salt"], how, where).drop("_salt")
 
