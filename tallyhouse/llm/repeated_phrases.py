@@ -6,7 +6,8 @@ which it was seen. There the passages are compiled into automata, and all docume
 stream through them, which locates every occurrence by its words. A hash never removes a word.
 
 A shard's automata hold only that shard's passages, so nothing that grows with the corpus is
-broadcast, and the work stays in proportion to the text.
+broadcast, and the work stays in proportion to the text. A passage is cut once and a salted join
+hands it out, so a document that every shard has copied costs its own shard nothing more.
 """
 
 import re
@@ -24,13 +25,15 @@ from tallyhouse.llm.frames import settle, spread, unboxed
 from tallyhouse.llm.hashing import ROW_BYTES, encoded
 from tallyhouse.llm.packs import part_count
 from tallyhouse.llm.recurrences import recurring_passages
+from tallyhouse.operators.joins import salted_join
 
 TEXT_BYTES_PER_SHARD = 2 << 20
 SHARDS_PER_TASK = 8
 WORDS_PER_AUTOMATON = 400_000
 # Words are spelled in digits of this many bits, because a trie node searches its children in turn.
 DIGIT_BITS = 5
-_PHRASES = "shard int, source_id long, phrase binary"
+_PASSAGE = ["source_id", "source_variant", "source_start", "length"]
+_PHRASES = "source_id long, source_variant short, source_start int, length int, phrase binary"
 _RESULTS = "n_words long, n_removed long, removed array<array<long>>, text string"
 
 
@@ -63,38 +66,34 @@ def remove_repeated_phrases(documents: DataFrame, window: int = 13) -> DataFrame
     def by_shard(rows: DataFrame):
         return rows.repartitionById(tasks, "shard").groupBy("shard")
 
-    requests = recurring_passages(texts, window, size).select(
-        shard("source_id", "source_variant").alias("shard"),
-        "source_id",
-        "source_variant",
-        "source_start",
-        (F.col("windows") + window - 1).alias("length"),
-        shard("doc_id", "variant").alias("for_shard"),
+    seen = recurring_passages(texts, window, size).withColumns(
+        {"length": F.col("windows") + window - 1, "shard": shard("doc_id", "variant")}
     )
+    requests = settle(seen.select("shard", *_PASSAGE).distinct())
+    wanted = requests.select(*_PASSAGE, shard("source_id", "source_variant").alias("shard"))
     sharded = by_shard(texts.withColumn("shard", shard("doc_id", "variant")))
-    phrases = sharded.cogroup(by_shard(settle(requests.distinct()))).applyInArrow(_cut, _PHRASES)
+    cut = sharded.cogroup(by_shard(wanted.distinct())).applyInArrow(_cut, _PHRASES)
+    phrases = salted_join(requests, cut, _PASSAGE, "inner").select("shard", "source_id", "phrase")
     schema = StructType([texts.schema["row"], *StructType.fromDDL(_RESULTS)])
     cleaned = sharded.cogroup(by_shard(phrases)).applyInArrow(_remove, schema)
     return unboxed(cleaned, "text", "n_words", "n_removed", "removed")
 
 
-def _cut(documents: pa.Table, requests: pa.Table) -> pa.Table:
-    """The requested passages of a shard's documents, each addressed to the shard that asked."""
-    wanted: dict[tuple, list[dict]] = {}
-    for request in requests.to_pylist():
-        wanted.setdefault((request["source_id"], request["source_variant"]), []).append(request)
-    shards, sources, phrases = [], [], []
+def _cut(documents: pa.Table, passages: pa.Table) -> pa.Table:
+    """The wanted passages of a shard's documents, each with its words as the ``phrase``."""
+    passages, wanted = passages.select(_PASSAGE), {}
+    for number, (*name, start, length) in enumerate(zip(*passages.to_pydict().values())):
+        wanted.setdefault(tuple(name), []).append((number, start, start + length))
+    numbers, phrases = [], []
     names = zip(documents["doc_id"].to_pylist(), documents["variant"].to_pylist())
-    for name, text in zip(names, encoded(documents["text"])):
+    for name, text in dict.fromkeys(zip(names, encoded(documents["text"]))):
         words = text.split() if name in wanted else []
-        for request in wanted.get(name, ()):
-            passage = words[request["source_start"] : request["source_start"] + request["length"]]
-            if len(passage) == request["length"]:
-                shards.append(request["for_shard"])
-                sources.append(request["source_id"])
-                phrases.append(b" ".join(passage))
-    types = pa.schema({"shard": pa.int32(), "source_id": pa.int64(), "phrase": pa.binary()})
-    return pa.table([shards, sources, phrases], schema=types)
+        for number, start, end in wanted.get(name, ()):
+            if end <= len(words):
+                numbers.append(number)
+                phrases.append(b" ".join(words[start:end]))
+    found = passages.take(pa.array(numbers, pa.int64()))
+    return found.append_column("phrase", pa.array(phrases, pa.binary()))
 
 
 def _remove(documents: pa.Table, phrases: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.llm import packs, repeated_phrases
 from tallyhouse.llm.repeated_phrases import locate, remove_repeated_phrases
 from tests.llm.corpus import LONG_WORDS, ODD_ROWS, checked, documents, prose, with_clashes
-from tests.support import rows
+from tests.support import rows, without_broadcasts
 
 
 def kept_by_brute_force(texts: list[tuple[int, str]], window: int) -> list[tuple]:
@@ -57,6 +57,14 @@ def test_kept_words_keep_their_spacing(spark):
     ]
 
 
+def test_a_passage_in_a_third_of_the_rows_reaches_every_shard(spark):
+    common = prose("licence", 300)
+    texts = [(n, f"{prose(n, 20)} {common}" if n % 3 == 0 else prose(n, 20)) for n in range(900)]
+    cleaned = remove_repeated_phrases(documents(without_broadcasts(spark), texts)).collect()
+    found = [(row.doc_id, row.n_removed, row.text.split()) for row in cleaned]
+    assert sorted(found) == kept_by_brute_force(texts, 13)
+
+
 def test_odd_rows(spark):
     copies = [(6, f"new {ODD_ROWS[3][1]}"), (7, prose("nameless", 80)), (None, prose("twice", 80))]
     cleaned = remove_repeated_phrases(with_clashes(documents(spark, ODD_ROWS + copies), "removed"))
