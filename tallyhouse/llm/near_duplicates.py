@@ -80,16 +80,25 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Keep exactly one row, unchanged, of each class of :func:`near_duplicate_classes`.
 
     It is the one with the least id, null last. Ties go by the hash of the text and then by the
-    other columns.
+    other columns. Only rows that tie on id and text are ranked, first within their own task, so
+    one row may be repeated any number of times.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
-    chosen = _members(documents, similarity, BLOCK_TEXTS).groupBy("root").agg(first.alias("first"))
+    members = _members(documents, similarity, BLOCK_TEXTS)
+    order = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "node")
+    classes = members.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size"))
+    rivals = lookup_join(members, settle(classes.where("size > 1")), "root", "inner")
     keys = {"id_key": null_safe("doc_id"), "node": _node()}
-    chosen = chosen.select(null_safe("first.doc_id").alias("id_key"), "first.node")
-    rows = boxed(documents, **keys).join(chosen, list(keys), "left_semi")
-    rest = F.to_json(F.col("row").dropFields("text"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(rest))
-    return unboxed(rows.withColumn("rank", rank).where("rank = 1"))
+    named = rivals.withColumns({"id_key": keys["id_key"], "is_first": order == F.col("first")})
+    disputed = settle(named.groupBy(*keys, "is_first").count().where("NOT is_first OR count > 1"))
+
+    rows = boxed(documents, **keys)
+    kept = lookup_join(rows, disputed.select(*keys), list(keys), "left_anti").select("row")
+    if not (ties := disputed.where("is_first").select(*keys)).isEmpty():
+        rest = F.to_json(F.col("row").dropFields("text"))
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(rest))
+        tied = lookup_join(rows, settle(ties), list(keys), "left_semi").withColumn("rank", rank)
+        kept = kept.union(tied.where("rank = 1").select("row"))
+    return unboxed(kept)
 
 
 def _node() -> Column:

@@ -14,7 +14,7 @@ from tallyhouse.llm.near_duplicates import (
 )
 from tallyhouse.operators.columns import literal_table
 from tests.llm.corpus import ODD_ROWS, checked, documents, edited, prose, with_clashes
-from tests.support import rows, without_broadcasts
+from tests.support import physical_plan, rows, without_broadcasts
 
 
 def shingles(text: str) -> Counter:
@@ -90,5 +90,23 @@ def test_odd_rows(spark):
     assert checked(drop_near_duplicates(odd), "doc_id") == [(1,), (4,), (5,), (5,), (7,)]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_one_of_many_repeated_rows_stays(spark, broadcasts):
+    session = spark if broadcasts else without_broadcasts(spark)
+    texts = [(n, prose(n, 30), n) for n in range(300)] + [(300, prose(7, 30), 300)]
+    texts += [(None, prose("repeated", 30), 1000 + n // 2) for n in range(600)]
+    table = literal_table(session, texts, "doc_id long, text string, mark long")
+    kept = drop_near_duplicates(table)
+    assert rows(kept, "mark") == [(mark,) for mark in (*range(300), 1000)]
+    assert "Partial" in physical_plan(kept)
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 9, 30)) for n in range(10)]))
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert rows(kept, "doc_id") == [(n,) for n in range(9)]
+
+
 def test_empty_table(spark):
     assert rows(near_duplicate_classes(documents(spark, []))) == []
+    assert rows(drop_near_duplicates(documents(spark, []))) == []
