@@ -54,16 +54,23 @@ def quality_votes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Where each document holds credentials, and a digest of what the fixed patterns found."""
+    """Where each document holds credentials, and a digest of what the fixed patterns found.
+
+    Each span is a whole match, so that of an assignment begins with its keyword.
+    """
     documents = read_table(spark, source, "documents").select("doc_id", "text")
     scanned = scan_secrets(documents, fit_secret_model(pattern_findings(documents)))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span.kind)
+        written = F.concat_ws(":", span.kind, span.match_start, span.end)
+        return F.struct(span.match_start.alias("at"), rank.alias("rank"), written.alias("written"))
+
     def listed(*kinds: str) -> Column:
-        spans = F.transform(of_kind(*kinds), lambda at: F.concat_ws(":", at.kind, at.start, at.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(of_kind(*kinds), placed)).written, ",")
 
     *patterns, learned = KINDS
     counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}

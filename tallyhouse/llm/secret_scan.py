@@ -51,8 +51,15 @@ _FINDING = pa.struct(
     {"before": pa.string(), "token": pa.string(), "after": pa.string(), "is_secret": pa.bool_()}
 )
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "probability": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
+_SPAN_TYPE = "struct<kind: string, start: long, end: long, probability: double, match_start: long>"
 
 
 @dataclass(frozen=True)
@@ -123,7 +130,8 @@ def fit_secret_model(
 def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     """Add ``secrets``: spans of ``kind``, ``start``, ``end`` and the model's ``probability``.
 
-    Places count code points from 0, the end exclusive. An assignment's span is its value. The
+    Places count code points from 0, the end exclusive. An assignment's ``start`` is that of its
+    value, and its ``match_start`` that of its keyword; for other kinds the two are equal. The
     patterns' spans are always there; the model, if any, adds candidates that they do not touch.
     Spans are ordered by start, and ties by kind as in ``KINDS``.
 
@@ -131,7 +139,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     is read, so repeated rows get equal results. An empty table gives no rows.
     """
 
-    @F.arrow_udf("secrets array<struct<kind: string, start: long, end: long, probability: double>>")
+    @F.arrow_udf(f"secrets array<{_SPAN_TYPE}>")
     def scan(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         spans = [each for rows in chunks(texts) for each in _spans(texts[rows].to_pylist(), model)]
@@ -150,17 +158,18 @@ def redacted(text: Column, secrets: Column, mask: str = "*") -> Column:
     return F.aggregate(secrets, text, hide)
 
 
-def _search(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, bool]]]:
+def _search(text: str) -> tuple[list[tuple[str, int, int, int]], list[tuple[int, int, bool]]]:
     """The patterns' spans, and the candidates, each with whether one of those spans touches it."""
     candidates = [match.span() for match in CANDIDATE.finditer(text)]
     assignments = ASSIGN.finditer(text) if ":" in text or "=" in text else ()
-    spans = [("assign", *each.span(2)) for each in assignments if len(each[2]) >= SHORTEST_ASSIGNED]
+    long_enough = (each for each in assignments if len(each[2]) >= SHORTEST_ASSIGNED)
+    spans = [("assign", *each.span(2), each.start()) for each in long_enough]
     # A bare key is a long run of key characters, so it always lies inside a candidate.
     for kind, pattern in BARE_KEYS.items():
         keys = (key for ends in candidates for key in pattern.finditer(text, *ends))
-        spans += [(kind, *key.span()) for key in keys]
+        spans += [(kind, *key.span(), key.start()) for key in keys]
     covered = bytearray(len(text) if spans else 0)
-    for _, start, end in spans:
+    for _, start, end, _ in spans:
         covered[start:end] = b"\1" * (end - start)
     return spans, [(start, end, covered.find(1, start, end) >= 0) for start, end in candidates]
 
@@ -174,15 +183,15 @@ def _spans(texts: Sequence[str], model: SecretModel | None) -> list[list[tuple]]
     for row, text in enumerate(texts):
         spans, candidates = _search(text)
         if model:
-            spans += [("model", *ends) for *ends, is_matched in candidates if not is_matched]
+            spans += [("model", at, end, at) for at, end, is_matched in candidates if not is_matched]
         spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
         considered += [(row, *span) for span in spans]
-    examples = [_in_context(texts[row], start, end) for row, _, start, end in considered]
+    examples = [_in_context(texts[row], start, end) for row, _, start, end, _ in considered]
     probabilities = model.probabilities(examples).tolist() if model else [None] * len(examples)
     found = [[] for _ in texts]
-    for (row, kind, start, end), probability in zip(considered, probabilities):
+    for (row, kind, start, end, match_start), probability in zip(considered, probabilities):
         if kind != "model" or probability >= model.threshold:
-            found[row].append((kind, start, end, probability))
+            found[row].append((kind, start, end, probability, match_start))
     return found
 
 

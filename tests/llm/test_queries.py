@@ -55,6 +55,21 @@ def test_secret_digests(run):
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
 
 
+def test_secret_spans_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        f"😀 API_Key' : \"{'ab' * 12}\"": (1, 0, 1, "assign:2:38,hex:14:38"),
+        f"token=AKIA{'B' * 16} secret=short": (1, 1, 0, "assign:0:26,access:6:26"),
+        f"{'0' * 23}apikey=abcdef": (1, 0, 1, "hex:0:24,assign:23:36"),
+        None: (0, 0, 0, ""),
+    }
+    given = pd.DataFrame({"doc_id": range(len(cases)), "text": list(cases)})
+    given.to_parquet(tmp_path / "documents.parquet")
+    found = sorted(queries.secret_spans(spark, tmp_path).collect())
+    for row, (*counts, spans) in zip(found, cases.values(), strict=True):
+        assert row[1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_shard_manifest(run):
     found = run(queries.jump_shards)
     assert list(found["size"]) == [len(text.encode()) + 16 for text in found.text]
