@@ -71,6 +71,21 @@ def test_salting_splits_identical_rows_of_a_hot_key(spark):
     assert max(size for _, size in sizes) < 20_000 / 3
 
 
+def test_grouped_lookup_splits_only_hot_keys_and_shuffles_each_side_once(spark):
+    session = without_broadcasts(spark)
+    key = "if(id % 3 = 0, 1, nullif(id % 500, 7)) AS key"
+    facts = session.range(0, 60_000, 1, 8).selectExpr(key, "id % 7 AS day")
+    values = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    lookup = literal_table(session, values, "key int, v string")
+    grouped = joins.grouped_lookup_join(facts, lookup, ["key"], ["day"], F.count("*").alias("n"))
+    assert physical_plan(grouped).count("Exchange") == 2
+    plain = facts.join(lookup, "key", "left").groupBy("key", "day", "v").count()
+    pieces = grouped.where("is_split")
+    assert bag(pieces.select("key")) == {(1,): 8 * 7 * 2}
+    whole = grouped.where("NOT is_split").select("key", "day", "v", "n")
+    assert bag(whole.union(pieces.groupBy("key", "day", "v").sum("n"))) == bag(plain)
+
+
 def test_lookup_with_too_many_rows_is_not_broadcast(spark):
     facts = spark.range(10)
     assert "Broadcast" in physical_plan(joins.lookup_join(facts, spark.range(1000), "id"))
