@@ -86,5 +86,5 @@ def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
 
 def selected(request, test: str, parameter: str) -> list:
     """The values of a test's parameter that this run of pytest has selected."""
-    items = [item for item in request.session.items if item.originalname == test]
-    return [item.callspec.params[parameter] for item in items]
+    items = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params[parameter] for item in items if item.originalname == test]
