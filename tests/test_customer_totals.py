@@ -1,12 +1,14 @@
 """The package totals behind the customer extract and its audit. All customers are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.plans.crm import customers
 from tallyhouse.workspace import Workspace
 from tests.samples import ACTIVE
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def packages_of(spark, count: int, contract: str):
@@ -32,3 +34,17 @@ def test_more_packages_take_more_tasks_and_not_larger_ones(spark, monkeypatch):
         groups = joins.grouped_lookup_join(packages, lookup, ["idcontrato"], ["dataposicao"], held)
         sizes = [size for _, size in groups.groupBy(F.spark_partition_id()).sum("held").collect()]
         assert sum(sizes) == count and max(sizes) < 5000
+
+
+def test_extract_is_cut_by_its_size_and_counts_a_split_contract_once(spark, source, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2000)
+    workspace = Workspace(spark, source(contratos=[(n, 100, 1) for n in [*range(400), 1, 2]]))
+    packages = packages_of(spark, 30_000, "if(id % 3 = 0, 1, nullif(id % 500, 499))")
+    extract = customers.extract(packages, workspace)
+    tasks = re.findall(r"hashpartitioning\(idcontrato.*, (\d+)\)", physical_plan(extract))
+    assert len(tasks) == 2 and all(12 <= int(count) <= 20 for count in tasks)
+    # Contracts 1 and 2 are listed twice, which repeats the value of their 10,080 packages.
+    assert rows(extract, "cidade", "contratos", "valor") == [
+        ("ITAUNA", 400, 260_000 + 100_800),
+        (None, 0, 40_000),
+    ]
