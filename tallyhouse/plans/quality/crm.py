@@ -11,7 +11,7 @@ from tallyhouse.operators import idsets
 from tallyhouse.operators.checks import link_integrity, tally
 from tallyhouse.operators.columns import literal_table, stack
 from tallyhouse.operators.filters import flag_is_clear, is_listed
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join, short_splits
 from tallyhouse.plans.crm import customers
 from tallyhouse.plans.crm.facts import CUSTOMERS, REVENUE, unmapped_keys
 from tallyhouse.plans.crm.links import (
@@ -152,10 +152,12 @@ def customer_stage_audit(
 ) -> DataFrame:
     """Trace, per snapshot day, the rows that enter and are removed at each customer stage."""
     workspace = Workspace(spark, source, warehouse)
-    linked = customers.package_totals(workspace.read("pacotesdiarios"), workspace)
+    packages = workspace.read("pacotesdiarios")
     keys = ("dataposicao", STATUS, "codigodacidade", "tipo_documento")
     sums = [F.sum(name).alias(name) for name in ("packages", "matches", "external")]
-    linked = materialize(linked.groupBy(*keys).agg(*sums))
+    with short_splits(packages):
+        linked = customers.package_totals(packages, workspace)
+        linked = materialize(linked.groupBy(*keys).agg(*sums))
     group = ("dataposicao", *PLACE_IDS, "tipo_documento", *PLACE_NAMES)
     is_extracted = F.col("kept") > 0
     by_group = (

@@ -2,13 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import JOBS
 from tallyhouse.operators import joins
 from tallyhouse.plans.crm import customers
 from tallyhouse.workspace import Workspace
 from tests.samples import ACTIVE
-from tests.support import physical_plan, rows
+from tests.support import assert_matches, physical_plan, rows
 
 
 def packages_of(spark, count: int, contract: str):
@@ -48,3 +51,20 @@ def test_extract_is_cut_by_its_size_and_counts_a_split_contract_once(spark, sour
         ("ITAUNA", 400, 260_000 + 100_800),
         (None, 0, 40_000),
     ]
+
+
+@pytest.mark.parametrize("name", ["customer_extract", "customer_stage_audit", "customer_fact_load"])
+def test_no_task_shuffles_a_long_split_of_packages(name, spark, source, monkeypatch):
+    def guarded_join(packages, *arguments):
+        row_of_task = F.monotonically_increasing_id() % 2**33
+        guard = F.assert_true(row_of_task < 3000, "one task read too many packages")
+        return joins.grouped_lookup_join(packages.where(guard.isNull()), *arguments)
+
+    monkeypatch.setattr(joins, "ROWS_PER_SPLIT", 2000)
+    monkeypatch.setattr(customers, "grouped_lookup_join", guarded_join)
+    session, folder = spark.newSession(), source()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    packages = packages_of(spark, 30_000, "if(id % 3 = 0, 1, id)").toArrow()
+    pq.write_table(packages, f"{folder}/pacotesdiarios.parquet", row_group_size=500)
+    assert_matches(JOBS[name](session, folder), folder, name)
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
